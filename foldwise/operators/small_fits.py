@@ -1,0 +1,121 @@
+"""The four classifiers for a data set that is small enough for one task.
+
+An MLlib fit costs up to several hundred Spark jobs whatever its size, so thousands of small data
+sets are better fitted side by side inside tasks. These are the same models at the same settings as
+`standard_models`, except that the SVM and the perceptron are minimised with Adam.
+
+Each function takes features `(n, d)`, labels `(n,)` and a mask `(folds, n)` of each fold's training
+rows. It returns raw scores `(folds, n, 2)`, in which no held-out row has had any influence.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+
+from foldwise import defaults
+from foldwise.operators.naive_bayes import log_shares
+
+LEARNING_RATE = 0.05
+
+
+def naive_bayes(x: np.ndarray, y: np.ndarray, training: np.ndarray) -> np.ndarray:
+    members = training[:, None, :] * np.eye(2)[:, y]
+    log_prior = log_shares(members.sum(axis=2), defaults.SMOOTHING)
+    return x @ log_shares(members @ x, defaults.SMOOTHING).swapaxes(1, 2) + log_prior[:, None, :]
+
+
+def random_forest(x: np.ndarray, y: np.ndarray, training: np.ndarray) -> np.ndarray:
+    random = np.random.default_rng(defaults.SEED)
+    return np.stack([_forest_votes(x, y, rows, random.spawn(1)[0]) for rows in training])
+
+
+def linear_svm(x: np.ndarray, y: np.ndarray, training: np.ndarray) -> np.ndarray:
+    sign = 2.0 * y[:, None] - 1
+
+    def hinge_slope(margin: np.ndarray) -> np.ndarray:
+        return -sign * (sign * margin < 1)
+
+    margin = _train_layers(x, training, [np.zeros((x.shape[1] + 1, 1))], hinge_slope)
+    return np.concatenate([-margin, margin], axis=2)
+
+
+def perceptron(x: np.ndarray, y: np.ndarray, training: np.ndarray) -> np.ndarray:
+    random, target = np.random.default_rng(defaults.PERCEPTRON_SEED), np.eye(2)[y]
+    units = [x.shape[1], *defaults.HIDDEN_LAYERS, 2]
+    layers = [random.normal(0, n_in**-0.5, (n_in + 1, n_out)) for n_in, n_out in zip(units, units[1:])]
+
+    def cross_entropy_slope(raw: np.ndarray) -> np.ndarray:
+        return _sigmoid(raw - raw[..., ::-1]) - target
+
+    return _train_layers(x, training, layers, cross_entropy_slope)
+
+
+CLASSIFIERS = dict(zip(defaults.MODEL_NAMES, (naive_bayes, random_forest, linear_svm, perceptron)))
+
+
+def _train_layers(x: np.ndarray, training: np.ndarray, start: list, loss_slope: Callable) -> np.ndarray:
+    """Train dense layers, with sigmoids between them, for all folds at once. The last row is the bias."""
+    share = (training / training.sum(axis=1, keepdims=True))[..., None]
+    inputs = np.stack([_standardized(x, rows) for rows in training])
+    layers = [np.repeat(layer[None], len(training), axis=0) for layer in start]
+    moments = [np.zeros((2, *layer.shape)) for layer in layers]
+
+    def forward() -> list[np.ndarray]:
+        signals = [inputs]
+        for layer in layers:
+            total = signals[-1] @ layer[:, :-1] + layer[:, -1:]
+            signals.append(total if layer is layers[-1] else _sigmoid(total))
+        return signals
+
+    for step in range(1, defaults.MAX_ITERATIONS + 1):
+        *signals, output = forward()
+        slope = loss_slope(output) * share
+        for layer, (mean, square), signal in zip(layers[::-1], moments[::-1], signals[::-1]):
+            gradient = np.concatenate([signal.swapaxes(1, 2) @ slope, slope.sum(1, keepdims=True)], axis=1)
+            if signal is not inputs:
+                slope = slope @ layer[:, :-1].swapaxes(1, 2) * signal * (1 - signal)
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient**2 - square)
+            layer -= LEARNING_RATE * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (square**0.5 + 1e-8)
+    return forward()[-1]
+
+
+def _standardized(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Features at mean 0 and deviation 1 over the training rows; 0 where those are all equal."""
+    low, span = x[rows].min(axis=0), np.ptp(x[rows], axis=0)
+    unit = (x - low) / np.where(span > 0, span, np.inf)
+    return (unit - unit[rows].mean(axis=0)) / np.where(span > 0, unit[rows].std(axis=0), 1)
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def _forest_votes(x: np.ndarray, y: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Grow all trees level by level. Held-out rows go down the trees too, with weight 0."""
+    (n, width), n_trees, n_bins = x.shape, defaults.FOREST_TREES, defaults.FOREST_BINS
+    bins = sum(x > edge for edge in np.quantile(x[rows], np.arange(1, n_bins) / n_bins, axis=0))
+    weight = np.zeros((n_trees, n))
+    weight[:, rows] = random.multinomial(rows.sum(), np.full(rows.sum(), 1 / rows.sum()), n_trees)
+    node = np.repeat(np.arange(n_trees)[:, None], n, axis=1)
+
+    def label_weights(cell: np.ndarray, n_cells: int) -> np.ndarray:
+        return np.bincount((y * n_cells + cell).ravel(), weight.ravel(), 2 * n_cells).reshape(2, n_cells)
+
+    def purity(weights: np.ndarray) -> np.ndarray:
+        return (weights**2).sum(axis=0) / np.maximum(weights.sum(axis=0), 1)
+
+    for _ in range(defaults.FOREST_DEPTH):
+        n_nodes = node.max() + 1
+        best, goes_right = purity(label_weights(node, n_nodes)), np.zeros(node.shape, bool)
+        for feature in random.random((n_nodes, width)).argsort(axis=1).T[: math.ceil(math.sqrt(width))]:
+            row_bin = bins[np.arange(n), feature[node]]
+            left = label_weights(node * n_bins + row_bin, n_nodes * n_bins).reshape(2, n_nodes, -1).cumsum(2)
+            merit = purity(left) + purity(left[..., -1:] - left)
+            improves = merit.max(axis=1) > best + 1e-9
+            goes_right = np.where(improves[node], row_bin > merit.argmax(axis=1)[node], goes_right)
+            best = np.maximum(best, merit.max(axis=1))
+        node = np.unique(2 * node + goes_right, return_inverse=True)[1].reshape(n_trees, n)
+    leaves = label_weights(node, node.max() + 1)
+    return (leaves / leaves.sum(axis=0))[:, node].sum(axis=1).T

@@ -1,0 +1,45 @@
+"""The shared folder in which jobs keep intermediate results and, by default, their output.
+
+Whatever is read more than once is checkpointed there rather than cached on executors. Losing an
+executor then costs only its running tasks, and a job leaves nothing behind in memory.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="foldwise-")
+    if in_use is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def job_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
+    """The folder that the caller chose, or else an unused one under the shared root."""
+    return chosen or f"{shared_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now into a reliable checkpoint, and return them with their lineage cut."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob on any file system that Spark can read, sorted."""
+    context = spark.sparkContext
+    glob = context._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob)
+    return sorted(status.getPath().toString() for status in found or ())
