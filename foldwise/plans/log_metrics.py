@@ -18,17 +18,12 @@ from foldwise.sources.tables import read_table, write_table
 from foldwise.sources.workspace import job_folder
 
 
-def evaluated_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confusion counts and six metrics of every logged fit, from its valid predictions."""
-    return evaluate(_valid(spark, data_dir), FIT, PREDICTION)
-
-
 def fold_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate every logged fit. Writes the predictions that cannot be evaluated to `quarantine`."""
     log = read_table(spark, data_dir, "fold_predictions")
     refused = log.withColumn("reason", prediction_fault()).dropna(subset="reason").distinct()
     write_table(refused, f"{job_folder(spark, 'fold_metrics', output_dir)}/quarantine")
-    return evaluated_fits(spark, data_dir)
+    return _evaluated(spark, data_dir)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +48,7 @@ def per_class_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's mean and range over the folds of every logged cross-validation."""
-    return metric_means(evaluated_fits(spark, data_dir), CROSS_VALIDATION)
+    return metric_means(_evaluated(spark, data_dir), CROSS_VALIDATION)
 
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +62,11 @@ def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's winning value in every repeat of a run, with the mean and spread of these."""
-    return repeat_summary(evaluated_fits(spark, data_dir), STEP)
+    return repeat_summary(_evaluated(spark, data_dir), STEP)
+
+
+def _evaluated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate(_valid(spark, data_dir), FIT, PREDICTION)
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
