@@ -1 +1 @@
-"""Column expressions. They are built from Spark's own functions and run inside the JVM."""
+"""Column expressions. All but the parser of very wide lines are built from Spark's own functions."""

@@ -5,6 +5,11 @@ an array per line instead, so they cope with ten thousand columns and with a tab
 lines of many differently shaped files.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,12 +17,14 @@ from foldwise.functions.numbers import is_finite
 
 MISSING_CELLS = ("", "NA", "NaN")
 
-# The quantifiers are possessive, so matching takes linear time and no stack on very long lines.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
-_DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_DECIMAL_CHARACTERS = r"\A[0-9eE+\-. ]*+\z"
+_INTEGER = r" *[+-]?[0-9]+ *"
+_DECIMAL = r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
+_DECIMAL_CHARACTERS = r"[0-9eE+\-. ]*"
+# These quantifiers are possessive, so that matching a very long line needs no stack.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WELL_QUOTED = rf"{_FIELD}(?:,{_FIELD})*+"
+
+_BYTES_PER_CHUNK = 1 << 20
 
 
 def split_plain(line: Column) -> Column:
@@ -29,7 +36,7 @@ def split_quoted(line: Column) -> Column:
     """The unquoted, untrimmed fields of an RFC 4180 line, or null if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~line.contains('"'), split_plain(line)).when(
-        line.rlike(_WELL_QUOTED), F.transform(fields, _unquote)
+        _matches(line, _WELL_QUOTED), F.transform(fields, _unquote)
     )
 
 
@@ -45,7 +52,7 @@ def is_missing(cell: Column) -> Column:
 
 def is_integer(cell: Column) -> Column:
     """True for ASCII digits with an optional sign and outer spaces."""
-    return cell.rlike(_INTEGER)
+    return _matches(cell, _INTEGER)
 
 
 def to_number(cell: Column) -> Column:
@@ -54,7 +61,7 @@ def to_number(cell: Column) -> Column:
     A bare cast would also accept `3f`, `0x1p3`, `inf` and `NaN`.
     """
     number = cell.try_cast("double")
-    return F.when(cell.rlike(_DECIMAL) & is_finite(number), number)
+    return F.when(_matches(cell, _DECIMAL) & is_finite(number), number)
 
 
 def to_numbers(cells: Column) -> Column:
@@ -63,4 +70,37 @@ def to_numbers(cells: Column) -> Column:
     The result is null if a cell has a character that no decimal number has. Any other unreadable
     cell gives a null element, and one that overflows gives an infinite element.
     """
-    return F.when(F.concat_ws("", cells).rlike(_DECIMAL_CHARACTERS), cells.try_cast("array<double>"))
+    return F.when(_matches(F.concat_ws("", cells), _DECIMAL_CHARACTERS), cells.try_cast("array<double>"))
+
+
+def number_list(text: Column) -> Column:
+    """Comma-separated numbers as a struct of their `values` and their `lowest`, `highest` and `total`.
+
+    It is null if any cell is not a decimal number; one that overflows is infinite. This is for lines
+    of thousands of cells: Spark's `split` and cast make several objects per cell and Arrow's kernels
+    make none, which repays the trip to Python several times over.
+    """
+    fields = "values array<double>, lowest double, highest double, total double"
+    return F.arrow_udf(_read_batches, fields)(text)
+
+
+def _read_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        step = max(1, len(texts) * _BYTES_PER_CHUNK // max(1, texts.nbytes))
+        for start in range(0, len(texts), step):
+            yield _read_numbers(texts.slice(start, step))
+
+
+def _read_numbers(texts: pa.Array) -> pa.Array:
+    matches = pc.match_substring_regex(texts, rf"\A{_DECIMAL}(?:,{_DECIMAL})*\z")
+    readable = matches.fill_null(False).to_numpy(zero_copy_only=False)
+    cells = pc.split_pattern(pc.replace_substring(texts.filter(readable), " ", ""), ",")
+    lists = cells.cast(pa.list_(pa.float64()))
+    values, starts = lists.values.to_numpy(), lists.offsets.to_numpy()[:-1]
+    summaries = [combine.reduceat(values, starts) for combine in (np.minimum, np.maximum, np.add)]
+    numbers = pa.StructArray.from_arrays([lists, *summaries], ["values", "lowest", "highest", "total"])
+    return numbers.take(pa.array(readable.cumsum() - 1, mask=~readable))
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Each confusion count with the (label, prediction) pair that it counts.
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+SCORES = ("raw", "margin")
 SCORE_DECIMALS = 6
 
 
@@ -18,30 +19,35 @@ def ranking_score(kind: str = "raw") -> Column:
     `raw` is the class-1 score alone, as in MLlib's evaluator. `margin` subtracts the class-0 score,
     which matters for naive Bayes: its raw score mostly reflects how large the features are.
     """
-    if kind not in ("raw", "margin"):
-        raise ValueError(f"the score must be 'raw' or 'margin', not {kind!r}")
+    if kind not in SCORES:
+        raise ValueError(f"the score must be one of {SCORES}, not {kind!r}")
     score = F.col("raw_1") if kind == "raw" else F.col("raw_1") - F.col("raw_0")
     return F.round(score, SCORE_DECIMALS)
 
 
 def is_correct() -> Column:
     """Whether a prediction matches its label."""
-    return F.col("label") == F.col("prediction")
+    return F.expr("label = prediction")
 
 
 def share_correct() -> Column:
     """Aggregate: the accuracy of a group of predictions."""
-    return F.count_if(is_correct()) / F.count("*")
+    return F.expr("count_if(label = prediction) / count(*)")
 
 
 def outcome_counts() -> list[Column]:
     """Aggregates: the four confusion counts of a group of predictions."""
     return [
-        F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(name)
+        F.expr(f"count_if(label = {label} AND prediction = {prediction}) AS {name}")
         for name, (label, prediction) in OUTCOMES.items()
     ]
 
 
+def n_scored() -> Column:
+    """The number of predictions behind a row of confusion counts."""
+    return F.expr("tp + fp + fn + tn")
+
+
 def count_metrics(metric_label: int = 0) -> dict[str, Column]:
     """The five metrics that follow from confusion counts, by name.
 
@@ -52,35 +58,27 @@ def count_metrics(metric_label: int = 0) -> dict[str, Column]:
     """
     if metric_label not in (0, 1):
         raise ValueError(f"the metric label must be 0 or 1, not {metric_label!r}")
-    tp, fp, fn, tn = map(F.col, OUTCOMES)
-    positives, negatives = tp + fn, tn + fp
-    total, zero = positives + negatives, F.lit(0.0)
-
-    def weighted(of_positives: Column, of_negatives: Column) -> Column:
-        both = positives * F.coalesce(of_positives, zero) + negatives * F.coalesce(of_negatives, zero)
-        return F.try_divide(both, total)
-
-    accuracy = F.try_divide(tp + tn, total)
+    accuracy = F.expr("try_divide(tp + tn, tp + fp + fn + tn)")
     return {
-        "specificity": F.try_divide(tn, negatives) if metric_label else F.try_divide(tp, positives),
-        "weighted_precision": weighted(F.try_divide(tp, tp + fp), F.try_divide(tn, tn + fn)),
+        "specificity": F.expr("try_divide(tn, tn + fp)" if metric_label else "try_divide(tp, tp + fn)"),
+        "weighted_precision": _weighted("try_divide(tp, tp + fp)", "try_divide(tn, tn + fn)"),
         "weighted_recall": accuracy,
         "accuracy": accuracy,
-        "f1": weighted(_f1(tp, fp + fn), _f1(tn, fp + fn)),
+        "f1": _weighted("try_divide(2 * tp, 2 * tp + fp + fn)", "try_divide(2 * tn, 2 * tn + fp + fn)"),
     }
 
 
 def class_rates() -> dict[str, Column]:
     """The positive class's own rates, by name. Each is null where its denominator is 0."""
-    tp, fp, fn, tn = map(F.col, OUTCOMES)
     return {
-        "class_precision": F.try_divide(tp, tp + fp),
-        "class_recall": F.try_divide(tp, tp + fn),
-        "false_positive_rate": F.try_divide(fp, fp + tn),
-        "specificity": F.try_divide(tn, fp + tn),
-        "class_f1": _f1(tp, fp + fn),
+        "class_precision": F.expr("try_divide(tp, tp + fp)"),
+        "class_recall": F.expr("try_divide(tp, tp + fn)"),
+        "false_positive_rate": F.expr("try_divide(fp, fp + tn)"),
+        "specificity": F.expr("try_divide(tn, fp + tn)"),
+        "class_f1": F.expr("try_divide(2 * tp, 2 * tp + fp + fn)"),
     }
 
 
-def _f1(hits: Column, errors: Column) -> Column:
-    return F.try_divide(2 * hits, 2 * hits + errors)
+def _weighted(of_label_1: str, of_label_0: str) -> Column:
+    both = f"(tp + fn) * coalesce({of_label_1}, 0) + (tn + fp) * coalesce({of_label_0}, 0)"
+    return F.expr(f"try_divide({both}, tp + fp + fn + tn)")

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import array_literal, distinct_items
-from foldwise.functions.metrics import is_correct, share_correct
+from foldwise.functions.metrics import is_correct
 from foldwise.functions.text import feature_list_text
-from foldwise.sources.logs import STEP
+from foldwise.operators.outcomes import confusion_counts, outcome_words, sample_bits, sample_word
+from foldwise.sources.logs import FIT, PREDICTION, STEP
 
 _REPEAT = (*STEP, "repeat_no")
 
 
 def class_balance(predictions: DataFrame) -> DataFrame:
     """Per fold: its distinct samples of each label, and its class ratio beside the whole repeat's."""
-    members = predictions.select(*_REPEAT, "fold_no", "row_id", F.col("label").cast("int")).distinct()
-    folds = members.groupBy(*_REPEAT, "fold_no").agg(
-        *(F.count_if(F.col("label") == label).alias(f"n_label_{label}") for label in (0, 1))
-    )
+    fold = [*_REPEAT, "fold_no"]
+    sizes = map(F.expr, ["sum(bit_count(fp | tn)) AS n_label_0", "sum(bit_count(tp | fn)) AS n_label_1"])
+    folds = outcome_words(predictions, fold).groupBy(*fold).agg(*sizes)
     zeros, ones, repeat = F.col("n_label_0"), F.col("n_label_1"), Window.partitionBy(*_REPEAT)
     return folds.withColumns(
         {
@@ -31,37 +31,49 @@ def class_balance(predictions: DataFrame) -> DataFrame:
 
 def fold_integrity(predictions: DataFrame) -> DataFrame:
     """Per repeat: how many samples lie in several folds, and how many some candidate did not score."""
-    n_candidates = F.count_distinct("model_name", "param_idx")
-    samples = predictions.groupBy(*_REPEAT, "row_id").agg(
-        n_candidates.alias("n_scorers"), (F.min("fold_no") != F.max("fold_no")).alias("overlaps")
+    word, candidate = [*_REPEAT, "word_no"], ["model_name", "param_idx"]
+    scored = predictions.groupBy(*FIT, sample_word()).agg(sample_bits().alias("bits"))
+    # A word has one row per fit of its repeat, however many samples the repeat has.
+    by_fold = Window.partitionBy(*word).orderBy(F.col("fold_no").cast("long"))
+    in_earlier_folds = F.bit_or("bits").over(by_fold.rangeBetween(Window.unboundedPreceding, -1))
+    words = (
+        scored.withColumn("repeated", F.col("bits").bitwiseAND(in_earlier_folds))
+        .groupBy(*word, *candidate)
+        .agg(F.bit_or("bits").alias("bits"), F.bit_or("repeated").alias("repeated"))
+        .groupBy(*word)
+        .agg(
+            F.count("*").alias("n_scorers"),
+            F.bit_count(F.bit_or("bits")).alias("n_samples"),
+            F.bit_count(F.bit_and("bits")).alias("n_shared"),
+            F.coalesce(F.bit_count(F.bit_or("repeated")), F.lit(0)).alias("n_overlapping"),
+        )
     )
-    # Samples are reduced to a histogram first, so the join never sees a large repeat's rows.
-    histogram = samples.groupBy(*_REPEAT, "n_scorers").agg(
-        F.count("*").alias("n"), F.count_if("overlaps").alias("n_overlapping")
+    # Words are summed before the join, so that it never sees the rows of a large repeat.
+    sums = words.groupBy(*_REPEAT, "n_scorers").agg(
+        *(F.sum(name).alias(name) for name in ("n_samples", "n_shared", "n_overlapping"))
     )
-    fits = predictions.select(*_REPEAT, "model_name", "param_idx", "fold_no").distinct()
-    repeats = fits.groupBy(*_REPEAT).agg(
-        F.count_distinct("fold_no").alias("n_folds"), n_candidates.alias("n_candidates")
+    repeats = predictions.select(*FIT).distinct().groupBy(*_REPEAT).agg(
+        F.count_distinct("fold_no").alias("n_folds"), F.count_distinct(*candidate).alias("n_candidates")
     )
-    incomplete = F.when(F.col("n_scorers") < F.col("n_candidates"), F.col("n")).otherwise(0)
     audit = (
-        histogram.join(repeats, list(_REPEAT))
+        sums.join(repeats, list(_REPEAT))
         .groupBy(*_REPEAT)
         .agg(
-            F.sum("n").alias("n_samples"),
+            F.sum("n_samples").alias("n_samples"),
             F.max("n_folds").alias("n_folds"),
             F.max("n_candidates").alias("n_candidates"),
             F.sum("n_overlapping").alias("n_overlapping"),
-            F.sum(incomplete).alias("n_incomplete"),
+            F.expr("sum(n_samples - if(n_scorers = n_candidates, n_shared, 0)) AS n_incomplete"),
         )
     )
     return audit.withColumn("is_sound", (F.col("n_overlapping") == 0) & (F.col("n_incomplete") == 0))
 
 
 def most_misclassified(predictions: DataFrame, per_run: int) -> DataFrame:
-    """Each run's `per_run` samples with the highest error rate. `predictions` has no copies."""
-    wrong = ~is_correct()
-    samples = predictions.groupBy("run_id", "row_id").agg(
+    """Each run's `per_run` samples with the highest error rate."""
+    wrong = F.col("wrong")
+    outcomes = predictions.select(*PREDICTION, (~is_correct()).alias("wrong")).distinct()
+    samples = outcomes.groupBy("run_id", "row_id").agg(
         F.count("*").alias("n_scored"),
         F.count_if(wrong).alias("n_wrong"),
         (F.count_if(wrong) / F.count("*")).alias("error_rate"),
@@ -88,9 +100,9 @@ def describe_draws(draws: DataFrame) -> DataFrame:
 def draw_coverage(draws: DataFrame, predictions: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """Per feature and feature count: how often it was drawn, and the mean accuracy of those draws.
 
-    `predictions` has no copies. A feature that was never drawn gets a row too.
+    A feature that was never drawn gets a row too.
     """
-    accuracy = predictions.groupBy(*STEP).agg(share_correct().alias("accuracy"))
+    accuracy = confusion_counts(predictions, STEP)
     scored = draws.select(*STEP, "feature_names").dropDuplicates(list(STEP)).join(accuracy, list(STEP), "left")
     drawn = scored.select("n_features", "accuracy", F.explode(F.array_distinct("feature_names")).alias("column_name"))
     seen = drawn.groupBy("column_name", "n_features").agg(

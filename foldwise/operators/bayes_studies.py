@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.defaults import SMOOTHING
-from foldwise.functions.metrics import share_correct
+from foldwise.functions.metrics import n_scored, share_correct
 from foldwise.operators.evaluation import evaluate
 from foldwise.operators.folds import (
     LEFT_OUT,
@@ -20,6 +20,7 @@ from foldwise.operators.folds import (
 from foldwise.operators.naive_bayes import FoldTotals, HeldOutFit, score_held_out
 from foldwise.operators.ranking import OrderedGroups
 from foldwise.operators.samples import Samples
+from foldwise.operators.skew import fits_one_task
 from foldwise.operators.summaries import mark_winners, metric_means
 from foldwise.sources.tables import small_table
 from foldwise.sources.workspace import materialize
@@ -63,7 +64,11 @@ class BayesValidation:
 
     def fold_metrics(self, fits: Sequence[HeldOutFit]) -> DataFrame:
         """Each fit's tags, `fold_no`, confusion counts and six metrics."""
-        return evaluate(materialize(self.predictions(fits).drop("row_id")), [*fits[0].tags, "fold_no"])
+        predictions, largest = self.predictions(fits).drop("row_id"), self.plan.largest_fold(self.folded.size)
+        if not fits_one_task(predictions.sparkSession, largest):
+            # Large folds are evaluated in several passes, which must not score the samples again.
+            predictions = materialize(predictions)
+        return evaluate(predictions, [*fits[0].tags, "fold_no"], largest_group=largest)
 
     def fold_accuracy(self, fits: Sequence[HeldOutFit]) -> DataFrame:
         """Each fit's tags, `fold_no`, `n_validation` and `accuracy`, without shuffling any scores."""
@@ -76,7 +81,7 @@ def repeated_metrics(samples: Samples, plan: FoldPlan) -> DataFrame:
     validation = BayesValidation.prepare(samples, plan)
     fits = [fit for repeat in range(plan.n_repeats) for fit in validation.fits(repeat, repeat_no=repeat)]
     metrics = validation.fold_metrics(fits)
-    n_train = samples.size - (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn"))
+    n_train = samples.size - n_scored()
     return metrics.select(*metrics.columns[:2], n_train.alias("n_train"), *metrics.columns[2:])
 
 

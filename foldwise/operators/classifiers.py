@@ -93,6 +93,7 @@ class TrainingSet:
     """Samples as checkpointed MLlib vectors, and how many fits on them the cluster has room for."""
 
     rows: DataFrame
+    size: int
     concurrent_fits: int
 
     @classmethod
@@ -108,9 +109,9 @@ class TrainingSet:
         if partitions is None:
             worthwhile = min(cores // n_fits, cells // MIN_PARTITION_CELLS)
             partitions = max(worthwhile, math.ceil(cells / MAX_PARTITION_CELLS))
-        placed = samples.rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-        vectors = {"label": F.col("label").cast("double"), "features": array_to_vector("features")}
-        return cls(materialize(placed.withColumns(vectors)), max(1, cores // partitions))
+        placed = samples.rows.repartition(partitions, F.xxhash64("row_id")).sortWithinPartitions("row_id")
+        rows = as_vectors(placed.withColumn("label", F.col("label").cast("double")))
+        return cls(materialize(rows), samples.size, max(1, cores // partitions))
 
 
 def run_side_by_side(spark: SparkSession, work: Callable, items: Iterable, limit: int) -> list:
@@ -134,17 +135,20 @@ def fit_on_all(samples: Samples, models: Sequence[ModelSpec]) -> dict[str, Model
     return {spec.name: model for spec, model in zip(models, fitted)}
 
 
-def raw_columns(raw: str = "rawPrediction") -> list[Column]:
-    """`raw_0` and `raw_1`, from the score vector of an MLlib model."""
-    scores = vector_to_array(F.col(raw))
-    return [scores[label].alias(f"raw_{label}") for label in (0, 1)]
+def score_with(rows: DataFrame, models: Sequence[tuple[Model, Mapping[str, str | int]]]) -> DataFrame:
+    """Score rows with several models in one pass, each model given with the tags that mark its rows.
 
-
-def score_with(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
-    """Score rows with several models in one pass; `features` gives way to `model_name` and raw scores."""
+    The vector column `features` gives way to the tags, `raw_0`, `raw_1` and `prediction`.
+    """
     kept = [name for name in rows.columns if name != "features"]
-    scored = rows.withColumn("features", array_to_vector("features"))
-    for place, (name, model) in enumerate(models.items()):
-        result = F.struct(F.lit(name).alias("model_name"), *raw_columns())
-        scored = model.transform(scored).select(*scored.columns, result.alias(f"result_{place}"))
-    return scored.select(*kept, F.inline(F.array(*scored.columns[-len(models) :])))
+    raw = vector_to_array("rawPrediction")
+    scores = [raw[0].alias("raw_0"), raw[1].alias("raw_1"), F.expr("int(prediction) AS prediction")]
+    for place, (model, tags) in enumerate(models):
+        result = F.struct(*(F.lit(value).alias(name) for name, value in tags.items()), *scores)
+        rows = model.transform(rows).select(*rows.columns, result.alias(f"result_{place}"))
+    return rows.select(*kept, F.inline(F.array(*rows.columns[-len(models) :])))
+
+
+def as_vectors(rows: DataFrame) -> DataFrame:
+    """The rows with their `features` array as the dense vector that MLlib takes."""
+    return rows.withColumn("features", array_to_vector("features"))

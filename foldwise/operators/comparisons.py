@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.defaults import MODEL_NAMES
-from foldwise.functions.metrics import is_correct, share_correct
 from foldwise.functions.numbers import NOISE, comparable, denoised
+from foldwise.operators.outcomes import outcome_words
 from foldwise.sources.logs import STEP
 
 ENOUGH_SHORTFALL = 0.01
@@ -41,17 +41,15 @@ def leaderboard(values: DataFrame, model_names: Sequence[str] = MODEL_NAMES) ->
     )
 
 
-def paired_accuracy_test(predictions: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Per scope and pair of models: a paired t-test of their accuracies on the folds they share.
+def paired_accuracy_test(fits: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Per scope and pair of models: a paired t-test of their `accuracy` on the folds they share.
 
-    `predictions` holds one grid entry per model, without copies.
+    `fits` holds one grid entry per model.
     """
-    fold = [*scope, "repeat_no", "fold_no"]
-    fits = predictions.groupBy(*fold, "model_name").agg(share_correct().alias("result"))
-    difference = F.col("result_a") - F.col("result_b")
+    difference = F.col("a.accuracy") - F.col("b.accuracy")
     mean, deviation = denoised(F.avg(difference)), F.stddev_samp(difference)
     return (
-        _model_pairs(_line_up(fits, fold))
+        _model_pairs(fits, [*scope, "repeat_no", "fold_no"], ["accuracy"])
         .groupBy(*scope, "model_a", "model_b")
         .agg(
             F.count("*").alias("n_pairs"),
@@ -66,17 +64,21 @@ def paired_accuracy_test(predictions: DataFrame, scope: Sequence[str]) -> DataFr
 def disagreement(predictions: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Per scope and pair of models: who was right on the samples both scored, and McNemar's statistic.
 
-    `predictions` holds one grid entry per model, without copies. Samples are first counted by their
-    pattern of right and wrong models, so pairs are formed for a handful of patterns, not per sample.
+    `predictions` holds one grid entry per model. Models are compared 64 samples at a time.
     """
-    outcomes = predictions.withColumn("result", is_correct())
-    patterns = _line_up(outcomes, [*scope, "fold_no", "row_id"]).groupBy(*scope, "models").count()
-    a, b = F.col("result_a"), F.col("result_b")
-    cells = {"both_right": a & b, "only_a": a & ~b, "only_b": ~a & b, "both_wrong": ~a & ~b}
+    fold = [*scope, "fold_no"]
+    words = outcome_words(predictions, [*fold, "model_name"]).selectExpr("*", "tp | tn AS hit", "fp | fn AS miss")
+    cells = {
+        "both_right": "a.hit & b.hit",
+        "only_a": "a.hit & b.miss",
+        "only_b": "a.miss & b.hit",
+        "both_wrong": "a.miss & b.miss",
+    }
     table = (
-        _model_pairs(patterns)
+        _model_pairs(words, [*fold, "word_no"], ["hit", "miss"])
         .groupBy(*scope, "model_a", "model_b")
-        .agg(*(F.sum(F.col("count") * applies.cast("int")).alias(name) for name, applies in cells.items()))
+        .agg(*(F.expr(f"sum(bit_count({bits})) AS {name}") for name, bits in cells.items()))
+        .where(F.greatest(*cells) > 0)
     )
     only_a, only_b = F.col("only_a"), F.col("only_b")
     return table.withColumn("mcnemar", F.try_divide((only_a - only_b) ** 2, only_a + only_b))
@@ -127,16 +129,13 @@ def sweep_gains(steps: DataFrame, sweep: Sequence[str], shortfall: float = ENOUG
     return compared.withColumn("is_enough", is_enough).drop("close_count")
 
 
-def _line_up(results: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gather one `result` per model into `models`, sorted by name."""
-    entry = F.struct("model_name", "result")
-    return results.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("models"))
+def _model_pairs(results: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Set each group's models side by side as `a` and `b`, in name order.
 
-
-def _model_pairs(line_ups: DataFrame) -> DataFrame:
+    A group holds one already aggregated row per model, so its size does not grow with the data.
+    """
+    entry = F.struct("model_name", *values)
+    line_ups = results.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("models"))
     firsts = line_ups.select("*", F.posexplode("models").alias("place", "a"))
     pairs = firsts.withColumn("b", F.explode(F.slice("models", F.col("place") + 2, F.size("models"))))
-    return pairs.withColumns(
-        {f"model_{side}": F.col(f"{side}.model_name") for side in "ab"}
-        | {f"result_{side}": F.col(f"{side}.result") for side in "ab"}
-    )
+    return pairs.selectExpr("*", "a.model_name AS model_a", "b.model_name AS model_b")

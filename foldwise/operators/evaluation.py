@@ -8,18 +8,21 @@ Ordinary groups are shuffled once. Hot groups take a longer route on which no ta
 of them whole; both routes give the same numbers.
 """
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.metrics import OUTCOMES, class_rates, count_metrics, outcome_counts, ranking_score
+from foldwise.functions.metrics import OUTCOMES, count_metrics, outcome_counts, ranking_score
 from foldwise.operators.ranking import OrderedGroups
 from foldwise.operators.skew import HotKeys
 
 CURVE_POINTS = 1000
 
+_LABELS = ("positives", "negatives")
+
 
 def evaluate(
     predictions: DataFrame,
@@ -27,15 +30,17 @@ def evaluate(
     identity: Sequence[str] = (),
     score: str = "raw",
     metric_label: int = 0,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Per group: the confusion counts and the six metrics, null where undefined.
 
-    See `ranking_score` for `score` and `count_metrics` for `metric_label`.
+    See `ranking_score` for `score` and `count_metrics` for `metric_label`. A known bound on
+    the `largest_group` may spare the pass that looks for hot groups.
     """
     counts = [F.sum(name).alias(name) for name in OUTCOMES]
     evaluated = _union(
         steps.rows.groupBy(*keys).agg(*counts, _area().alias("auc"))
-        for steps in _score_steps(predictions, keys, identity, [score])
+        for steps in _score_steps(predictions, keys, identity, [score], largest_group)
     )
     return evaluated.withColumns(count_metrics(metric_label))
 
@@ -65,20 +70,13 @@ def binned_auc(
     Bins cover equal lengths of the curve rather than equal numbers of rows, which keeps the error
     near 1 / `n_bins` however rare one label is. A curve that is short enough is left as it is.
     """
-
-    def share_before(name: str) -> Column:
-        return F.coalesce(F.try_divide(F.col(f"{name}_upto") - F.col(name), f"{name}_total"), F.lit(0.0))
-
-    travelled = (share_before("positives") + share_before("negatives")) / 2
-    bin_no = F.when(F.col("points_total") > n_bins, F.floor(travelled * n_bins)).otherwise(
-        F.col("points_upto")
-    )
+    travelled = " + ".join(f"coalesce(try_divide({name}_upto, {name}_total), 0)" for name in _LABELS)
+    bin_no = F.expr(f"if(points_total > {n_bins}, ceil(({travelled}) / 2 * {n_bins}), points_upto) AS bin_no")
     return _union(
-        steps.rows.groupBy(*keys, bin_no.alias("bin_no"))
+        steps.rows.groupBy(*keys, bin_no)
         .agg(
-            F.sum("positives").alias("positives"),
-            F.sum("negatives").alias("negatives"),
-            F.max("positives_upto").alias("positives_upto"),
+            *(F.sum(name).alias(name) for name in _LABELS),
+            *(F.max(f"{name}_upto").alias(f"{name}_upto") for name in _LABELS),
         )
         .groupBy(*keys)
         .agg(*_label_counts(), F.count("*").cast("int").alias("n_bins"), _area().alias("auc"))
@@ -98,9 +96,9 @@ def roc_points(
     # Decimals keep the products exact where they would overflow a long.
     lead = tp.cast("decimal(18,0)") * negatives - fp.cast("decimal(18,0)") * positives
     merit = F.struct(lead.alias("lead"), "score")
-    points = _union(
+    return _union(
         steps.with_maximum("best", merit)
-        .rows.where((positives > 0) & (negatives > 0))
+        .rows.where("points = 1 AND positives_total > 0 AND negatives_total > 0")
         .select(
             *keys,
             F.col("points_upto").alias("point_no"),
@@ -113,52 +111,71 @@ def roc_points(
         )
         for steps in _score_steps(predictions, keys, identity, [score])
     )
-    return points
-
-
-def rates_by_class(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Two rows per group: the counts and rates with each `metric_label` taken as positive."""
-    counts = predictions.groupBy(*keys).agg(*outcome_counts())
-    both_ways = F.expr("stack(2, 0, tn, fn, fp, tp, 1, tp, fp, fn, tn) AS (metric_label, tp, fp, fn, tn)")
-    return counts.select(*keys, both_ways).withColumns(class_rates())
 
 
 def _score_steps(
-    predictions: DataFrame, keys: Sequence[str], identity: Sequence[str], scores: Sequence[str]
+    predictions: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    scores: Sequence[str],
+    largest_group: int | None = None,
 ) -> list[OrderedGroups]:
-    """One row per group, kind of score and distinct value, with running totals from the top.
+    """The steps of each group's ROC curves, one curve per `score_no`, with totals from the top.
 
-    The list has one entry for the ordinary groups, and another for the hot ones if there are any.
+    A step has a `score`, confusion counts, their sums `positives` and `negatives`, and `points`, which
+    is 1 for exactly one step of each distinct score. The list has an entry for the ordinary groups,
+    and another for the hot ones if there are any.
     """
     curve, falling = [*keys, "score_no"], [F.desc("score")]
+    sample = [name for name in identity if name not in keys]
     rows = predictions.select(
-        *dict.fromkeys([*keys, *identity]),
-        F.col("label").cast("int"),
-        F.col("prediction").cast("int"),
+        *keys,
+        *sample,
+        F.expr("int(label) AS label"),
+        F.expr("int(prediction) AS prediction"),
         *(ranking_score(kind).alias(kind) for kind in scores),
     )
 
-    def tally(part: DataFrame) -> DataFrame:
-        once = part.distinct() if identity else part
-        scored = once.select("*", F.posexplode(F.array(*scores)).alias("score_no", "score"))
-        return (
-            scored.groupBy(*curve, "score")
-            .agg(*outcome_counts())
-            .withColumns({"positives": F.col("tp") + F.col("fn"), "negatives": F.col("fp") + F.col("tn")})
-        )
+    def by_score(part: DataFrame) -> DataFrame:
+        return part.select("*", F.posexplode(F.array(*scores)).alias("score_no", "score"))
 
-    ordinary, hot = HotKeys.measure(predictions, keys).split(rows)
-    parts = [OrderedGroups.whole(tally(ordinary.repartition(*keys)), curve, falling)]
+    ordinary, hot = HotKeys.measure(predictions, keys, largest_group).split(rows)
+    # Shuffling before the scores are exploded moves each prediction once, however many it has.
+    gathered = ordinary.repartition(*keys) if keys else ordinary
+    parts = [OrderedGroups.whole(_row_steps(by_score(gathered), curve, sample), curve, falling)]
     if hot is not None:
-        parts.append(OrderedGroups.sliced_by_range(tally(hot), curve, falling))
-    amounts = {"positives": F.col("positives"), "negatives": F.col("negatives"), "points": F.lit(1)}
+        steps = _merged_steps(by_score(hot.distinct() if sample else hot), curve)
+        parts.append(OrderedGroups.sliced_by_range(steps, curve, falling))
+    amounts = {name: F.col(name) for name in (*_LABELS, "points")}
     return [part.with_running_totals(**amounts) for part in parts]
 
 
+def _row_steps(rows: DataFrame, curve: Sequence[str], sample: Sequence[str]) -> DataFrame:
+    """One step per prediction. The sort that ranks the scores also puts copies next to each other."""
+    in_order = Window.partitionBy(*curve).orderBy(F.desc("score"), *sample)
+
+    def differs(name: str) -> Column:
+        return ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+
+    is_original = reduce(operator.or_, map(differs, sample), F.lit(not sample))
+    marked = rows.withColumns({"points": differs("score").cast("int"), "is_original": is_original})
+    outcomes = [f"int(label = {pair[0]} AND prediction = {pair[1]}) AS {name}" for name, pair in OUTCOMES.items()]
+    amounts = map(F.expr, [*outcomes, "label AS positives", "1 - label AS negatives"])
+    return marked.where("is_original").select(*curve, "score", "points", *amounts)
+
+
+def _merged_steps(rows: DataFrame, curve: Sequence[str]) -> DataFrame:
+    """One step per distinct score, so that even a constant score leaves nothing to sort."""
+    steps = rows.groupBy(*curve, "score").agg(*outcome_counts())
+    return steps.selectExpr("*", "1 AS points", "tp + fn AS positives", "fp + tn AS negatives")
+
+
 def _area() -> Column:
     """Aggregate over steps: the share of (positive, negative) pairs in the right order, ties half."""
-    ordered_pairs = F.sum(F.col("negatives") * (F.col("positives_upto") - F.col("positives") / 2))
-    return F.try_divide(ordered_pairs, F.sum("positives").cast("double") * F.sum("negatives"))
+    # Both running totals include ties, so tied pairs cancel out of the difference.
+    right_minus_wrong = "sum(double(negatives) * positives_upto - double(positives) * negatives_upto)"
+    pairs = "double(sum(positives)) * sum(negatives)"
+    return F.expr(f"try_divide({pairs} + {right_minus_wrong}, 2 * {pairs})")
 
 
 def _label_counts() -> list[Column]:

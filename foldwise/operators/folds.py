@@ -40,6 +40,10 @@ class FoldPlan:
         if self.method not in ("stratified", "random"):
             raise ValueError(f"the method must be 'stratified' or 'random', not {self.method!r}")
 
+    def largest_fold(self, n_samples: int) -> int:
+        """An upper bound on the size of a fold."""
+        return n_samples // self.n_folds + 2 if self.method == "stratified" else n_samples
+
     def held_out_folds(self) -> list[tuple[int, int]]:
         """Every `(repeat_no, fold_no)`."""
         return [(repeat, fold) for repeat in range(self.n_repeats) for fold in range(self.n_folds)]
@@ -65,8 +69,8 @@ def deal(
 
 
 def assign_folds(samples: Samples, plan: FoldPlan) -> DataFrame:
-    """One row `(repeat_no, row_id, label, fold_no)` per repeat and sample. No feature is shuffled."""
-    rows = samples.rows.select(F.explode(_numbers(plan.n_repeats)).alias("repeat_no"), "row_id", "label")
+    """One row `(repeat_no, row_id, label, fold_no)` per repeat and sample."""
+    rows = samples.labels.select(F.explode(_numbers(plan.n_repeats)).alias("repeat_no"), "row_id", "label")
     if plan.method == "random":
         return rows.withColumn("fold_no", _random_fold(plan, F.col("repeat_no")))
     samples.require(plan.n_folds)
@@ -96,7 +100,7 @@ def with_nested_folds(samples: Samples, plan: FoldPlan) -> Samples:
     # The largest outer fold takes ceil(m / k) of a label's m samples, and k must remain.
     samples.require(math.ceil(plan.n_folds**2 / (plan.n_folds - 1)))
     largest = max(samples.counts)
-    outer = deal(samples.rows.select("row_id", "label"), ["label"], F.lit(0), plan, largest)
+    outer = deal(samples.labels, ["label"], F.lit(0), plan, largest)
     training = outer.withColumnRenamed("fold_no", "outer_fold").withColumn(
         "held_out", F.explode(F.array_remove(_numbers(plan.n_folds), F.col("outer_fold")))
     )

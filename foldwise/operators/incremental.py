@@ -5,8 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.metrics import is_correct
-from foldwise.sources.logs import FIT, STEP, distinct_outcomes
+from foldwise.functions.metrics import n_scored
+from foldwise.operators.outcomes import confusion_counts
+from foldwise.sources.logs import FIT, STEP, valid_predictions
 from foldwise.sources.versioned import AppendTable, KeyedTable
 
 _RESULT = (*STEP, "model_name", "param_idx")
@@ -51,8 +52,8 @@ class WeeklyResults:
             raise ValueError(f"the load of {monday} is older than that of {date.fromordinal(applied[-1])}")
 
         if version not in self._ledger.versions():
-            counts = distinct_outcomes(load).groupBy(*FIT).agg(
-                F.count("*").alias("n_rows"), F.count_if(is_correct()).alias("n_correct")
+            counts = confusion_counts(valid_predictions(load), FIT).select(
+                *FIT, n_scored().alias("n_rows"), F.expr("tp + tn AS n_correct")
             )
             self._ledger.append(counts.withColumn("week", F.lit(monday)), version)
         folders = self._ledger.versions()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import array_literal
-from foldwise.operators.classifiers import score_with
+from foldwise.operators.classifiers import as_vectors, score_with
 from foldwise.operators.samples import Samples
 
 # The input position that stands for an intercept or a bias.
@@ -68,7 +68,7 @@ def perceptron_weights(model: MultilayerPerceptronClassificationModel, samples:
 
 
 def _with_loss(weights: Column, model: Model, samples: Samples, loss: Column) -> DataFrame:
-    scored = score_with({"model": model}, samples.rows)
+    scored = score_with(as_vectors(samples.rows), [(model, {})])
     summary = scored.agg(F.avg(loss).alias("mean_loss"), F.count("*").alias("n_samples"))
     return summary.select(F.inline(weights), "mean_loss", "n_samples")
 

@@ -29,8 +29,8 @@ from foldwise.operators.subsets import keep_features
 
 # The weights sent to the executors for one scoring pass (128 MB). More models take more passes.
 WEIGHTS_PER_PASS = 16_000_000
-# Partial sums are merged in this many groups first, so that no task reads one from every partition.
-_MERGE_GROUPS = 256
+# The sums of more partitions than this are merged in two steps, so that no task reads them all.
+MERGE_GROUPS = 256
 
 
 @dataclass(frozen=True)
@@ -62,11 +62,9 @@ class FoldTotals:
     @classmethod
     def measure(cls, folded: Samples) -> "FoldTotals":
         """Aggregate the samples. The result has the size of a few models, whatever the row count."""
-        memberships = folded.rows.select(F.posexplode("folds").alias("split", "fold"), "label", "features")
-        found = feature_totals(memberships.where(F.col("fold") != LEFT_OUT), ["split", "fold", "label"])
         counts = defaultdict(lambda: np.zeros(2))
         sums = defaultdict(lambda: np.zeros((2, folded.width)))
-        for row in found.collect():
+        for row in _fold_totals(folded.rows).collect():
             counts[row.split, row.fold][row.label] = row.n_samples
             sums[row.split, row.fold][row.label] = row.sums
         return cls(dict(counts), dict(sums))
@@ -110,15 +108,9 @@ def log_shares(amounts: np.ndarray, smoothing: float) -> np.ndarray:
     return np.log((amounts + smoothing) / (total + amounts.shape[-1] * smoothing))
 
 
-def feature_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: `n_samples`, and the element-wise `sums` of the `features` arrays."""
-    partial = rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-    partial = partial.groupBy(*keys, "merge_group").agg(
-        F.count("*").alias("n_samples"), Summarizer.sum(array_to_vector("features")).alias("sums")
-    )
-    return partial.groupBy(*keys).agg(
-        F.sum("n_samples").alias("n_samples"), vector_to_array(Summarizer.sum(F.col("sums"))).alias("sums")
-    )
+def label_totals(samples: Samples) -> DataFrame:
+    """Per label: `n_samples`, and the element-wise `sums` of their features."""
+    return _fold_totals(samples.rows.withColumn("folds", F.lit([0]))).drop("split", "fold")
 
 
 def weight_table(
@@ -158,6 +150,38 @@ def score_held_out(folded: Samples, fits: Sequence[HeldOutFit]) -> DataFrame:
     return reduce(DataFrame.unionByName, passes).withColumn("prediction", prediction)
 
 
+def _fold_totals(rows: DataFrame) -> DataFrame:
+    """Per split, fold and label: `n_samples`, and the element-wise `sums` of their features."""
+    cell = ["split", "fold", "label"]
+    schema = "split int, fold int, label int, n_samples long, sums array<double>"
+    totals = rows.select("label", "folds", "features").mapInArrow(_partition_totals, schema)
+    totals = totals.withColumn("sums", array_to_vector("sums"))
+    merged = [F.sum("n_samples").alias("n_samples"), Summarizer.sum(F.col("sums")).alias("sums")]
+    if rows.rdd.getNumPartitions() > MERGE_GROUPS:
+        totals = totals.withColumn("merger", F.spark_partition_id() % MERGE_GROUPS)
+        totals = totals.groupBy(*cell, "merger").agg(*merged)
+    return totals.groupBy(*cell).agg(*merged).withColumn("sums", vector_to_array("sums"))
+
+
+def _partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts, sums = defaultdict(int), defaultdict(float)
+    for batch in batches:
+        features, labels = _matrix(batch["features"]), batch["label"].to_numpy()
+        for split, folds in enumerate(_matrix(batch["folds"]).T):
+            cells = np.unique((2 * folds + labels)[folds != LEFT_OUT])
+            members = 2 * folds + labels == cells[:, None]
+            for cell, count, total in zip(cells.tolist(), members.sum(axis=1), members.astype(float) @ features):
+                counts[split, cell // 2, cell % 2] += count
+                sums[split, cell // 2, cell % 2] += total
+    if counts:
+        columns = [*np.array(list(counts), np.int32).T, list(counts.values()), list(sums.values())]
+        yield pa.record_batch(columns, ["split", "fold", "label", "n_samples", "sums"])
+
+
+def _matrix(arrays: pa.ListArray) -> np.ndarray:
+    return arrays.flatten().to_numpy().reshape(len(arrays), -1)
+
+
 def _score(folded: Samples, fits: Sequence[HeldOutFit]) -> DataFrame:
     used = np.unique(np.concatenate([fit.model.positions for fit in fits]))
     if len(used) <= folded.width // 2:
@@ -173,9 +197,7 @@ def _score(folded: Samples, fits: Sequence[HeldOutFit]) -> DataFrame:
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features, folds = (
-                batch[name].flatten().to_numpy().reshape(batch.num_rows, -1) for name in ("features", "folds")
-            )
+            features, folds = _matrix(batch["features"]), _matrix(batch["folds"])
             for (split, fold_no), (priors, weights, tags) in stacks.items():
                 held_out = np.flatnonzero(folds[:, split] == fold_no)
                 raw = (features[held_out] @ weights + priors).reshape(-1, 2)

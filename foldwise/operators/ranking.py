@@ -18,7 +18,7 @@ _SLICE = "slice_no"
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by non-null `keys`, with an `order` that is strict within each group."""
+    """Rows grouped by non-null `keys`, with an `order` within each group."""
 
     rows: DataFrame
     keys: Sequence[str]
@@ -43,7 +43,7 @@ class OrderedGroups:
         return cls(materialize(ranged), keys, order, sliced=True)
 
     def with_running_totals(self, **amounts: Column) -> "OrderedGroups":
-        """Add `<name>_upto`, the sum up to and including a row, and the group's `<name>_total`."""
+        """Add `<name>_upto`, the sum up to a row and its ties, and the group's `<name>_total`."""
         within = Window.partitionBy(*self._task_keys).orderBy(*self.order)
         running = {f"{name}_upto": F.sum(value).over(_upto(within)) for name, value in amounts.items()}
         if not self.sliced:
@@ -73,7 +73,7 @@ class OrderedGroups:
         return replace(self, rows=self.rows.join(maxima, self._task_keys, "left"))
 
     def ranked(self, name: str) -> DataFrame:
-        """The rows with their position in the group, counted from 1."""
+        """The rows with their position in the group, counted from 1. The order must have no ties."""
         rows = self.with_running_totals(**{name: F.lit(1)}).rows
         return rows.withColumnRenamed(f"{name}_upto", name).drop(f"{name}_total", _SLICE)
 
@@ -83,7 +83,7 @@ class OrderedGroups:
 
 
 def _upto(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _all(window: WindowSpec) -> WindowSpec:

@@ -18,10 +18,13 @@ from foldwise.sources.workspace import materialize
 class Samples:
     """Training rows `(row_id, label, features)` and what is known about them.
 
-    `classes` and `counts` are indexed by label, and are shorter than two if a class is missing.
+    `labels` holds the same rows as stored `(row_id, label)` pairs, from which folds are dealt without
+    reading any features. `classes` and `counts` are indexed by label, and are shorter than two if a
+    class is missing.
     """
 
     rows: DataFrame
+    labels: DataFrame
     width: int
     classes: tuple[str, ...]
     counts: tuple[int, ...]
@@ -48,18 +51,23 @@ def label_samples(usable: DataFrame, width: int, positive_class: str | None = No
     The class with the smallest `row_id` is label 0 and the next is label 1, however frequent they
     are, unless `positive_class` says which of the two is 1. Rows of further classes drop out.
     """
-    census = usable.groupBy("class_name").agg(F.min("row_id").alias("first"), F.count("*").alias("n"))
+    index = materialize(usable.select("row_id", "class_name"))
+    census = index.groupBy("class_name").agg(F.min("row_id").alias("first"), F.count("*").alias("n"))
     found = census.orderBy("first").limit(2).collect()
     if positive_class is not None:
         if positive_class not in (row.class_name for row in found):
             raise UnusableData(f"{positive_class!r} is not one of the first two classes")
         found.sort(key=lambda row: row.class_name == positive_class)
     classes = tuple(row.class_name for row in found)
-    label = F.col("class_name") == classes[1] if len(classes) == 2 else F.lit(False)
-    rows = usable.where(F.col("class_name").isin(*classes)).select(
-        "row_id", label.cast("int").alias("label"), "features"
-    )
-    return Samples(rows, width, classes, tuple(row.n for row in found))
+    is_kept, label = F.col("class_name").isin(*classes), class_label(classes).alias("label")
+    rows = usable.where(is_kept).select("row_id", label, "features")
+    labels = index.where(is_kept).select("row_id", label)
+    return Samples(rows, labels, width, classes, tuple(row.n for row in found))
+
+
+def class_label(classes: Sequence[str]) -> Column:
+    """The label of a row whose `class_name` is one of the classes."""
+    return F.col("class_name").isin(*classes[1:]).cast("int")
 
 
 def has_class() -> Column:

@@ -24,6 +24,11 @@ def group_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(GROUP_ROWS)))
 
 
+def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
+    """Whether a group of this many narrow rows can be left whole."""
+    return n_rows <= group_row_limit(spark)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,10 +63,12 @@ class HotKeys:
     tasks_needed: dict[int, int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count the rows per bucket, in one pass over the key columns."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> "HotKeys":
+        """Count the rows per bucket in one pass, unless the `largest` group is known to be small."""
         partitions = shuffle_partitions(rows.sparkSession)
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
+        bucket = F.pmod(F.xxhash64(*keys or [F.lit(0)]), F.lit(partitions * _BUCKETS_PER_PARTITION))
+        if largest is not None and fits_one_task(rows.sparkSession, largest):
+            return cls(keys, bucket, {})
         sizes = dict(rows.groupBy(bucket).count().collect())
         share = max(group_row_limit(rows.sparkSession), sum(sizes.values()) / partitions)
         hot = {number: math.ceil(2 * size / share) for number, size in sizes.items() if size > share}

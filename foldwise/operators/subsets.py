@@ -12,7 +12,7 @@ from foldwise.errors import UnusableData
 from foldwise.functions.arrays import array_literal, pick
 from foldwise.operators.ranking import OrderedGroups
 from foldwise.operators.samples import Samples
-from foldwise.operators.skew import group_row_limit
+from foldwise.operators.skew import fits_one_task
 
 
 def check_feature_counts(width: int, feature_counts: Sequence[int]) -> None:
@@ -60,7 +60,7 @@ def first_rows(rows: DataFrame, n_rows: int) -> DataFrame:
     if n_rows < 1:
         raise ValueError(f"the row limit must be positive, not {n_rows}")
     ids = rows.select("row_id").dropna()
-    if n_rows <= group_row_limit(rows.sparkSession):
+    if fits_one_task(rows.sparkSession, n_rows):
         kept = ids.orderBy("row_id").limit(n_rows)
     else:
         ranked = OrderedGroups.sliced_by_range(ids, [], ["row_id"]).ranked("place")

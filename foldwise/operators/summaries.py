@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwise.defaults import METRICS
 from foldwise.functions.arrays import ordered_list
+from foldwise.functions.metrics import n_scored
 from foldwise.functions.numbers import comparable, denoised
 from foldwise.functions.text import feature_list_text, mean_spread_text
 
@@ -20,7 +21,7 @@ NO_PARAMS = "-"
 
 def mean_over_folds(fold_metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: the number of scored samples and each metric's unweighted mean over its folds."""
-    n_samples = F.sum(F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n_samples")
+    n_samples = F.sum(n_scored()).alias("n_samples")
     return fold_metrics.groupBy(*keys).agg(n_samples, *(F.avg(name).alias(name) for name in METRICS))
 
 

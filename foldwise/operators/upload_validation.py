@@ -67,9 +67,12 @@ def compare_on_uploads(
 def _score_small(rows: DataFrame, n_rows: int, largest_file: int, plan: FoldPlan) -> DataFrame:
     n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
     label = (F.col("class_name") != F.col("first_class")).cast("int")
-    samples = rows.select("file_id", "row_id", label.alias("label"), "features").repartition(n_tasks, "file_id")
-    dealt = deal(samples, ["file_id", "label"], F.lit(0), plan, largest_file)
-    return dealt.groupBy("file_id").applyInArrow(_score_file, _FIELDS)
+    # A key of its own stops Spark from reusing the join's shuffle, whose partitions it merges by size.
+    task = F.xxhash64("file_id").alias("task_key")
+    samples = rows.select(task, "file_id", "row_id", label.alias("label"), "features")
+    file = ["task_key", "file_id"]
+    dealt = deal(samples.repartition(n_tasks, "task_key"), [*file, "label"], F.lit(0), plan, largest_file)
+    return dealt.groupBy(*file).applyInArrow(_score_file, _FIELDS)
 
 
 def _score_file(samples: pa.Table) -> pa.Table:

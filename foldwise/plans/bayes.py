@@ -12,7 +12,7 @@ from foldwise.operators.bayes_studies import (
     tune_smoothing,
 )
 from foldwise.operators.folds import FoldPlan
-from foldwise.operators.naive_bayes import feature_totals, weight_table
+from foldwise.operators.naive_bayes import label_totals, weight_table
 from foldwise.sources.datasets import grid_settings, specimen_samples, spectra_csv
 from foldwise.sources.wide_csv import read_samples
 
@@ -24,7 +24,7 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     source = spectra_csv(spark, data_dir)
     samples = read_samples(source)
     samples.require(1)
-    weights = weight_table(feature_totals(samples.rows, ["label"]), samples.size)
+    weights = weight_table(label_totals(samples), samples.size)
     return weights.select("label", *source.header.describe(F.col("feature_idx")), "log_prior", "log_weight")
 
 
@@ -49,7 +49,7 @@ def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = specimen_samples(spark, data_dir)
     winners = tune_smoothing(samples, _smoothings(spark, data_dir)).where("is_best")
     per_label = winners.withColumn("label", F.explode(F.lit([0, 1])))
-    totals = per_label.join(feature_totals(samples.rows, ["label"]), "label")
+    totals = per_label.join(label_totals(samples), "label")
     weights = weight_table(totals, samples.size, F.col("smoothing"))
     return weights.select("metric", "label", "feature_idx", "param_idx", "smoothing", "log_prior", "log_weight")
 

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.defaults import SEED
-from foldwise.operators.classifiers import ModelSpec, fit_on_all, score_with, standard_model, standard_models
+from foldwise.operators.classifiers import (
+    ModelSpec,
+    as_vectors,
+    fit_on_all,
+    score_with,
+    standard_model,
+    standard_models,
+)
 from foldwise.operators.model_tables import forest_nodes, perceptron_weights, svm_weights
 from foldwise.operators.samples import Samples, feature_fault, has_class, predicted_class
 from foldwise.operators.summaries import fold_times, mean_over_folds
@@ -110,8 +117,9 @@ def score_unlabelled(spark: SparkSession, data_dir: str, output_dir: str | None
     waiting = read_table(spark, data_dir, "specimens").where(~has_class())
     reason = feature_fault(samples.width)
     write_table(waiting.withColumn("reason", reason).dropna(subset="reason"), f"{folder}/quarantine")
-    scored = score_with(models, waiting.where(reason.isNull()).select("row_id", "features"))
-    predictions = scored.withColumn("predicted_class", predicted_class(samples.classes))
+    vectors = as_vectors(waiting.where(reason.isNull()).select("row_id", "features"))
+    scored = score_with(vectors, [(model, {"model_name": name}) for name, model in models.items()])
+    predictions = scored.drop("prediction").withColumn("predicted_class", predicted_class(samples.classes))
     return write_table(predictions, f"{folder}/predictions")
 
 

@@ -10,7 +10,7 @@ from foldwise.operators.audits import (
     most_misclassified,
 )
 from foldwise.sources.datasets import spectra_csv
-from foldwise.sources.logs import distinct_outcomes, valid_predictions
+from foldwise.sources.logs import read_predictions
 from foldwise.sources.tables import read_table
 
 HARD_SAMPLES_PER_RUN = 10
@@ -18,7 +18,7 @@ HARD_SAMPLES_PER_RUN = 10
 
 def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well the logged folds kept the class ratio, and find the folds that lack a class."""
-    return class_balance(valid_predictions(read_table(spark, data_dir, "fold_predictions")))
+    return class_balance(read_predictions(spark, data_dir))
 
 
 def fold_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +28,7 @@ def fold_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hard_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each run's ten most often misclassified samples, the likeliest to carry a wrong class."""
-    outcomes = distinct_outcomes(read_table(spark, data_dir, "fold_predictions"))
-    return most_misclassified(outcomes, HARD_SAMPLES_PER_RUN)
+    return most_misclassified(read_predictions(spark, data_dir), HARD_SAMPLES_PER_RUN)
 
 
 def feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +40,6 @@ def feature_draw_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often the draws covered each feature, and how accurate the models were when they did."""
     return draw_coverage(
         read_table(spark, data_dir, "feature_draws"),
-        distinct_outcomes(read_table(spark, data_dir, "fold_predictions")),
+        read_predictions(spark, data_dir),
         spectra_csv(spark, data_dir).header.feature_names,
     )

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.metrics import share_correct
 from foldwise.operators.comparisons import disagreement, frontier, leaderboard, paired_accuracy_test, sweep_gains
+from foldwise.operators.outcomes import confusion_counts
 from foldwise.operators.summaries import best_by_repeat
 from foldwise.plans.log_metrics import metrics_by_repeat
 from foldwise.plans.log_timing import fit_time_summary
-from foldwise.sources.logs import FIT, STEP, distinct_outcomes, is_standard_setting
-from foldwise.sources.tables import read_table
+from foldwise.sources.logs import FIT, STEP, is_standard_setting, read_predictions
 
 _CHOICE = [*STEP, "model_name"]
 
@@ -21,12 +20,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge whether one model's lead over another holds across the folds and repeats they share."""
-    return paired_accuracy_test(_outcomes(spark, data_dir).where(is_standard_setting()), STEP)
+    standard = read_predictions(spark, data_dir).where(is_standard_setting())
+    return paired_accuracy_test(confusion_counts(standard, FIT), STEP)
 
 
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every two models sample by sample, to see whether they make the same mistakes."""
-    return disagreement(_outcomes(spark, data_dir).where(is_standard_setting()), [*STEP, "repeat_no"])
+    standard = read_predictions(spark, data_dir).where(is_standard_setting())
+    return disagreement(standard, [*STEP, "repeat_no"])
 
 
 def accuracy_time_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +44,5 @@ def feature_count_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _choice_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean accuracy of `metrics_by_repeat`, without the sorting of scores that AUC would need."""
-    fits = _outcomes(spark, data_dir).groupBy(*FIT).agg(share_correct().alias("accuracy"))
+    fits = confusion_counts(read_predictions(spark, data_dir), FIT)
     return best_by_repeat(fits, STEP, ["accuracy"]).groupBy(*_CHOICE).agg(F.avg("accuracy").alias("accuracy"))
-
-
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_outcomes(read_table(spark, data_dir, "fold_predictions"))

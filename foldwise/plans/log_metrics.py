@@ -3,17 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.operators.evaluation import auc_by_score, binned_auc, evaluate, rates_by_class, roc_points
+from foldwise.operators.evaluation import auc_by_score, binned_auc, evaluate, roc_points
+from foldwise.operators.outcomes import rates_by_class
 from foldwise.operators.summaries import mark_winners, metric_means, repeat_summary
-from foldwise.sources.logs import (
-    CROSS_VALIDATION,
-    FIT,
-    PREDICTION,
-    STEP,
-    distinct_outcomes,
-    prediction_fault,
-    valid_predictions,
-)
+from foldwise.sources.logs import CROSS_VALIDATION, FIT, PREDICTION, STEP, prediction_fault, read_predictions
 from foldwise.sources.tables import read_table, write_table
 from foldwise.sources.workspace import job_folder
 
@@ -28,22 +21,22 @@ def fold_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fit's exact AUC on the raw score and on the margin, to show where the raw score misleads."""
-    return auc_by_score(_valid(spark, data_dir), FIT, PREDICTION)
+    return auc_by_score(read_predictions(spark, data_dir), FIT, PREDICTION)
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fit's AUC from a curve thinned to at most 1,000 points, as MLlib reports it for large folds."""
-    return binned_auc(_valid(spark, data_dir), FIT, PREDICTION)
+    return binned_auc(read_predictions(spark, data_dir), FIT, PREDICTION)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cross-validation's ROC curve on the margin, folds pooled, with its best threshold marked."""
-    return roc_points(_valid(spark, data_dir), CROSS_VALIDATION, PREDICTION)
+    return roc_points(read_predictions(spark, data_dir), CROSS_VALIDATION, PREDICTION)
 
 
 def per_class_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's own precision, recall, false-positive rate, specificity and F1, folds pooled."""
-    return rates_by_class(distinct_outcomes(read_table(spark, data_dir, "fold_predictions")), CROSS_VALIDATION)
+    return rates_by_class(read_predictions(spark, data_dir), CROSS_VALIDATION)
 
 
 def cv_mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +59,4 @@ def metrics_by_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evaluated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate(_valid(spark, data_dir), FIT, PREDICTION)
-
-
-def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_predictions(read_table(spark, data_dir, "fold_predictions"))
+    return evaluate(read_predictions(spark, data_dir), FIT, PREDICTION)

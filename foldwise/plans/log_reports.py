@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.operators.evaluation import evaluate
 from foldwise.operators.incremental import WeeklyResults, logged_weeks, weekly_load
 from foldwise.operators.summaries import study_report
-from foldwise.sources.logs import FIT, PREDICTION, STEP, timed_fits, valid_predictions
+from foldwise.sources.logs import FIT, PREDICTION, STEP, read_predictions, read_timed_fits
 from foldwise.sources.reports import stamped_path, write_report
 from foldwise.sources.tables import read_table
 from foldwise.sources.workspace import job_folder
@@ -14,8 +14,8 @@ from foldwise.sources.workspace import job_folder
 def comparison_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the study's report for all logged runs, save it as `result_<start time>` and read it back."""
     path = stamped_path(job_folder(spark, "comparison_report", output_dir))
-    metrics = evaluate(valid_predictions(read_table(spark, data_dir, "fold_predictions")), FIT, PREDICTION)
-    fits = timed_fits(read_table(spark, data_dir, "fit_log"))
+    metrics = evaluate(read_predictions(spark, data_dir), FIT, PREDICTION)
+    fits = read_timed_fits(spark, data_dir)
     draws = read_table(spark, data_dir, "feature_draws").dropDuplicates(list(STEP))
     return write_report(study_report(metrics, fits, draws, STEP), path)
 

@@ -4,31 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.operators.summaries import time_summary
 from foldwise.operators.timing import planned_fits, run_plans, time_percentiles, time_scaling, unfinished
-from foldwise.sources.logs import STEP, is_standard_setting, timed_fits
+from foldwise.sources.logs import STEP, is_standard_setting, read_timed_fits
 from foldwise.sources.tables import read_table
 
 
 def fit_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and feature count: the mean time per fold in each repeat, then their mean and spread."""
-    return time_summary(_timed(spark, data_dir), STEP)
+    return time_summary(read_timed_fits(spark, data_dir), STEP)
 
 
 def fit_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst training times per model and feature count over all runs, to budget a sweep."""
-    return time_percentiles(_timed(spark, data_dir))
+    return time_percentiles(read_timed_fits(spark, data_dir))
 
 
 def fit_time_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how fast each model's training time grows with the features, for each cluster size."""
-    standard = _timed(spark, data_dir).where(is_standard_setting())
+    standard = read_timed_fits(spark, data_dir).where(is_standard_setting())
     return time_scaling(standard, read_table(spark, data_dir, "study_runs"))
 
 
 def unfinished_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feature counts that each run has yet to finish, and where a restart should begin."""
     plans = run_plans(read_table(spark, data_dir, "study_runs"))
-    return unfinished(planned_fits(_timed(spark, data_dir).where(is_standard_setting()), plans), plans)
-
-
-def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timed_fits(read_table(spark, data_dir, "fit_log"))
+    return unfinished(planned_fits(read_timed_fits(spark, data_dir).where(is_standard_setting()), plans), plans)

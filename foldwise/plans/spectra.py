@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.defaults import FEATURE_COUNTS
-from foldwise.functions.arrays import array_literal, array_sum
 from foldwise.operators.profiles import feature_statistics
+from foldwise.operators.samples import class_label
 from foldwise.operators.subsets import draw_features, subset_rows
 from foldwise.sources.datasets import spectra_csv
 from foldwise.sources.tables import small_table, wide_row_options, write_table
-from foldwise.sources.wide_csv import CsvFormat, read_csv, read_samples, sort_lines, write_csv
+from foldwise.sources.wide_csv import OK, CsvFormat, read_csv, read_samples, refused_lines, sort_lines, write_csv
 from foldwise.sources.workspace import job_folder
 
 
@@ -19,18 +19,14 @@ def load_csv(spark: SparkSession, csv_path: str, output_dir: str, layout: CsvFor
     Returns every line's `status`, with the class, label and feature sum of those that are `ok`.
     """
     source = read_csv(spark, csv_path, layout)
-    samples, refused = sort_lines(source)
+    samples, lines = sort_lines(source)
     write_table(samples.rows, f"{output_dir}/samples", **wide_row_options(samples.width))
     write_table(source.header.feature_table(spark), f"{output_dir}/feature_names")
-    quarantine = write_table(refused, f"{output_dir}/quarantine")
-    accepted = samples.rows.select(
-        "row_id",
-        F.lit("ok").alias("status"),
-        array_literal(samples.classes, "string")[F.col("label")].alias("class_name"),
-        "label",
-        array_sum(F.col("features")).alias("feature_sum"),
-    )
-    return accepted.unionByName(quarantine.select("row_id", "status"), allowMissingColumns=True)
+    write_table(refused_lines(lines), f"{output_dir}/quarantine")
+    labelled = lines.withColumn("label", class_label(samples.classes))
+    is_sample = F.col("status") == OK
+    details = [F.when(is_sample, F.col(name)).alias(name) for name in ("class_name", "label", "feature_sum")]
+    return labelled.select("row_id", "status", *details)
 
 
 def spectra_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,14 +53,12 @@ def feature_subset(spark: SparkSession, data_dir: str, output_dir: str | None =
         partition_by=["n_features"],
         **wide_row_options(max(FEATURE_COUNTS)),
     )
-    return saved.select(
-        "n_features",
-        "row_id",
-        "label",
-        F.element_at("features", 1).alias("first_value"),
-        F.element_at("features", -1).alias("last_value"),
-        array_sum(F.transform("features", lambda value, place: value * (place + 1))).alias("weighted_sum"),
-    )
+    ends = saved.withColumns({"first_value": F.element_at("features", 1), "last_value": F.element_at("features", -1)})
+    vector = ["n_features", "row_id", "label", "first_value", "last_value"]
+    # Exploding stays in generated code, and is several times faster than `aggregate` on long arrays.
+    values = ends.select(*vector, F.posexplode("features").alias("position", "value"))
+    terms = values.where("value != 0 OR position = 0")
+    return terms.groupBy(*vector).agg(F.expr("sum(value * (position + 1)) AS weighted_sum"))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 Rows are logged at least once, so any of them may have exact copies.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.numbers import is_finite
+from foldwise.sources.tables import read_table
 
 # A run sweeps feature counts in steps. A step cross-validates each model and grid entry once per
 # repeat, a cross-validation has one fit per held-out fold, and a fit scores that fold's samples.
@@ -29,10 +30,9 @@ def valid_predictions(log: DataFrame) -> DataFrame:
     return log
 
 
-def distinct_outcomes(log: DataFrame, *extra: str) -> DataFrame:
-    """Each valid prediction once, cut down to its key, `label`, `prediction` and `extra` columns."""
-    outcome = [F.col(name).cast("int") for name in ("label", "prediction")]
-    return valid_predictions(log).select(*PREDICTION, *outcome, *extra).distinct()
+def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `valid_predictions` of a data folder."""
+    return valid_predictions(read_table(spark, data_dir, "fold_predictions"))
 
 
 def is_standard_setting() -> Column:
@@ -50,6 +50,11 @@ def timed_fits(fit_log: DataFrame) -> DataFrame:
     return fit_log.where(is_timed()).select(*FIT, "fit_seconds").distinct()
 
 
+def read_timed_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `timed_fits` of a data folder."""
+    return timed_fits(read_table(spark, data_dir, "fit_log"))
+
+
 def _prediction_checks() -> dict[str, Column]:
     return {
         "bad_label": F.col("label").isin(0.0, 1.0),

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from foldwise.defaults import TARGET_COLUMN
 from foldwise.errors import UnusableData
-from foldwise.functions.arrays import all_finite, array_literal, without
-from foldwise.functions.csv_text import split_plain, split_quoted, to_numbers
+from foldwise.functions.arrays import array_literal, without
+from foldwise.functions.csv_text import number_list, split_plain, split_quoted
+from foldwise.functions.numbers import is_finite
 from foldwise.operators.samples import Samples, label_samples
 from foldwise.operators.skew import join_side, use_all_cores
 from foldwise.sources.tables import small_table
 from foldwise.sources.workspace import materialize
 
+OK = "ok"
+
 
 @dataclass(frozen=True)
 class Header:
@@ -87,7 +90,8 @@ def read_csv(spark: SparkSession, path: str, layout: CsvFormat = CsvFormat()) ->
     line = F.col("value")
     if header_line.endswith("\r"):
         header_line, line = header_line[:-1], F.regexp_replace(line, r"\r\z", "")
-    names = spark.range(1).select(_fields(F.lit(header_line), layout.quoted)).first()[0]
+    split = split_quoted if layout.quoted else split_plain
+    names = small_table(spark, [(header_line,)], "value string").select(split(F.col("value"))).first()[0]
     if names is None:
         raise UnusableData(f"the header of {path} has broken quoting")
 
@@ -116,53 +120,80 @@ def write_csv(source: CsvLines, path: str) -> CsvFormat:
 
 
 def parse_lines(lines: DataFrame, header: Header) -> DataFrame:
-    """Add `class_name`, `features` and `status`, which says why a line is unusable or else is null.
+    """Add `class_name`, `features`, `feature_sum` and `status`: why a line is unusable, or else null.
 
-    Store the result before filtering on it: Spark would push the filter below the parse and so
-    parse each line several times.
+    Store the result before filtering on it, or Spark will parse once for the filter and once more
+    for the rows that pass.
     """
-    fields, features = F.col("fields"), F.col("features")
-    target_idx = header.names.index(header.target)
-    shape_fault = F.when(fields.isNull(), "bad_quoting").when(
-        F.size(fields) != len(header.names), "wrong_width"
+    line = F.col("line_text")
+    cut = _cut_plain(line, header)
+    if header.quoted:
+        cut = F.when(line.contains('"'), _cut_quoted(line, header)).otherwise(cut)
+    is_complete = F.array_size("numbers.values").eqNullSafe(header.width)
+    status = (
+        F.when(F.isnull("cut.n_fields"), "bad_quoting")
+        .when(F.col("cut.n_fields") != len(header.names), "wrong_width")
+        .when(~(is_complete & is_finite("numbers.lowest") & is_finite("numbers.highest")), "bad_number")
+        .when(F.col("numbers.lowest") < 0, "negative")
+        .when(F.col("cut.class_name") == "", "no_class")
+        .when(F.isnull("row_id"), "no_id")
     )
-    cut = lines.withColumn("fields", _fields(F.col("line_text"), header.quoted)).select(
+    parsed = lines.withColumn("cut", cut).withColumn("numbers", number_list(F.col("cut.cells")))
+    return parsed.select(
         *lines.columns,
-        shape_fault.alias("shape_fault"),
-        F.get(fields, target_idx).alias("class_name"),
-        F.when(shape_fault.isNull(), without(fields, target_idx)).alias("cells"),
-    )
-    value_fault = (
-        F.when(~all_finite(features), "bad_number")
-        .when(F.array_min(features) < 0, "negative")
-        .when(F.col("class_name") == "", "no_class")
-        .when(F.col("row_id").isNull(), "no_id")
+        "cut.class_name",
+        F.col("numbers.values").alias("features"),
+        F.col("numbers.total").alias("feature_sum"),
+        status.alias("status"),
     )
-    status = F.coalesce("shape_fault", value_fault).alias("status")
-    parsed = cut.withColumn("features", to_numbers(F.col("cells")))
-    return parsed.select(*lines.columns, "class_name", "features", status)
 
 
 def read_samples(source: CsvLines, positive_class: str | None = None) -> Samples:
     """The samples of a data set, parsed once. Unusable lines are left out."""
     parsed = materialize(_parse(source).drop("line_text"))
-    return label_samples(parsed.where(F.col("status").isNull()), source.header.width, positive_class)
+    return label_samples(parsed.where(F.isnull("status")), source.header.width, positive_class)
 
 
 def sort_lines(source: CsvLines, positive_class: str | None = None) -> tuple[Samples, DataFrame]:
-    """The samples of a data set, and all its other lines as `(row_id, status, line_text)`."""
+    """The samples of a data set, and all its parsed lines, whose `status` is `ok` for a sample."""
     parsed = materialize(_parse(source))
-    samples = label_samples(parsed.where(F.col("status").isNull()), source.header.width, positive_class)
-    status = F.coalesce("status", F.when(~F.col("class_name").isin(*samples.classes), "extra_class"))
-    return samples, parsed.select("row_id", status.alias("status"), "line_text").dropna(subset="status")
+    samples = label_samples(parsed.where(F.isnull("status")), source.header.width, positive_class)
+    by_class = F.when(F.col("class_name").isin(*samples.classes), OK).otherwise("extra_class")
+    return samples, parsed.withColumn("status", F.coalesce("status", by_class))
+
+
+def refused_lines(sorted_lines: DataFrame) -> DataFrame:
+    """The quarantine: the id, status and text of every line that is not a sample."""
+    return sorted_lines.where(F.col("status") != OK).select("row_id", "status", "line_text")
 
 
 def _parse(source: CsvLines) -> DataFrame:
     return parse_lines(use_all_cores(source.lines, "row_id"), source.header)
 
 
-def _fields(line: Column, quoted: bool) -> Column:
-    return split_quoted(line) if quoted else split_plain(line)
+def _cut_plain(line: Column, header: Header) -> Column:
+    """A line's field count, its class, and the text of its other cells, without splitting them."""
+    before = header.names.index(header.target)
+    sides = [F.substring_index(line, ",", count) for count in (before, before - header.width) if count]
+    return F.struct(
+        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1).alias("n_fields"),
+        F.substring_index(F.substring_index(line, ",", before - header.width - 1), ",", 1).alias("class_name"),
+        F.concat_ws(",", *sides).alias("cells"),
+    )
+
+
+def _cut_quoted(line: Column, header: Header) -> Column:
+    """The same three parts for a line with quotes; all null if its quoting is broken."""
+    before = header.names.index(header.target)
+
+    def parts(fields: Column) -> Column:
+        return F.struct(
+            F.array_size(fields).alias("n_fields"),
+            F.get(fields, before).alias("class_name"),
+            F.array_join(without(fields, before), ",").alias("cells"),
+        )
+
+    return F.transform(F.array(split_quoted(line)), parts)[0]
 
 
 def _first_line(spark: SparkSession, files: list[str]) -> str:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foldwise.functions.arrays import array_sum
 from foldwise.operators.skew import use_all_cores
 from foldwise.sources.datasets import spectra_csv
 from foldwise.sources.tables import stream_table, wide_row_options
@@ -16,10 +15,9 @@ from foldwise.streaming.runner import start
 
 def ingest_tables(spark: SparkSession, folder: str) -> tuple[AppendTable, AppendTable]:
     """The samples and the quarantine of an ingest."""
-    return (
-        AppendTable(spark, f"{folder}/samples", "row_id long, class_name string, features array<double>"),
-        AppendTable(spark, f"{folder}/quarantine", "row_id long, status string, line_text string"),
-    )
+    sample = "row_id long, class_name string, features array<double>, feature_sum double"
+    refusal = "row_id long, status string, line_text string"
+    return AppendTable(spark, f"{folder}/samples", sample), AppendTable(spark, f"{folder}/quarantine", refusal)
 
 
 def start_ingest(lines: DataFrame, header: Header, folder: str, every: str | None = None) -> StreamingQuery:
@@ -33,7 +31,7 @@ def start_ingest(lines: DataFrame, header: Header, folder: str, every: str | Non
     def append(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(use_all_cores(batch, "row_id"), header).persist()
         try:
-            accepted = parsed.where(is_usable).select("row_id", "class_name", "features")
+            accepted = parsed.where(is_usable).select("row_id", "class_name", "features", "feature_sum")
             samples.append(accepted, batch_id, **wide_row_options(header.width))
             quarantine.append(parsed.where(~is_usable).select("row_id", "status", "line_text"), batch_id)
         finally:
@@ -48,11 +46,10 @@ def stream_spectra_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     header = spectra_csv(spark, data_dir).header
     start_ingest(stream_table(spark, data_dir, "spectra_lines"), header, folder).awaitTermination()
     samples, quarantine = ingest_tables(spark, folder)
-    accepted = samples.read().select(
-        "row_id", F.lit("accepted").alias("status"), "class_name", array_sum(F.col("features")).alias("sum")
-    )
-    return (
-        accepted.unionByName(quarantine.read().select("row_id", "status"), allowMissingColumns=True)
-        .groupBy("status", "class_name")
-        .agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_row_id"), F.sum("sum").alias("feature_sum"))
+    accepted = samples.read().withColumn("status", F.lit("accepted"))
+    lines = accepted.unionByName(quarantine.read(), allowMissingColumns=True)
+    return lines.groupBy("status", "class_name").agg(
+        F.count("*").alias("n_lines"),
+        F.min("row_id").alias("first_row_id"),
+        F.sum("feature_sum").alias("feature_sum"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foldwise.operators.naive_bayes import feature_totals, raw_scores, weight_table
+from foldwise.operators.naive_bayes import label_totals, raw_scores, weight_table
 from foldwise.operators.samples import Samples, feature_fault, has_class, predicted_class
 from foldwise.sources.datasets import SPECIMEN_WIDTH, specimen_samples
 from foldwise.sources.tables import stream_table
@@ -59,7 +59,7 @@ def stream_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | Non
 def fitted_model(samples: Samples) -> DataFrame:
     """The model of a fixed set of samples, with its class names, in the form of `model_table`."""
     samples.require(1)
-    weights = weight_table(feature_totals(samples.rows, ["label"]), samples.size)
+    weights = weight_table(label_totals(samples), samples.size)
     class_name = F.lit(list(samples.classes))[F.col("label")]
     return weights.withColumn("class_name", class_name).select(*_MODEL_COLUMNS)
 

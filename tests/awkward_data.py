@@ -1,5 +1,6 @@
 """Small tables full of edge cases. All of it, the corrupted text included, is made up for the tests."""
 
+import functools
 import itertools
 import random
 from datetime import datetime, timedelta
@@ -21,6 +22,7 @@ BAD_CELLS = ["NA", "NaN", "inf", "Infinity", "3f", "3d", "0x1p3", "", " ", "1e",
 BAD_CELLS += ["\t1", "1_0", "٣", "1.2.3", "e5", "+"]
 
 
+@functools.cache
 def awkward_tables():
     chance = random.Random(7)
     names = [f"mz{position}.5" for position in range(WIDTH - 2)] + ["class", 'µ "x"']

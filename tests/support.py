@@ -32,7 +32,9 @@ def add_file(folder, name, rows):
         rows = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table / f"{uuid.uuid4().hex}.parquet")
+    # Spark ignores the hidden name, so a running stream never sees a half-written file.
+    pq.write_table(rows, table / "_arriving")
+    (table / "_arriving").rename(table / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder, **tables):
