@@ -8,7 +8,7 @@ from foldwise.errors import UnusableData
 from foldwise.operators.classifiers import ModelSpec, standard_models
 from foldwise.operators.evaluation import evaluate
 from foldwise.operators.folds import FoldPlan, assign_folds
-from foldwise.operators.samples import Samples, samples_from_columns, typed_samples
+from foldwise.operators.samples import Samples, samples_from_columns, samples_from_vectors, typed_samples
 from foldwise.operators.validation import Validation, Validator
 from foldwise.plans.study import Study, run_study
 from foldwise.sources.wide_csv import CsvFormat, read_csv, read_samples
@@ -28,6 +28,7 @@ __all__ = [
     "read_samples",
     "run_study",
     "samples_from_columns",
+    "samples_from_vectors",
     "standard_models",
     "typed_samples",
 ]

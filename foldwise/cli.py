@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise import defaults, plans, streaming
 from foldwise.errors import UnusableData
+from foldwise.functions.metrics import SCORES
+from foldwise.operators.folds import FOLD_METHODS
 from foldwise.plans.study import run_study
 from foldwise.sources.tables import write_table
 from foldwise.sources.wide_csv import CsvFormat
@@ -54,10 +56,11 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--positive-class", help="the class to code as 1; by default the second one seen")
     study.add_argument("--has-ids", action="store_true", help="the first column holds integer row ids")
     study.add_argument("--seed", type=int, default=defaults.SEED)
-    study.add_argument("--fold-method", choices=["stratified", "random"], default="stratified")
-    study.add_argument("--score", choices=["raw", "margin"], default="raw", help="what the AUC ranks by")
+    study.add_argument("--fold-method", choices=FOLD_METHODS, default="stratified")
+    study.add_argument("--score", choices=SCORES, default="raw", help="what the AUC ranks by")
     study.add_argument("--parallelism", type=int, help="fits at a time; 1 gives undisturbed timings")
     study.add_argument("--resume", metavar="REPORT", help="the name of a stopped study's report")
+    study.add_argument("--log-dir", help="a data folder whose log tables receive this run")
     study.set_defaults(command=_study)
 
     job = commands.add_parser("job", help="run one job on a folder of tables")
@@ -85,6 +88,7 @@ def _study(arguments: argparse.Namespace) -> None:
         seed=arguments.seed,
         fold_method=arguments.fold_method,
         resume=arguments.resume,
+        log_dir=arguments.log_dir,
         score=arguments.score,
         parallelism=arguments.parallelism,
     )

@@ -1,4 +1,4 @@
-"""Expressions that keep floating-point noise from deciding a comparison."""
+"""Expressions that vet doubles, and keep floating-point noise from deciding a comparison."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
+def is_duration(seconds: str) -> Column:
+    """True if a column holds a finite time of 0 or more. Never null."""
+    return F.coalesce(is_finite(seconds) & (F.col(seconds) >= 0), F.lit(False))
+
+
 def comparable(value: Column | str) -> Column:
     """A mean rounded so that the order in which it was summed cannot break a tie."""
     return F.round(value, COMPARED_DECIMALS)

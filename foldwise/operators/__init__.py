@@ -1 +1 @@
-"""Operators: functions from DataFrames to DataFrames that know no table names and no paths."""
+"""Operators: functions from DataFrames to DataFrames that know nothing of where the data lies."""

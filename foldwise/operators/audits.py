@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrays import array_literal, distinct_items
 from foldwise.functions.metrics import is_correct
 from foldwise.functions.text import feature_list_text
+from foldwise.keys import FIT, PREDICTION, REPEAT, STEP
 from foldwise.operators.outcomes import confusion_counts, outcome_words, sample_bits, sample_word
-from foldwise.sources.logs import FIT, PREDICTION, STEP
-
-_REPEAT = (*STEP, "repeat_no")
 
 
 def class_balance(predictions: DataFrame) -> DataFrame:
     """Per fold: its distinct samples of each label, and its class ratio beside the whole repeat's."""
-    fold = [*_REPEAT, "fold_no"]
+    fold = [*REPEAT, "fold_no"]
     sizes = map(F.expr, ["sum(bit_count(fp | tn)) AS n_label_0", "sum(bit_count(tp | fn)) AS n_label_1"])
     folds = outcome_words(predictions, fold).groupBy(*fold).agg(*sizes)
-    zeros, ones, repeat = F.col("n_label_0"), F.col("n_label_1"), Window.partitionBy(*_REPEAT)
+    zeros, ones, repeat = F.col("n_label_0"), F.col("n_label_1"), Window.partitionBy(*REPEAT)
     return folds.withColumns(
         {
             "share_1": ones / (zeros + ones),
@@ -31,7 +29,7 @@ def class_balance(predictions: DataFrame) -> DataFrame:
 
 def fold_integrity(predictions: DataFrame) -> DataFrame:
     """Per repeat: how many samples lie in several folds, and how many some candidate did not score."""
-    word, candidate = [*_REPEAT, "word_no"], ["model_name", "param_idx"]
+    word, candidate = [*REPEAT, "word_no"], ["model_name", "param_idx"]
     scored = predictions.groupBy(*FIT, sample_word()).agg(sample_bits().alias("bits"))
     # A word has one row per fit of its repeat, however many samples the repeat has.
     by_fold = Window.partitionBy(*word).orderBy(F.col("fold_no").cast("long"))
@@ -49,15 +47,15 @@ def fold_integrity(predictions: DataFrame) -> DataFrame:
         )
     )
     # Words are summed before the join, so that it never sees the rows of a large repeat.
-    sums = words.groupBy(*_REPEAT, "n_scorers").agg(
+    sums = words.groupBy(*REPEAT, "n_scorers").agg(
         *(F.sum(name).alias(name) for name in ("n_samples", "n_shared", "n_overlapping"))
     )
-    repeats = predictions.select(*FIT).distinct().groupBy(*_REPEAT).agg(
+    repeats = predictions.select(*FIT).distinct().groupBy(*REPEAT).agg(
         F.count_distinct("fold_no").alias("n_folds"), F.count_distinct(*candidate).alias("n_candidates")
     )
     audit = (
-        sums.join(repeats, list(_REPEAT))
-        .groupBy(*_REPEAT)
+        sums.join(repeats, list(REPEAT))
+        .groupBy(*REPEAT)
         .agg(
             F.sum("n_samples").alias("n_samples"),
             F.max("n_folds").alias("n_folds"),

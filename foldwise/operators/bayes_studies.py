@@ -9,21 +9,13 @@ from pyspark.sql import functions as F
 from foldwise.defaults import SMOOTHING
 from foldwise.functions.metrics import n_scored, share_correct
 from foldwise.operators.evaluation import evaluate
-from foldwise.operators.folds import (
-    LEFT_OUT,
-    FoldPlan,
-    assign_folds,
-    attach_folds,
-    with_folds,
-    with_nested_folds,
-)
+from foldwise.operators.folds import LEFT_OUT, FoldPlan, assign_folds, attach_folds, with_folds, with_nested_folds
 from foldwise.operators.naive_bayes import FoldTotals, HeldOutFit, score_held_out
 from foldwise.operators.ranking import OrderedGroups
 from foldwise.operators.samples import Samples
 from foldwise.operators.skew import fits_one_task
 from foldwise.operators.summaries import mark_winners, metric_means
-from foldwise.sources.tables import small_table
-from foldwise.sources.workspace import materialize
+from foldwise.workspace import materialize, small_table
 
 
 @dataclass(frozen=True)

@@ -7,20 +7,15 @@ from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    LinearSVC,
-    MultilayerPerceptronClassifier,
-    NaiveBayes,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LinearSVC, MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise import defaults
 from foldwise.operators.samples import Samples
 from foldwise.operators.summaries import NO_PARAMS
-from foldwise.sources.workspace import materialize
+from foldwise.workspace import materialize
 
 # The settings that a stored grid may name, with MLlib's name for each.
 SETTINGS = {
@@ -34,6 +29,7 @@ SETTINGS = {
 # bound more tasks cost more than they save. The upper bound is 128 MB.
 MIN_PARTITION_CELLS = 250_000
 MAX_PARTITION_CELLS = 16_000_000
+_ROW_OVERHEAD_CELLS = 32
 
 
 @dataclass(frozen=True)
@@ -105,7 +101,7 @@ class TrainingSet:
         `partitions` to get identical models from clusters of different sizes.
         """
         cores = samples.rows.sparkSession.sparkContext.defaultParallelism
-        cells = max(1, samples.size * samples.width)
+        cells = max(1, samples.size * (samples.width + _ROW_OVERHEAD_CELLS))
         if partitions is None:
             worthwhile = min(cores // n_fits, cells // MIN_PARTITION_CELLS)
             partitions = max(worthwhile, math.ceil(cells / MAX_PARTITION_CELLS))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from foldwise.defaults import MODEL_NAMES
 from foldwise.functions.numbers import NOISE, comparable, denoised
+from foldwise.keys import STEP
 from foldwise.operators.outcomes import outcome_words
-from foldwise.sources.logs import STEP
 
 ENOUGH_SHORTFALL = 0.01
 

@@ -37,6 +37,9 @@ def evaluate(
     See `ranking_score` for `score` and `count_metrics` for `metric_label`. A known bound on
     the `largest_group` may spare the pass that looks for hot groups.
     """
+    if not keys:
+        as_one = predictions.withColumn("whole", F.lit(True))
+        return evaluate(as_one, ["whole"], identity, score, metric_label, largest_group).drop("whole")
     counts = [F.sum(name).alias(name) for name in OUTCOMES]
     evaluated = _union(
         steps.rows.groupBy(*keys).agg(*counts, _area().alias("auc"))
@@ -141,8 +144,8 @@ def _score_steps(
 
     ordinary, hot = HotKeys.measure(predictions, keys, largest_group).split(rows)
     # Shuffling before the scores are exploded moves each prediction once, however many it has.
-    gathered = ordinary.repartition(*keys) if keys else ordinary
-    parts = [OrderedGroups.whole(_row_steps(by_score(gathered), curve, sample), curve, falling)]
+    gathered = by_score(ordinary.repartition(*keys))
+    parts = [OrderedGroups.whole(_row_steps(gathered, curve, sample), curve, falling)]
     if hot is not None:
         steps = _merged_steps(by_score(hot.distinct() if sample else hot), curve)
         parts.append(OrderedGroups.sliced_by_range(steps, curve, falling))

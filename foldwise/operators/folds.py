@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.defaults import N_FOLDS, SEED
@@ -15,6 +15,7 @@ from foldwise.operators.ranking import OrderedGroups
 from foldwise.operators.samples import Samples
 from foldwise.operators.skew import group_row_limit, join_side
 
+FOLD_METHODS = ("stratified", "random")
 # Stands in a sample's `folds` for a split in which the sample takes no part.
 LEFT_OUT = -1
 
@@ -37,8 +38,8 @@ class FoldPlan:
             raise ValueError(f"at least two folds are needed, not {self.n_folds}")
         if self.n_repeats < 1:
             raise ValueError(f"at least one repeat is needed, not {self.n_repeats}")
-        if self.method not in ("stratified", "random"):
-            raise ValueError(f"the method must be 'stratified' or 'random', not {self.method!r}")
+        if self.method not in FOLD_METHODS:
+            raise ValueError(f"the method must be one of {FOLD_METHODS}, not {self.method!r}")
 
     def largest_fold(self, n_samples: int) -> int:
         """An upper bound on the size of a fold."""
@@ -122,6 +123,33 @@ def split_rows(folded: DataFrame, fold_no: int, fold: Column | None = None) -> t
     return folded.where(fold != fold_no), folded.where(fold == fold_no)
 
 
+def leaked_samples(samples: Samples, plan: FoldPlan) -> DataFrame:
+    """Per repeat and fold: how many held-out samples have a twin, equal in all features, in training.
+
+    A twin of the same label flatters a model (`n_leaked`) and one of the other label misleads it
+    (`n_contradicted`). Samples are counted per 128-bit fingerprint, fold and label before they are
+    compared, so no features are shuffled and any number of copies comes down to a few rows.
+    """
+    prints = samples.rows.selectExpr("row_id", "xxhash64(features) AS high", "xxhash64(1, features) AS low")
+    twins = ["repeat_no", "high", "low"]
+    counts = assign_folds(samples, plan).join(prints, "row_id").groupBy(*twins, "fold_no", "label").count()
+    others = F.collect_list(F.struct("fold_no", "label")).over(Window.partitionBy(*twins))
+
+    def with_twin(relation: str) -> Column:
+        is_twin = f"other.fold_no != fold_no AND other.label {relation} label"
+        return F.expr(f"sum(if(exists(others, other -> {is_twin}), count, 0))")
+
+    return (
+        counts.withColumn("others", others)
+        .groupBy("repeat_no", "fold_no")
+        .agg(
+            F.sum("count").alias("n_samples"),
+            with_twin("=").alias("n_leaked"),
+            with_twin("!=").alias("n_contradicted"),
+        )
+    )
+
+
 def _by_sample(dealt: DataFrame, order: str, expected: int, *extra: Column) -> DataFrame:
     repeated = F.raise_error(F.format_string("row_id %s is not unique", "row_id"))
     folds = F.when(F.count("*") == expected, ordered_list("fold_no", order)).otherwise(repeated)

@@ -1,80 +1,55 @@
-"""A saved table of results that weekly loads of logged predictions keep current."""
+"""Keeping results current as logged predictions arrive, without rereading earlier ones."""
 
-from datetime import date, timedelta
+from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.metrics import n_scored
-from foldwise.operators.outcomes import confusion_counts
-from foldwise.sources.logs import FIT, STEP, valid_predictions
-from foldwise.sources.versioned import AppendTable, KeyedTable
+from foldwise.keys import CANDIDATE, FIT
+from foldwise.operators.outcomes import outcome_words
+from foldwise.workspace import materialize_by
 
-_RESULT = (*STEP, "model_name", "param_idx")
-_RESULT_FIELDS = "run_id long, n_features int, model_name string, param_idx int"
 
+def weekly_loads(predictions: DataFrame) -> dict[date, DataFrame]:
+    """Count valid predictions per fit and calendar week of `logged_at`: a load per Monday, oldest first.
 
-def logged_weeks(log: DataFrame) -> list[date]:
-    """The Monday of each calendar week in which something was logged, oldest first."""
-    mondays = log.select(F.trunc(F.col("logged_at").cast("date"), "week")).distinct()
-    return sorted(row[0] for row in mondays.collect())
-
-
-def weekly_load(log: DataFrame, monday: date) -> DataFrame:
-    """The rows logged in one week, as a range filter that reaches the scan."""
-    logged_at = F.col("logged_at")
-    return log.where((logged_at >= _midnight(monday)) & (logged_at < _midnight(monday + timedelta(weeks=1))))
-
-
-class WeeklyResults:
-    """Mean accuracy per run, feature count, model and grid entry, revised as late rows arrive.
-
-    Each load leaves its counts per fit in a ledger, from which the results that it touches are
-    recomputed. Earlier predictions are never read again: a copy has its original's timestamp and
-    so comes in the same load, which makes the counts of different loads additive.
+    The predictions are read once, however many weeks they span. A copy has its original's timestamp
+    and so falls into the same load, which is what lets the counts of different loads be added.
     """
+    dated = predictions.withColumn("week", F.expr("trunc(date(logged_at), 'week')"))
+    counts = (
+        outcome_words(dated, [*FIT, "week"])
+        .groupBy(*FIT, "week")
+        .agg(F.expr("sum(bit_count(tp | fp | fn | tn)) AS n_rows"), F.expr("sum(bit_count(tp | tn)) AS n_correct"))
+    )
+    by_week = materialize_by(counts, "week")
+    mondays = sorted(row.week for row in by_week.select("week").distinct().collect())
+    return {monday: by_week.where(F.col("week") == monday) for monday in mondays}
 
-    def __init__(self, spark: SparkSession, folder: str):
-        counts = "repeat_no int, fold_no int, n_rows long, n_correct long, week date"
-        results = "n_rows long, n_fits long, accuracy double, first_week date, last_week date, n_loads int"
-        self._ledger = AppendTable(spark, f"{folder}/ledger", f"{_RESULT_FIELDS}, {counts}")
-        self._results = KeyedTable(spark, f"{folder}/results", f"{_RESULT_FIELDS}, {results}", _RESULT)
-
-    def apply(self, load: DataFrame, monday: date) -> bool:
-        """Merge one week's predictions. Returns False, changing nothing, if that week is already in.
-
-        The results change only with the last write, so a stopped load can simply be applied again.
-        """
-        version, applied = monday.toordinal(), self._results.versions()
-        if version in applied:
-            return False
-        if applied and version < applied[-1]:
-            raise ValueError(f"the load of {monday} is older than that of {date.fromordinal(applied[-1])}")
 
-        if version not in self._ledger.versions():
-            counts = confusion_counts(valid_predictions(load), FIT).select(
-                *FIT, n_scored().alias("n_rows"), F.expr("tp + tn AS n_correct")
-            )
-            self._ledger.append(counts.withColumn("week", F.lit(monday)), version)
-        folders = self._ledger.versions()
-        touched = self._ledger.read([folders[version]]).select(*_RESULT)
-        history = self._ledger.read([folders[number] for number in (*applied, version)])
-        self._results.upsert(_summarise(history.join(touched, list(_RESULT), "semi")), version)
-        return True
+def revised_results(
+    history: DataFrame, changes: DataFrame, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Recompute from `history` the result of each `CANDIDATE` that has changes.
 
-    def read(self) -> DataFrame:
-        """The results after the last complete load."""
-        return self._results.read()
+    Changes come from the runs that are still active, so the range of their ids lets the scan skip the
+    files of older runs. The exact keys are matched after aggregating, when none of them can be hot.
+    """
+    lowest, highest = changes.agg(F.min("run_id"), F.max("run_id")).first()
+    in_range = history.where(F.col("run_id").between(F.lit(lowest), F.lit(highest)))
+    return summarise(in_range).join(changes.select(*CANDIDATE).distinct(), list(CANDIDATE), "semi")
 
 
-def _summarise(ledger: DataFrame) -> DataFrame:
-    fits = ledger.groupBy(*FIT).agg(
+def summarise_loads(loads: DataFrame) -> DataFrame:
+    """Per candidate: its rows, fits, mean accuracy and weeks. A fit that spans loads counts once."""
+    fits = loads.groupBy(*FIT).agg(
         F.sum("n_rows").alias("n_rows"),
-        (F.sum("n_correct") / F.sum("n_rows")).alias("accuracy"),
+        F.expr("sum(n_correct) / sum(n_rows) AS accuracy"),
         F.sort_array(F.collect_list("week")).alias("weeks"),
     )
     weeks = F.array_distinct(F.flatten(F.collect_set("weeks")))
-    return fits.groupBy(*_RESULT).agg(
+    return fits.groupBy(*CANDIDATE).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_fits"),
         F.avg("accuracy").alias("accuracy"),
@@ -82,7 +57,3 @@ def _summarise(ledger: DataFrame) -> DataFrame:
         F.array_max(weeks).alias("last_week"),
         F.size(weeks).alias("n_loads"),
     )
-
-
-def _midnight(day: date) -> Column:
-    return F.lit(day).cast("timestamp_ntz")

@@ -184,7 +184,8 @@ def _matrix(arrays: pa.ListArray) -> np.ndarray:
 
 def _score(folded: Samples, fits: Sequence[HeldOutFit]) -> DataFrame:
     used = np.unique(np.concatenate([fit.model.positions for fit in fits]))
-    if len(used) <= folded.width // 2:
+    # Picking a feature costs about twice as much as sending it to Python.
+    if len(used) <= folded.width // 3:
         folded = keep_features(folded, used.tolist())
     else:
         used = np.arange(folded.width)

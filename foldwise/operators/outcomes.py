@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.metrics import OUTCOMES, class_rates, count_metrics
-from foldwise.sources.logs import FIT
+from foldwise.keys import FIT
 
 
 def sample_word() -> Column:
@@ -24,20 +24,23 @@ def sample_bits(condition: str = "true") -> Column:
     return F.expr(f"bit_or(if({condition}, shiftleft(1L, int(row_id & 63)), 0L))")
 
 
-def outcome_words(predictions: DataFrame, keys: Sequence[str] = FIT) -> DataFrame:
-    """Per group and `word_no`: `tp`, `fp`, `fn` and `tn` as the bits of the samples with that outcome."""
-    return predictions.groupBy(*keys, sample_word()).agg(
-        *(
-            sample_bits(f"label = {label} AND prediction = {prediction}").alias(name)
-            for name, (label, prediction) in OUTCOMES.items()
-        )
-    )
+def outcome_words(predictions: DataFrame, keys: Sequence[str] = FIT, *extra: Column) -> DataFrame:
+    """Per group and `word_no`: `tp`, `fp`, `fn` and `tn` as sample bits, and any `extra` aggregates."""
+    bits = [
+        sample_bits(f"label = {label} AND prediction = {prediction}").alias(name)
+        for name, (label, prediction) in OUTCOMES.items()
+    ]
+    return predictions.groupBy(*keys, sample_word()).agg(*bits, *extra)
+
+
+def bit_counts() -> list[Column]:
+    """Aggregates over `outcome_words`: the four confusion counts."""
+    return [F.expr(f"sum(bit_count({name})) AS {name}") for name in OUTCOMES]
 
 
 def confusion_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The confusion counts and `accuracy` of logged predictions, pooled over the fits of each group."""
-    counts = [F.expr(f"sum(bit_count({name})) AS {name}") for name in OUTCOMES]
-    pooled = outcome_words(predictions).groupBy(*keys).agg(*counts)
+    pooled = outcome_words(predictions).groupBy(*keys).agg(*bit_counts())
     return pooled.withColumn("accuracy", count_metrics()["accuracy"])
 
 

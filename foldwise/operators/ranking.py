@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foldwise.sources.workspace import materialize
+from foldwise.workspace import materialize
 
 _SLICE = "slice_no"
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +11,7 @@ from foldwise.defaults import TARGET_COLUMN
 from foldwise.errors import UnusableData
 from foldwise.functions.arrays import all_finite
 from foldwise.functions.numbers import is_finite
-from foldwise.sources.tables import small_table
-from foldwise.sources.workspace import materialize
+from foldwise.workspace import materialize, small_table
 
 
 @dataclass(frozen=True)
@@ -140,6 +140,24 @@ def samples_from_columns(
     return samples
 
 
+def samples_from_vectors(table: DataFrame, id_column: str | None = None) -> Samples:
+    """The samples of an MLlib frame with a 0/1 `label` and a `features` vector. Labels are kept as they are.
+
+    Features may be negative here, for classifiers that allow it. Without an `id_column` the rows are
+    numbered as they lie, so another layout of the same table gets other folds.
+    """
+    row_id = F.col(_quoted(id_column)).cast("long") if id_column else F.monotonically_increasing_id()
+    label = F.when(F.col("label").isin(0, 1), F.col("label").cast("int"))
+    features = vector_to_array("features").alias("features")
+    rows = materialize(table.select(row_id.alias("row_id"), label.alias("label"), features))
+    width = F.when(all_finite(F.col("features")), F.size("features")).otherwise(0)
+    found = rows.groupBy("label").agg(F.count("*"), F.min(width), F.max(width)).orderBy("label").collect()
+    widths = {size for row in found for size in row[2:]}
+    if [row.label for row in found] != [0, 1] or len(widths) > 1 or 0 in widths:
+        raise UnusableData("the labels must be 0 and 1, and the vectors finite and of one size")
+    return Samples(rows, rows.drop("features"), widths.pop(), ("0", "1"), (found[0][1], found[1][1]))
+
+
 def predicted_class(classes: Sequence[str]) -> Column:
     """The name of the class with the higher raw score; label 0 on a tie, null without scores."""
     is_higher = F.col("raw_1") > F.col("raw_0")

@@ -10,6 +10,7 @@ rows. It returns raw scores `(folds, n, 2)`, in which no held-out row has had an
 
 import math
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 
@@ -31,54 +32,60 @@ def random_forest(x: np.ndarray, y: np.ndarray, training: np.ndarray) -> np.ndar
 
 
 def linear_svm(x: np.ndarray, y: np.ndarray, training: np.ndarray) -> np.ndarray:
-    sign = 2.0 * y[:, None] - 1
-
-    def hinge_slope(margin: np.ndarray) -> np.ndarray:
-        return -sign * (sign * margin < 1)
-
-    margin = _train_layers(x, training, [np.zeros((x.shape[1] + 1, 1))], hinge_slope)
+    sign = 2.0 * y - 1
+    margin = _train_layers(x, training, [np.zeros((1, x.shape[1] + 1))], lambda raw: -sign * (sign * raw < 1))
     return np.concatenate([-margin, margin], axis=2)
 
 
 def perceptron(x: np.ndarray, y: np.ndarray, training: np.ndarray) -> np.ndarray:
-    random, target = np.random.default_rng(defaults.PERCEPTRON_SEED), np.eye(2)[y]
+    random, target = np.random.default_rng(defaults.PERCEPTRON_SEED), np.stack([1 - y, y])
     units = [x.shape[1], *defaults.HIDDEN_LAYERS, 2]
-    layers = [random.normal(0, n_in**-0.5, (n_in + 1, n_out)) for n_in, n_out in zip(units, units[1:])]
-
-    def cross_entropy_slope(raw: np.ndarray) -> np.ndarray:
-        return _sigmoid(raw - raw[..., ::-1]) - target
-
-    return _train_layers(x, training, layers, cross_entropy_slope)
+    layers = [random.normal(0, n_in**-0.5, (n_out, n_in + 1)) for n_in, n_out in pairwise(units)]
+    return _train_layers(x, training, layers, lambda raw: _sigmoid(raw - raw[:, ::-1]) - target)
 
 
 CLASSIFIERS = dict(zip(defaults.MODEL_NAMES, (naive_bayes, random_forest, linear_svm, perceptron)))
 
 
-def _train_layers(x: np.ndarray, training: np.ndarray, start: list, loss_slope: Callable) -> np.ndarray:
-    """Train dense layers, with sigmoids between them, for all folds at once. The last row is the bias."""
-    share = (training / training.sum(axis=1, keepdims=True))[..., None]
-    inputs = np.stack([_standardized(x, rows) for rows in training])
-    layers = [np.repeat(layer[None], len(training), axis=0) for layer in start]
-    moments = [np.zeros((2, *layer.shape)) for layer in layers]
-
-    def forward() -> list[np.ndarray]:
-        signals = [inputs]
-        for layer in layers:
-            total = signals[-1] @ layer[:, :-1] + layer[:, -1:]
-            signals.append(total if layer is layers[-1] else _sigmoid(total))
-        return signals
-
+def _train_layers(x: np.ndarray, training: np.ndarray, start: list[np.ndarray], loss_slope: Callable) -> np.ndarray:
+    """Train dense layers with sigmoids between them, for all folds at once.
+
+    A layer's last column is its bias, and signals are `(folds, units, n)` with a last unit of 1.
+    `loss_slope` gives the derivative of each row's loss by the outputs.
+    """
+    n_folds, n = training.shape
+    share = (training / training.sum(axis=1, keepdims=True))[:, None, :]
+    signals = [np.ones((n_folds, layer.shape[1], n)) for layer in start]
+    signals[0][:, :-1] = [_standardized(x, rows).T for rows in training]
+    # The layers are views of one vector, so that a single update moves them all.
+    weights = np.concatenate([np.tile(layer.ravel(), n_folds) for layer in start])
+    pieces = np.split(weights, np.cumsum([n_folds * layer.size for layer in start]))
+    layers = [piece.reshape(n_folds, *layer.shape) for piece, layer in zip(pieces, start)]
+
+    def outputs() -> np.ndarray:
+        for layer, (signal, following) in zip(layers, pairwise(signals)):
+            following[:, :-1] = _sigmoid(layer @ signal)
+        return layers[-1] @ signals[-1]
+
+    def gradient() -> np.ndarray:
+        slope, parts = loss_slope(outputs()) * share, []
+        for layer, signal in zip(layers[::-1], signals[::-1]):
+            parts.append((slope @ signal.swapaxes(1, 2)).ravel())
+            if signal is not signals[0]:
+                slope = (layer.swapaxes(1, 2) @ slope * signal * (1 - signal))[:, :-1]
+        return np.concatenate(parts[::-1])
+
+    _adam(weights, gradient)
+    return outputs().swapaxes(1, 2)
+
+
+def _adam(weights: np.ndarray, gradient: Callable[[], np.ndarray]) -> None:
+    """Minimise in place, with the decay rates of Kingma and Ba (2015)."""
+    mean = square = 0.0
     for step in range(1, defaults.MAX_ITERATIONS + 1):
-        *signals, output = forward()
-        slope = loss_slope(output) * share
-        for layer, (mean, square), signal in zip(layers[::-1], moments[::-1], signals[::-1]):
-            gradient = np.concatenate([signal.swapaxes(1, 2) @ slope, slope.sum(1, keepdims=True)], axis=1)
-            if signal is not inputs:
-                slope = slope @ layer[:, :-1].swapaxes(1, 2) * signal * (1 - signal)
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            layer -= LEARNING_RATE * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (square**0.5 + 1e-8)
-    return forward()[-1]
+        slope = gradient()
+        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
+        weights -= LEARNING_RATE * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-8)
 
 
 def _standardized(x: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -21,8 +21,7 @@ from foldwise.operators.small_fits import CLASSIFIERS
 from foldwise.operators.summaries import mean_over_folds
 from foldwise.operators.uploads import READY, Uploads
 from foldwise.operators.validation import Validator
-from foldwise.sources.tables import write_table
-from foldwise.sources.workspace import job_folder
+from foldwise.workspace import job_folder, materialize_by
 
 # A file is fitted inside one task only within both limits, which keep that task to seconds.
 SMALL_FILE_ROWS = 20_000
@@ -51,12 +50,12 @@ def compare_on_uploads(
     rows = uploads.hot_files.join(usable, ready.select("file_id", "first_class", "is_small"), ["row_id"])
 
     spark = verdicts.sparkSession
-    folder = job_folder(spark, "upload-fits")
+    folder = job_folder(spark, "upload-scores")
     n_small = ready.where("is_small").agg(F.sum(n_rows)).first()[0] or 0
-    _score_small(rows.where("is_small"), n_small, small_file_rows, plan).write.parquet(f"{folder}/scores/small")
+    _score_small(rows.where("is_small"), n_small, small_file_rows, plan).write.parquet(f"{folder}/small")
     _score_large(rows.where("not is_small"), ready.where("not is_small"), plan, folder)
 
-    scores = spark.read.schema(_FIELDS).parquet(f"{folder}/scores", recursiveFileLookup=True)
+    scores = spark.read.schema(_FIELDS).parquet(folder, recursiveFileLookup=True)
     predictions = scores.withColumn("prediction", (F.col("raw_1") > F.col("raw_0")).cast("int"))
     model = ["file_id", "model_name"]
     means = mean_over_folds(evaluate(predictions, [*model, "fold_no"]), model)
@@ -91,8 +90,8 @@ def _score_file(samples: pa.Table) -> pa.Table:
 def _score_large(rows: DataFrame, files: DataFrame, plan: FoldPlan, folder: str) -> None:
     if files.isEmpty():
         return
-    by_file = write_table(rows, f"{folder}/large", partition_by=["file_id"])
+    by_file = materialize_by(rows, "file_id")
     for file_id, width in files.select("file_id", "width").toLocalIterator():
         samples = label_samples(by_file.where(F.col("file_id") == file_id), width)
         scores = Validator(standard_models(width), plan).out_of_fold(samples)
-        scores.withColumn("file_id", F.lit(file_id).cast("long")).write.parquet(f"{folder}/scores/{file_id}")
+        scores.withColumn("file_id", F.lit(file_id).cast("long")).write.parquet(f"{folder}/{file_id}")

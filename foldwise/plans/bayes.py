@@ -1,9 +1,9 @@
 """Jobs that fit, cross-validate and tune naive Bayes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.defaults import N_REPEATS
+from foldwise.defaults import METRICS, N_REPEATS
 from foldwise.operators.bayes_studies import (
     BayesValidation,
     learning_curve,
@@ -11,12 +11,13 @@ from foldwise.operators.bayes_studies import (
     repeated_metrics,
     tune_smoothing,
 )
-from foldwise.operators.folds import FoldPlan
+from foldwise.operators.folds import FOLD_METHODS, FoldPlan
 from foldwise.operators.naive_bayes import label_totals, weight_table
 from foldwise.sources.datasets import grid_settings, specimen_samples, spectra_csv
 from foldwise.sources.wide_csv import read_samples
 
 TRAIN_PERCENTS = (1, 5, 10, 25, 50, 100)
+STABILITY_REPEATS = 10
 
 
 def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,30 @@ def repeated_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_metrics(specimen_samples(spark, data_dir), FoldPlan(n_repeats=N_REPEATS))
 
 
+def fold_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much more each metric varies under random folds than under stratified ones.
+
+    Over ten repeats, `fold_std` is the population deviation of the single folds' values, and
+    `repeat_std` that of the repeats' means: how far one cross-validation can be trusted.
+    """
+    samples = specimen_samples(spark, data_dir)
+    stratified, random = (
+        repeated_metrics(samples, FoldPlan(n_repeats=STABILITY_REPEATS, method=name)).withColumn("method", F.lit(name))
+        for name in FOLD_METHODS
+    )
+    values = stratified.unionByName(random).unpivot(["method", "repeat_no"], list(METRICS), "metric", "value")
+    repeat_mean = F.avg("value").over(Window.partitionBy("method", "metric", "repeat_no"))
+    return (
+        values.withColumn("repeat_mean", repeat_mean)
+        .groupBy("method", "metric")
+        .agg(
+            F.avg("value").alias("mean_value"),
+            F.stddev_pop("value").alias("fold_std"),
+            F.stddev_pop("repeat_mean").alias("repeat_std"),
+        )
+    )
+
+
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate each smoothing of the stored grid, and mark each metric's winner."""
     return tune_smoothing(specimen_samples(spark, data_dir), _smoothings(spark, data_dir))

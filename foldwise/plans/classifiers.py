@@ -20,8 +20,8 @@ from foldwise.operators.samples import Samples, feature_fault, has_class, predic
 from foldwise.operators.summaries import fold_times, mean_over_folds
 from foldwise.operators.validation import Validation, Validator
 from foldwise.sources.datasets import grid_settings, specimen_samples
-from foldwise.sources.tables import read_table, small_table, write_table
-from foldwise.sources.workspace import job_folder
+from foldwise.sources.tables import read_table, write_table
+from foldwise.workspace import job_folder, small_table
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

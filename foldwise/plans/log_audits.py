@@ -2,13 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.operators.audits import (
-    class_balance,
-    describe_draws,
-    draw_coverage,
-    fold_integrity,
-    most_misclassified,
-)
+from foldwise.operators.audits import class_balance, describe_draws, draw_coverage, fold_integrity, most_misclassified
 from foldwise.sources.datasets import spectra_csv
 from foldwise.sources.logs import read_predictions
 from foldwise.sources.tables import read_table

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.keys import CHOICE, FIT, REPEAT, STEP
 from foldwise.operators.comparisons import disagreement, frontier, leaderboard, paired_accuracy_test, sweep_gains
 from foldwise.operators.outcomes import confusion_counts
 from foldwise.operators.summaries import best_by_repeat
 from foldwise.plans.log_metrics import metrics_by_repeat
 from foldwise.plans.log_timing import fit_time_summary
-from foldwise.sources.logs import FIT, STEP, is_standard_setting, read_predictions
-
-_CHOICE = [*STEP, "model_name"]
+from foldwise.sources.logs import is_standard_setting, read_predictions
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,13 +26,13 @@ def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every two models sample by sample, to see whether they make the same mistakes."""
     standard = read_predictions(spark, data_dir).where(is_standard_setting())
-    return disagreement(standard, [*STEP, "repeat_no"])
+    return disagreement(standard, REPEAT)
 
 
 def accuracy_time_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each run's choices of model and feature count that none beats on both accuracy and time."""
-    times = fit_time_summary(spark, data_dir).select(*_CHOICE, F.col("t5_mean").alias("fit_seconds"))
-    return frontier(_choice_accuracy(spark, data_dir).join(times, _CHOICE), ["run_id"])
+    times = fit_time_summary(spark, data_dir).select(*CHOICE, F.col("t5_mean").alias("fit_seconds"))
+    return frontier(_choice_accuracy(spark, data_dir).join(times, list(CHOICE)), ["run_id"])
 
 
 def feature_count_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +44,4 @@ def feature_count_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 def _choice_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean accuracy of `metrics_by_repeat`, without the sorting of scores that AUC would need."""
     fits = confusion_counts(read_predictions(spark, data_dir), FIT)
-    return best_by_repeat(fits, STEP, ["accuracy"]).groupBy(*_CHOICE).agg(F.avg("accuracy").alias("accuracy"))
+    return best_by_repeat(fits, STEP, ["accuracy"]).groupBy(*CHOICE).agg(F.avg("accuracy").alias("accuracy"))

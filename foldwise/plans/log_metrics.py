@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.keys import CROSS_VALIDATION, FIT, PREDICTION, REPEAT, STEP
 from foldwise.operators.evaluation import auc_by_score, binned_auc, evaluate, roc_points
 from foldwise.operators.outcomes import rates_by_class
 from foldwise.operators.summaries import mark_winners, metric_means, repeat_summary
-from foldwise.sources.logs import CROSS_VALIDATION, FIT, PREDICTION, STEP, prediction_fault, read_predictions
+from foldwise.sources.logs import prediction_fault, read_predictions
 from foldwise.sources.tables import read_table, write_table
-from foldwise.sources.workspace import job_folder
+from foldwise.workspace import job_folder
 
 
 def fold_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ def cv_mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning grid entry of every logged model and metric, with the setting that it stands for."""
-    contest = [*STEP, "repeat_no", "model_name"]
+    contest = [*REPEAT, "model_name"]
     marked = mark_winners(cv_mean_metrics(spark, data_dir), contest)
     winners = marked.where(F.col("is_best") & (F.col("n_candidates") > 0))
     named = winners.join(read_table(spark, data_dir, "param_grid"), ["model_name", "param_idx"], "left")

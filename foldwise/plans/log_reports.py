@@ -1,19 +1,61 @@
 """Jobs that publish the results of earlier runs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.keys import CANDIDATE, FIT, PREDICTION, STEP
 from foldwise.operators.evaluation import evaluate
-from foldwise.operators.incremental import WeeklyResults, logged_weeks, weekly_load
+from foldwise.operators.incremental import revised_results, summarise_loads, weekly_loads
 from foldwise.operators.summaries import study_report
-from foldwise.sources.logs import FIT, PREDICTION, STEP, read_predictions, read_timed_fits
+from foldwise.sources.logs import read_predictions, read_timed_fits
 from foldwise.sources.reports import stamped_path, write_report
-from foldwise.sources.tables import read_table
-from foldwise.sources.workspace import job_folder
+from foldwise.sources.tables import FIT_FIELDS, read_table
+from foldwise.sources.versioned import AppendTable, KeyedTable
+from foldwise.workspace import job_folder, utc_now
+
+_LEDGER = f"{FIT_FIELDS}, week date, n_rows long, n_correct long"
+_RESULTS = (
+    "run_id long, n_features int, model_name string, param_idx int, n_rows long, n_fits long, "
+    "accuracy double, first_week date, last_week date, n_loads int"
+)
+
+
+class WeeklyResults:
+    """Mean accuracy per run, feature count, model and grid entry, revised as late rows arrive.
+
+    Each load's counts are kept in a ledger, from which the results that a later load touches are
+    recomputed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER)
+        self._results = KeyedTable(spark, f"{folder}/results", _RESULTS, CANDIDATE)
+
+    def apply(self, monday: date, load: DataFrame) -> bool:
+        """Merge a complete week from `weekly_loads`. Returns False, changing nothing, if it is already in.
+
+        The results change only with the last write, so a stopped load can simply be applied again.
+        """
+        version, applied = monday.toordinal(), self._results.versions()
+        if version in applied:
+            return False
+        if applied and version < applied[-1]:
+            raise ValueError(f"the load of {monday} is older than that of {date.fromordinal(applied[-1])}")
+        self._ledger.append(load, version)
+        folders = self._ledger.versions()
+        history = self._ledger.read([folders[number] for number in (*applied, version)])
+        self._results.upsert(revised_results(history, load, summarise_loads), version)
+        return True
+
+    def read(self) -> DataFrame:
+        """The results after the last complete load."""
+        return self._results.read()
 
 
 def comparison_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the study's report for all logged runs, save it as `result_<start time>` and read it back."""
-    path = stamped_path(job_folder(spark, "comparison_report", output_dir))
+    path = stamped_path(job_folder(spark, "comparison_report", output_dir), utc_now())
     metrics = evaluate(read_predictions(spark, data_dir), FIT, PREDICTION)
     fits = read_timed_fits(spark, data_dir)
     draws = read_table(spark, data_dir, "feature_draws").dropDuplicates(list(STEP))
@@ -24,11 +66,10 @@ def report_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Merge the logged predictions into a saved results table week by week, and return that table.
 
     Loads are delivered at least once, so the last is offered a second time, which changes nothing.
-    A later run on the same `output_dir` merges only the weeks that are new.
+    A later run on the same `output_dir` merges only new weeks, so run it when a week is complete.
     """
     results = WeeklyResults(spark, job_folder(spark, "report_upsert", output_dir))
-    log = read_table(spark, data_dir, "fold_predictions")
-    mondays = logged_weeks(log)
-    for monday in mondays + mondays[-1:]:
-        results.apply(weekly_load(log, monday), monday)
+    loads = list(weekly_loads(read_predictions(spark, data_dir)).items())
+    for monday, load in loads + loads[-1:]:
+        results.apply(monday, load)
     return results.read()

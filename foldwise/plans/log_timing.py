@@ -2,9 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.keys import STEP
 from foldwise.operators.summaries import time_summary
-from foldwise.operators.timing import planned_fits, run_plans, time_percentiles, time_scaling, unfinished
-from foldwise.sources.logs import STEP, is_standard_setting, read_timed_fits
+from foldwise.operators.timing import (
+    planned_fits,
+    run_plans,
+    time_breakdown,
+    time_percentiles,
+    time_scaling,
+    unfinished,
+)
+from foldwise.sources.logs import is_standard_setting, read_timed_fits
 from foldwise.sources.tables import read_table
 
 
@@ -24,6 +32,11 @@ def fit_time_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_scaling(standard, read_table(spark, data_dir, "study_runs"))
 
 
+def step_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per feature count, how a step's time divides between preparing the data and fitting."""
+    return time_breakdown(read_table(spark, data_dir, "feature_draws"), read_timed_fits(spark, data_dir))
+
+
 def unfinished_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feature counts that each run has yet to finish, and where a restart should begin."""
     plans = run_plans(read_table(spark, data_dir, "study_runs"))

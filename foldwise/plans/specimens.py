@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from foldwise.defaults import N_REPEATS
 from foldwise.functions.arrays import array_sum
-from foldwise.operators.folds import FoldPlan, assign_folds, with_folds
+from foldwise.operators.folds import FoldPlan, assign_folds, leaked_samples, with_folds
 from foldwise.operators.profiles import quantile_edges
 from foldwise.operators.samples import refused_rows
 from foldwise.sources.datasets import specimen_samples
 from foldwise.sources.tables import read_table, write_table
-from foldwise.sources.workspace import job_folder
+from foldwise.workspace import job_folder
 
 
 def training_frame(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,6 +39,11 @@ def random_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_folds(specimen_samples(spark, data_dir), FoldPlan(n_repeats=N_REPEATS, method="random"))
 
 
+def fold_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the held-out samples that also occur, under another id, in their fold's training set."""
+    return leaked_samples(specimen_samples(spark, data_dir), FoldPlan(n_repeats=N_REPEATS))
+
+
 def train_validation_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the five training and validation sets, and return their sizes by label as read back.
 

@@ -8,9 +8,9 @@ from foldwise.operators.profiles import feature_statistics
 from foldwise.operators.samples import class_label
 from foldwise.operators.subsets import draw_features, subset_rows
 from foldwise.sources.datasets import spectra_csv
-from foldwise.sources.tables import small_table, wide_row_options, write_table
+from foldwise.sources.tables import wide_row_options, write_table
 from foldwise.sources.wide_csv import OK, CsvFormat, read_csv, read_samples, refused_lines, sort_lines, write_csv
-from foldwise.sources.workspace import job_folder
+from foldwise.workspace import job_folder, small_table
 
 
 def load_csv(spark: SparkSession, csv_path: str, output_dir: str, layout: CsvFormat = CsvFormat()) -> DataFrame:

@@ -16,9 +16,8 @@ from foldwise.operators.subsets import check_feature_counts, draw_features
 from foldwise.operators.summaries import mean_over_folds
 from foldwise.sources.datasets import spectra_csv
 from foldwise.sources.reports import CsvReport
-from foldwise.sources.tables import small_table
 from foldwise.sources.wide_csv import CsvLines, read_samples
-from foldwise.sources.workspace import job_folder
+from foldwise.workspace import job_folder, small_table
 
 SEARCH_DRAWS = 20
 SEARCH_FEATURES = 100

@@ -1 +1 @@
-"""Readers and writers: the input tables, CSV files, reports and the shared working folder."""
+"""Readers and writers: the input tables, CSV files, run logs, reports and versioned tables."""

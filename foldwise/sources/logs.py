@@ -1,20 +1,38 @@
-"""The logs of earlier runs: what identifies a row, and which rows can be trusted.
+"""The logs of runs: writing them, and telling which of their rows can be trusted.
 
 Rows are logged at least once, so any of them may have exact copies.
 """
 
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from foldwise.functions.numbers import is_duration, is_finite
+from foldwise.keys import FIT
+from foldwise.sources.tables import SCHEMAS, read_table
+from foldwise.workspace import utc_now
+
+
+@dataclass(frozen=True)
+class RunLog:
+    """Appends one run to the log tables of a data folder. A folder takes one writer at a time."""
+
+    data_dir: str
+    started_at: datetime
 
-from foldwise.functions.numbers import is_finite
-from foldwise.sources.tables import read_table
+    @property
+    def run_id(self) -> int:
+        """The start time in microseconds, so that later runs have larger ids."""
+        return (self.started_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
 
-# A run sweeps feature counts in steps. A step cross-validates each model and grid entry once per
-# repeat, a cross-validation has one fit per held-out fold, and a fit scores that fold's samples.
-STEP = ("run_id", "n_features")
-CROSS_VALIDATION = (*STEP, "repeat_no", "model_name", "param_idx")
-FIT = (*CROSS_VALIDATION, "fold_no")
-PREDICTION = (*FIT, "row_id")
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Log rows that have all the table's columns except `run_id` and `logged_at`."""
+        stamped = rows.withColumns({"run_id": F.lit(self.run_id), "logged_at": F.lit(utc_now().isoformat())})
+        typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[table])]
+        stamped.select(typed).write.parquet(f"{self.data_dir}/{table}.parquet", mode="append")
 
 
 def prediction_fault() -> Column:
@@ -42,7 +60,7 @@ def is_standard_setting() -> Column:
 
 def is_timed() -> Column:
     """True if a fit logged a usable duration; crashed fits log none. Never null."""
-    return F.coalesce(is_finite("fit_seconds") & (F.col("fit_seconds") >= 0), F.lit(False))
+    return is_duration("fit_seconds")
 
 
 def timed_fits(fit_log: DataFrame) -> DataFrame:

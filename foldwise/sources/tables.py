@@ -1,13 +1,10 @@
 """The Parquet tables of a data folder, each stored as `<name>.parquet`, and Parquet output."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-_FIT = "run_id long, n_features int, repeat_no int, model_name string, param_idx int, fold_no int"
+FIT_FIELDS = "run_id long, n_features int, repeat_no int, model_name string, param_idx int, fold_no int"
 
 # Timestamps are UTC without a zone, so no result depends on the session's time zone.
 SCHEMAS = {
@@ -24,9 +21,9 @@ SCHEMAS = {
         "run_id long, n_features int, feature_names array<string>, draw_seconds double, "
         "build_seconds double, logged_at timestamp_ntz"
     ),
-    "fit_log": f"{_FIT}, started_at timestamp_ntz, fit_seconds double, logged_at timestamp_ntz",
+    "fit_log": f"{FIT_FIELDS}, started_at timestamp_ntz, fit_seconds double, logged_at timestamp_ntz",
     "fold_predictions": (
-        f"{_FIT}, row_id long, label double, raw_0 double, raw_1 double, prediction double, "
+        f"{FIT_FIELDS}, row_id long, label double, raw_0 double, raw_1 double, prediction double, "
         "logged_at timestamp_ntz"
     ),
 }
@@ -49,13 +46,6 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Settings, timings or column names as a DataFrame. Arrow spares it any Python task."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
 def wide_row_options(width: int) -> dict[str, int]:
     """Parquet writer options that keep the row groups of feature arrays short.
 

@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.sources.tables import small_table
-from foldwise.sources.workspace import find_paths
+from foldwise.workspace import find_paths, small_table
 
 _COMMITTED = re.compile(r"(?P<folder>.*/v(?P<version>\d+)-[0-9a-f]+\.\w+)/_SUCCESS")
 
@@ -85,6 +84,11 @@ class KeyedTable:
         rows = self._log.read(folders)
         return (self._newest(rows) if len(folders) > 1 else rows).drop("table_version")
 
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one version inserted or replaced."""
+        rows = self._log.read([self._log.versions()[version]])
+        return rows.where(F.col("table_version") == version).drop("table_version")
+
     def _live_folders(self, before: int | None) -> list[str]:
         folders = []
         for version, folder in self._log.versions().items():

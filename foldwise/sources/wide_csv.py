@@ -18,8 +18,7 @@ from foldwise.functions.csv_text import number_list, split_plain, split_quoted
 from foldwise.functions.numbers import is_finite
 from foldwise.operators.samples import Samples, label_samples
 from foldwise.operators.skew import join_side, use_all_cores
-from foldwise.sources.tables import small_table
-from foldwise.sources.workspace import materialize
+from foldwise.workspace import materialize, small_table
 
 OK = "ok"
 
@@ -131,8 +130,8 @@ def parse_lines(lines: DataFrame, header: Header) -> DataFrame:
         cut = F.when(line.contains('"'), _cut_quoted(line, header)).otherwise(cut)
     is_complete = F.array_size("numbers.values").eqNullSafe(header.width)
     status = (
-        F.when(F.isnull("cut.n_fields"), "bad_quoting")
-        .when(F.col("cut.n_fields") != len(header.names), "wrong_width")
+        F.when(F.isnull("cut.fits"), "bad_quoting")
+        .when(~F.col("cut.fits"), "wrong_width")
         .when(~(is_complete & is_finite("numbers.lowest") & is_finite("numbers.highest")), "bad_number")
         .when(F.col("numbers.lowest") < 0, "negative")
         .when(F.col("cut.class_name") == "", "no_class")
@@ -172,11 +171,13 @@ def _parse(source: CsvLines) -> DataFrame:
 
 
 def _cut_plain(line: Column, header: Header) -> Column:
-    """A line's field count, its class, and the text of its other cells, without splitting them."""
+    """Whether a line `fits` the header, its class, and the text of its other cells, without splitting it."""
     before = header.names.index(header.target)
     sides = [F.substring_index(line, ",", count) for count in (before, before - header.width) if count]
+    # The leading fields, one comma and the last field make up the line only if the count is right.
+    leading, last = (F.octet_length(F.substring_index(line, ",", count)) for count in (header.width, -1))
     return F.struct(
-        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1).alias("n_fields"),
+        (leading + 1 + last == F.octet_length(line)).alias("fits"),
         F.substring_index(F.substring_index(line, ",", before - header.width - 1), ",", 1).alias("class_name"),
         F.concat_ws(",", *sides).alias("cells"),
     )
@@ -188,7 +189,7 @@ def _cut_quoted(line: Column, header: Header) -> Column:
 
     def parts(fields: Column) -> Column:
         return F.struct(
-            F.array_size(fields).alias("n_fields"),
+            (F.array_size(fields) == len(header.names)).alias("fits"),
             F.get(fields, before).alias("class_name"),
             F.array_join(without(fields, before), ",").alias("cells"),
         )

@@ -9,8 +9,8 @@ from foldwise.sources.datasets import spectra_csv
 from foldwise.sources.tables import stream_table, wide_row_options
 from foldwise.sources.versioned import AppendTable
 from foldwise.sources.wide_csv import Header, parse_lines
-from foldwise.sources.workspace import job_folder
 from foldwise.streaming.runner import start
+from foldwise.workspace import job_folder
 
 
 def ingest_tables(spark: SparkSession, folder: str) -> tuple[AppendTable, AppendTable]:

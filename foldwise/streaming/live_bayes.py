@@ -9,8 +9,8 @@ from foldwise.operators.samples import Samples, feature_fault, has_class, predic
 from foldwise.sources.datasets import SPECIMEN_WIDTH, specimen_samples
 from foldwise.sources.tables import stream_table
 from foldwise.sources.versioned import AppendTable
-from foldwise.sources.workspace import job_folder
 from foldwise.streaming.runner import start
+from foldwise.workspace import job_folder
 
 _MODEL_COLUMNS = ("label", "feature_idx", "class_name", "n_samples", "log_prior", "log_weight")
 _MODEL = "label int, feature_idx int, class_name string, n_samples long, log_prior double, log_weight double"

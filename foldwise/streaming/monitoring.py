@@ -4,21 +4,26 @@ No watermark is set, on purpose: a row counts however late it is, and its copy i
 much later that comes. Each batch writes only the result rows that it changed.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foldwise.functions.metrics import OUTCOMES, count_metrics, outcome_counts
+from foldwise.functions.metrics import OUTCOMES, count_metrics
+from foldwise.keys import CANDIDATE, FIT
+from foldwise.operators.incremental import revised_results
+from foldwise.operators.outcomes import bit_counts, outcome_words
 from foldwise.operators.timing import planned_fits, run_plans
-from foldwise.sources.logs import FIT, PREDICTION, STEP, is_standard_setting, is_timed, timed_fits, valid_predictions
-from foldwise.sources.tables import read_table, stream_table
+from foldwise.sources.logs import is_standard_setting, is_timed, valid_predictions
+from foldwise.sources.tables import FIT_FIELDS, read_table, stream_table
 from foldwise.sources.versioned import KeyedTable
-from foldwise.sources.workspace import job_folder
 from foldwise.streaming.runner import start
+from foldwise.workspace import job_folder
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
-_CANDIDATE = (*STEP, "model_name", "param_idx")
 _DAY = ("fit_day", "model_name")
 
 
@@ -28,23 +33,25 @@ def metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
         "run_id long, n_features int, model_name string, param_idx int, tp long, fp long, fn long, "
         "tn long, accuracy double, f1 double, last_logged_at string"
     )
-    return KeyedTable(spark, f"{folder}/model_metrics", schema, _CANDIDATE)
+    return KeyedTable(spark, f"{folder}/model_metrics", schema, CANDIDATE)
 
 
 def start_model_metrics(log: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep each model's confusion counts, accuracy and F1 current, pooled over repeats and folds."""
-    outcomes = valid_predictions(log).select(*PREDICTION, "label", "prediction", "logged_at")
-    counts = (
-        outcomes.dropDuplicates(list(PREDICTION))
-        .groupBy(*_CANDIDATE)
-        .agg(*outcome_counts(), F.max("logged_at").alias("latest"))
-    )
-    # Formatting functions would pass through the session's time zone; a cast to text does not.
-    whole_seconds = F.substring_index(F.col("latest").cast("string"), ".", 1)
-    results = counts.withColumns(count_metrics()).select(
-        *_CANDIDATE, *OUTCOMES, "accuracy", "f1", whole_seconds.alias("last_logged_at")
-    )
-    return _upsert_changes(results, metrics_table(log.sparkSession, folder), folder, every)
+    """Keep each model's confusion counts, accuracy and F1 current, pooled over repeats and folds.
+
+    The state holds a bit per prediction, as in `outcome_words`, rather than a key per prediction. A
+    stream cannot aggregate twice, so the words that a batch changed are saved and then summed.
+    """
+    spark = log.sparkSession
+    word_fields = f"{FIT_FIELDS}, word_no long, tp long, fp long, fn long, tn long, latest timestamp_ntz"
+    words, metrics = KeyedTable(spark, f"{folder}/words", word_fields, [*FIT, "word_no"]), metrics_table(spark, folder)
+
+    def revise(changed_words: DataFrame, batch_id: int) -> None:
+        words.upsert(changed_words, batch_id)
+        metrics.upsert(revised_results(words.read(), words.changes(batch_id), _pooled_metrics), batch_id)
+
+    changed = outcome_words(valid_predictions(log), FIT, F.max("logged_at").alias("latest"))
+    return start(spark, changed.writeStream.outputMode("update").foreachBatch(revise), folder, every)
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,7 +74,7 @@ def start_daily_fit_times(fit_log: DataFrame, folder: str, every: str | None = N
     """Keep each day's training time per model current. A late fit revises the day it started on."""
     seconds = F.when(is_timed(), F.col("fit_seconds"))
     days = (
-        fit_log.dropDuplicates(list(FIT))
+        _new_fits(fit_log)
         .withColumn("fit_day", F.col("started_at").cast("date"))
         .groupBy(*_DAY)
         .agg(
@@ -79,7 +86,8 @@ def start_daily_fit_times(fit_log: DataFrame, folder: str, every: str | None = N
             F.max(seconds).alias("max_seconds"),
         )
     )
-    return _upsert_changes(days, days_table(fit_log.sparkSession, folder), folder, every)
+    writer = days.writeStream.outputMode("update").foreachBatch(days_table(fit_log.sparkSession, folder).upsert)
+    return start(fit_log.sparkSession, writer, folder, every)
 
 
 def stream_daily_fit_times(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,9 +110,8 @@ def start_run_progress(fit_log: DataFrame, runs: DataFrame, folder: str, every:
     it stood before version `b + 1`, so a replayed batch arrives at the same rows again.
     """
     plans, table = run_plans(runs), progress_table(fit_log.sparkSession, folder)
-    untouched = plans.select("run_id", "n_planned", F.lit(0).cast("long").alias("n_done"), F.lit(0.0).alias("spent_seconds"))
     if not table.versions():
-        table.upsert(_with_status(untouched), 0)
+        table.upsert(_with_status(plans.selectExpr("run_id", "n_planned", "0L AS n_done", "0D AS spent_seconds")), 0)
 
     def advance(new_fits: DataFrame, batch_id: int) -> None:
         new_fits.persist()
@@ -122,8 +129,8 @@ def start_run_progress(fit_log: DataFrame, runs: DataFrame, folder: str, every:
         finally:
             new_fits.unpersist()
 
-    writer = timed_fits(fit_log.where(is_standard_setting())).writeStream.foreachBatch(advance)
-    return start(fit_log.sparkSession, writer, folder, every)
+    done = _new_fits(fit_log.where(is_standard_setting() & is_timed()).select(*FIT, "fit_seconds"))
+    return start(fit_log.sparkSession, done.writeStream.foreachBatch(advance), folder, every)
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -134,9 +141,25 @@ def stream_run_progress(spark: SparkSession, data_dir: str, output_dir: str | No
     return progress_table(spark, folder).read()
 
 
-def _upsert_changes(results: DataFrame, table: KeyedTable, folder: str, every: str | None) -> StreamingQuery:
-    writer = results.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return start(results.sparkSession, writer, folder, every)
+def _pooled_metrics(words: DataFrame) -> DataFrame:
+    counts = words.groupBy(*CANDIDATE).agg(*bit_counts(), F.max("latest").alias("latest"))
+    # Formatting functions would pass through the session's time zone; a cast to text does not.
+    last_logged_at = F.expr("substring_index(string(latest), '.', 1) AS last_logged_at")
+    return counts.withColumns(count_metrics()).select(*CANDIDATE, *OUTCOMES, "accuracy", "f1", last_logged_at)
+
+
+def _new_fits(fit_log: DataFrame) -> DataFrame:
+    """Each fit of a stream once, in the batch in which it first arrives.
+
+    A stream's `dropDuplicates` shuffles every copy to the task that owns its key. Copies are therefore
+    thinned out beforehand, so that a logger stuck on one row cannot swamp that task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return fit_log.mapInArrow(distinct_rows, fit_log.schema).dropDuplicates(list(FIT))
 
 
 def _with_status(progress: DataFrame) -> DataFrame:

@@ -6,8 +6,13 @@ executor then costs only its running tasks, and a job leaves nothing behind in m
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,9 +42,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, but as a partitioned table, so that each value of a column can be read alone."""
+    folder = job_folder(rows.sparkSession, f"by-{column}")
+    rows.write.partitionBy(column).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Settings, timings or column names as a DataFrame. Arrow spares it any Python task."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob on any file system that Spark can read, sorted."""
     context = spark.sparkContext
     glob = context._jvm.org.apache.hadoop.fs.Path(pattern)
     found = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob)
     return sorted(status.getPath().toString() for status in found or ())
+
+
+def utc_now() -> datetime:
+    """The current time as every table and report name holds it: in UTC, without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)

@@ -68,8 +68,8 @@ def _specimens():
 def _uploads(chance):
     def data(n_rows, template="{a},{b},{name}", classes=("yes", "no")):
         return [
-            template.format(a=chance.randint(0, 5) + 5 * (n % 2), b=chance.randint(0, 9), name=classes[n % len(classes)])
-            for n in range(n_rows)
+            template.format(a=chance.randint(0, 5) + 5 * (n % 2), b=chance.randint(0, 9), name=name)
+            for n, name in zip(range(n_rows), itertools.cycle(classes))
         ]
 
     files = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import all_finite
 from foldwise.functions.csv_text import number_list, split_quoted, to_number, to_numbers
-from foldwise.sources.tables import small_table
+from foldwise.workspace import small_table
 from tests.awkward_data import BAD_CELLS, GOOD_CELLS
 
 

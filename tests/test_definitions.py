@@ -22,6 +22,7 @@ JOBS = [
     specimens.specimen_quarantine,
     specimens.stratified_folds,
     specimens.random_folds,
+    specimens.fold_leakage,
     specimens.train_validation_split,
     spectra.spectra_load,
     spectra.feature_subset,
@@ -33,6 +34,7 @@ JOBS = [
     bayes.naive_bayes_model,
     bayes.naive_bayes_out_of_fold,
     bayes.repeated_cv,
+    bayes.fold_method_comparison,
     bayes.grid_search,
     bayes.refit_best,
     bayes.nested_cv,
@@ -55,6 +57,7 @@ JOBS = [
     log_comparisons.feature_count_gain,
     log_timing.fit_time_summary,
     log_timing.fit_time_scaling,
+    log_timing.step_time_breakdown,
     log_timing.unfinished_steps,
     log_audits.fold_class_balance,
     log_audits.fold_integrity_audit,

@@ -6,7 +6,8 @@ from foldwise import evaluate
 from foldwise.defaults import METRICS
 from foldwise.operators.evaluation import auc_by_score, binned_auc
 from foldwise.plans.log_metrics import fold_metrics, roc_auc_binned
-from foldwise.sources.tables import read_table, small_table
+from foldwise.sources.tables import read_table
+from foldwise.workspace import small_table
 from tests.support import assert_same_rows, defined_result, physical_plan, six_metrics
 
 SCORED = [(1, score) for score in (0.9, 0.8, 0.6, 0.3)] + [(0, score) for score in (0.7, 0.6, 0.4, 0.3, 0.2, 0.1)]
@@ -19,7 +20,8 @@ def predictions(spark, fits):
         for name, (labels, scores) in fits.items()
         for row_id, (label, raw) in enumerate(zip(labels, scores))
     ]
-    return small_table(spark, rows, "fit string, row_id long, label double, raw_0 double, raw_1 double, prediction double")
+    schema = "fit string, row_id long, label double, raw_0 double, raw_1 double, prediction double"
+    return small_table(spark, rows, schema)
 
 
 def cut_at(threshold, scored):

@@ -9,7 +9,8 @@ from foldwise import FoldPlan, UnusableData, assign_folds, typed_samples
 from foldwise.operators.folds import split_rows, with_folds, with_nested_folds
 from foldwise.operators.skew import GROUP_ROWS_SETTING
 from foldwise.plans.specimens import random_folds, train_validation_split
-from foldwise.sources.tables import SCHEMAS, small_table
+from foldwise.sources.tables import SCHEMAS
+from foldwise.workspace import small_table
 from tests import support
 
 

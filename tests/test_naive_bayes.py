@@ -6,8 +6,9 @@ from foldwise import FoldPlan, ModelSpec, UnusableData, Validator, read_csv, typ
 from foldwise.operators import naive_bayes
 from foldwise.operators.bayes_studies import BayesValidation
 from foldwise.plans import bayes, sweeps
-from foldwise.sources.tables import SCHEMAS, small_table
+from foldwise.sources.tables import SCHEMAS
 from foldwise.streaming.live_bayes import stream_scoring
+from foldwise.workspace import small_table
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, bayes_scores, dealt_folds, sample_arrays, two_classes, write_tables
 

@@ -1,10 +1,12 @@
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml.functions import array_to_vector
 
-from foldwise import UnusableData, samples_from_columns
+from foldwise import FoldPlan, UnusableData, assign_folds, samples_from_columns, samples_from_vectors
 from foldwise.operators.subsets import draw_features, first_rows, keep_features
 from foldwise.plans.specimens import specimen_quarantine, training_frame
-from foldwise.sources.tables import read_table, small_table
+from foldwise.sources.tables import read_table
+from foldwise.workspace import small_table
 from tests.support import assert_same_rows
 
 COLUMNS = "id int, f0 double, `f.1` int, Class string, `odd``name` string"
@@ -37,6 +39,24 @@ def test_a_table_of_columns_must_be_usable_throughout(spark, rows):
         samples_from_columns(small_table(spark, rows, COLUMNS), "id")
 
 
+def vectors(spark, rows):
+    table = small_table(spark, rows, "label float, features array<double>")
+    return table.withColumn("features", array_to_vector("features"))
+
+
+def test_an_mllib_frame_keeps_its_labels_and_may_be_negative(spark):
+    samples = samples_from_vectors(vectors(spark, [(float(n % 3 == 0), [-1.0, float(n)]) for n in range(30)]))
+    assert (samples.width, samples.counts) == (2, (20, 10))
+    assert all(row.label == (row.features[1] % 3 == 0) for row in samples.rows.collect())
+    assert {row[1] for row in assign_folds(samples, FoldPlan()).groupBy("fold_no").count().collect()} == {6}
+
+
+@pytest.mark.parametrize("odd", [(2.0, [1.0]), (0.5, [1.0]), (None, [1.0]), (1.0, [1.0, 2.0]), (1.0, [float("nan")])])
+def test_an_mllib_frame_must_be_usable_throughout(spark, odd):
+    with pytest.raises(UnusableData):
+        samples_from_vectors(vectors(spark, [(0.0, [1.0]), (1.0, [2.0]), odd]))
+
+
 def test_every_specimen_is_saved_either_for_training_or_in_quarantine(spark, awkward_dir, tmp_path):
     training_frame(spark, awkward_dir, str(tmp_path))
     specimen_quarantine(spark, awkward_dir, str(tmp_path))

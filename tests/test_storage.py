@@ -7,17 +7,18 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from foldwise.operators.incremental import WeeklyResults, logged_weeks, weekly_load
-from foldwise.plans.log_reports import comparison_report
+from foldwise.operators.incremental import weekly_loads
+from foldwise.plans.log_reports import WeeklyResults, comparison_report
+from foldwise.sources.logs import read_predictions
 from foldwise.sources.reports import stamped_path, write_report
-from foldwise.sources.tables import read_table, small_table
 from foldwise.sources.versioned import KeyedTable
-from foldwise.sources.workspace import job_folder
+from foldwise.workspace import job_folder, small_table
 from tests.support import assert_same_rows, defined_result
 
 
 def test_awkward_values_survive_a_csv_report(spark, tmp_path):
-    texts = [None, "", " ", "(3) ", 'a, "b"', "1 (± 2)", "x\ny", "x\r\ny\r", "back\\slash\\", "#", "null", "ä" * 200_000]
+    texts = [None, "", " ", "(3) ", 'a, "b"', "1 (± 2)", "x\ny", "x\r\ny\r", "back\\slash\\", "#", "null"]
+    texts.append("ä" * 200_000)
     numbers = [None, 0.1 + 0.2, -0.0, 5e-324, 1e308, float("nan"), float("inf"), float("-inf")]
     lists = [None, [], [None], [1 / 3, float("inf")]]
     rows = [(text, n, numbers[n % 8], lists[n % 4]) for n, text in enumerate(texts)]
@@ -58,22 +59,22 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_a_load_that_stops_midway_can_be_applied_again(spark, awkward_dir, tmp_path, monkeypatch):
-    log, results = read_table(spark, awkward_dir, "fold_predictions"), WeeklyResults(spark, str(tmp_path))
-    first, *later = logged_weeks(log)
-    assert results.apply(weekly_load(log, first), first)
+    results = WeeklyResults(spark, str(tmp_path))
+    first, *later = weekly_loads(read_predictions(spark, awkward_dir)).items()
+    assert results.apply(*first)
     before = results.read().toArrow()
 
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
-        results.apply(weekly_load(log, later[0]), later[0])
+        results.apply(*later[0])
     assert_same_rows(results.read(), before)
 
     results = WeeklyResults(spark, str(tmp_path))
-    assert all(results.apply(weekly_load(log, monday), monday) for monday in later)
-    assert not results.apply(weekly_load(log, first), first)
+    assert all(results.apply(*load) for load in later)
+    assert not results.apply(*first)
     assert_same_rows(results.read(), defined_result(awkward_dir, "report_upsert"))
     with pytest.raises(ValueError, match="older"):
-        results.apply(log, date(2020, 1, 6))
+        results.apply(date(2020, 1, 6), first[1])
 
 
 def test_on_a_cluster_the_shared_folder_must_be_named():

@@ -1,5 +1,6 @@
 import csv
 import re
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -8,8 +9,21 @@ from pyspark.ml.classification import NaiveBayes
 from foldwise import ModelSpec, UnusableData, cli, run_study
 from foldwise.defaults import FEATURE_COUNTS, METRICS, MODEL_NAMES
 from foldwise.operators.subsets import draw_features
+from foldwise.plans.log_audits import fold_integrity_audit
+from foldwise.plans.log_reports import comparison_report
 from foldwise.plans.study import classifier_study, trial_study
-from tests.support import bayes_scores, dealt_folds, defined_result, mean_metrics, two_classes, write_tables
+from foldwise.sources.tables import read_table
+from foldwise.streaming.monitoring import stream_run_progress
+from foldwise.workspace import utc_now
+from tests.support import (
+    assert_same_rows,
+    bayes_scores,
+    dealt_folds,
+    defined_result,
+    mean_metrics,
+    two_classes,
+    write_tables,
+)
 
 ROWS = two_classes(60, 12)
 NAMES = [f"band {number}" for number in range(12)]
@@ -66,6 +80,16 @@ def test_a_stopped_study_keeps_its_finished_counts_and_can_be_resumed(spark, csv
     assert sorted(row.n_features for row in study.report.collect()) == [3, 6]
 
 
+def test_the_log_jobs_rebuild_the_report_of_a_logged_study(spark, csv_path, tmp_path):
+    logs = str(tmp_path / "logs")
+    study = run_study(spark, csv_path, str(tmp_path), [3, 6], models=only_bayes, log_dir=logs)
+    assert_same_rows(comparison_report(spark, logs).select(study.report.columns).drop("t5"), study.report.drop("t5"))
+    assert stream_run_progress(spark, logs).select("n_done", "status").collect() == [(20, "finished")]
+    assert [row.is_sound for row in fold_integrity_audit(spark, logs).collect()] == [True] * 4
+    for fit in read_table(spark, logs, "fit_log").collect():
+        assert utc_now() - timedelta(minutes=10) < fit.started_at < fit.logged_at < utc_now()
+
+
 def test_the_report_names_each_metrics_winning_setting(spark, csv_path, tmp_path):
     def with_grid(n_features, seed):
         return [ModelSpec("bayes", NaiveBayes()).with_settings([("smoothing", 1e6), ("smoothing", 2.0)])]

@@ -7,7 +7,7 @@ from foldwise.operators.comparisons import frontier
 from foldwise.operators.summaries import mark_winners, time_summary
 from foldwise.plans.log_timing import fit_time_percentiles
 from foldwise.plans.specimens import feature_quantiles
-from foldwise.sources.tables import small_table
+from foldwise.workspace import small_table
 from tests.support import defined_result, sample_arrays
 
 

@@ -9,7 +9,8 @@ from pyspark.ml.tuning import CrossValidator
 from foldwise import FoldPlan, ModelSpec, Validator, standard_models, typed_samples
 from foldwise.operators.classifiers import TrainingSet
 from foldwise.operators.folds import with_folds
-from foldwise.sources.tables import SCHEMAS, small_table
+from foldwise.sources.tables import SCHEMAS
+from foldwise.workspace import small_table
 from tests.support import assert_same_rows, bayes_scores, dealt_folds, mean_metrics, sample_arrays, two_classes
 
 ROWS = two_classes(150, 6)
@@ -65,9 +66,8 @@ def test_each_metric_picks_its_own_winner_and_each_winner_is_refitted_once(spark
 
 @pytest.mark.parametrize("method", ["stratified", "random"])
 def test_all_models_score_every_sample_once_per_repeat_on_shared_folds(spark, method, either_route):
-    scaled = Pipeline(
-        stages=[StandardScaler(inputCol="features", outputCol="scaled"), LogisticRegression(featuresCol="scaled", maxIter=2)]
-    )
+    scaler = StandardScaler(inputCol="features", outputCol="scaled")
+    scaled = Pipeline(stages=[scaler, LogisticRegression(featuresCol="scaled", maxIter=2)])
     models = [ModelSpec("scaled", scaled), ModelSpec("bayes", NaiveBayes()), ModelSpec("twin", NaiveBayes())]
     validation = Validator(models, FoldPlan(3, 2, method=method), refit=False).run(samples_of(spark))
     placements = validation.predictions.groupBy("repeat_no", "row_id", "fold_no").count().collect()
@@ -109,7 +109,8 @@ def test_fits_run_in_the_callers_job_group(spark):
 def test_the_standard_settings(spark):
     bayes, forest, svm, perceptron = (spec.estimator for spec in standard_models(50))
     assert (bayes.getModelType(), bayes.getSmoothing()) == ("multinomial", 1)
-    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMaxBins(), forest.getImpurity()) == (20, 5, 32, "gini")
+    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMaxBins()) == (20, 5, 32)
+    assert (forest.getImpurity(), forest.getBootstrap()) == ("gini", True)
     assert (svm.getMaxIter(), svm.getRegParam(), svm.getTol(), svm.getFitIntercept()) == (100, 0, 1e-6, True)
     assert (perceptron.getLayers(), perceptron.getMaxIter(), perceptron.getSeed()) == ([50, 5, 4, 2], 100, 1234)
 
