@@ -5,9 +5,11 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LinearSVC, MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier
+from pyspark.ml.feature import PCA, StandardScaler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ SETTINGS = {
 
 # Feature values per training partition. Every optimiser step is a Spark job, so below the lower
 # bound more tasks cost more than they save. The upper bound is 128 MB.
-MIN_PARTITION_CELLS = 250_000
+MIN_PARTITION_CELLS = 1_000_000
 MAX_PARTITION_CELLS = 16_000_000
 _ROW_OVERHEAD_CELLS = 32
 
@@ -131,6 +133,25 @@ def fit_on_all(samples: Samples, models: Sequence[ModelSpec]) -> dict[str, Model
     return {spec.name: model for spec, model in zip(models, fitted)}
 
 
+def fit_whitened_svm(samples: Samples) -> tuple[np.ndarray, float]:
+    """The standard SVM's weights and intercept, found on the principal components of the features.
+
+    Without a penalty, rotating the features leaves the best model unchanged, but the solver comes
+    closer to it within its iterations. This needs a covariance matrix, so it suits narrow data only.
+    """
+    samples.require(1)
+    rows = TrainingSet.build(samples).rows
+    scaler = StandardScaler(inputCol="features", outputCol="scaled").fit(rows)
+    rotation = PCA(k=samples.width, inputCol="scaled", outputCol="rotated").fit(scaler.transform(rows))
+    # The solver rescales each input, which would blow the rounding noise of an empty component up.
+    kept = list(range(max(1, (rotation.explainedVariance.toArray() > 1e-12).sum())))
+    slicer = VectorSlicer(inputCol="rotated", outputCol="components", indices=kept)
+    svm = standard_model("linear_svm", samples.width).estimator.setFeaturesCol("components")
+    model = svm.fit(slicer.transform(rotation.transform(scaler.transform(rows))))
+    deviation, scaled_weights = scaler.std.toArray(), rotation.pc.toArray()[:, kept] @ model.coefficients.toArray()
+    return np.divide(scaled_weights, deviation, out=np.zeros(samples.width), where=deviation > 0), model.intercept
+
+
 def score_with(rows: DataFrame, models: Sequence[tuple[Model, Mapping[str, str | int]]]) -> DataFrame:
     """Score rows with several models in one pass, each model given with the tags that mark its rows.
 

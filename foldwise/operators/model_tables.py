@@ -1,16 +1,13 @@
 """Fitted MLlib models as plain tables, which can be inspected or applied without MLlib."""
 
+from collections.abc import Sequence
+
 import pandas as pd
-from pyspark.ml import Model
-from pyspark.ml.classification import (
-    LinearSVCModel,
-    MultilayerPerceptronClassificationModel,
-    RandomForestClassificationModel,
-)
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import array_literal
+from foldwise.functions.arrays import array_literal, dot
 from foldwise.operators.classifiers import as_vectors, score_with
 from foldwise.operators.samples import Samples
 
@@ -22,7 +19,8 @@ def forest_nodes(spark: SparkSession, model: RandomForestClassificationModel, pa
     """Save a forest to a new `path`, and return its nodes as read from there.
 
     Node 1 is a tree's root. Node k sends a sample to node 2k if its feature `feature_idx` is at most
-    `threshold`, else to 2k + 1; leaves have neither. `share_1` is label 1's share of the node's rows.
+    `threshold`, else to 2k + 1; leaves have neither. `share_1` is label 1's share of the node's rows,
+    or a neutral 0.5 in a tree whose bootstrap drew none.
     """
     model.save(path)
     node = F.col("nodeData")
@@ -35,19 +33,18 @@ def forest_nodes(spark: SparkSession, model: RandomForestClassificationModel, pa
         node["rightChild"].alias("right"),
         F.when(is_inner, node["split"]["featureIndex"]).alias("feature_idx"),
         F.when(is_inner, node["split"]["leftCategoriesOrThreshold"][0]).alias("threshold"),
-        F.try_divide(weights[1], weights[0] + weights[1]).alias("share_1"),
+        F.coalesce(F.try_divide(weights[1], weights[0] + weights[1]), F.lit(0.5)).alias("share_1"),
     )
     schema = "tree_no int, node_no int, feature_idx int, threshold double, share_1 double"
     return nodes.groupBy("tree_no").applyInPandas(_number_nodes, schema)
 
 
-def svm_weights(model: LinearSVCModel, samples: Samples) -> DataFrame:
+def svm_weights(weights: Sequence[float], intercept: float, samples: Samples) -> DataFrame:
     """Each feature's weight and the intercept, with the mean hinge loss over the samples."""
-    weights = [(BIAS, model.intercept), *enumerate(model.coefficients.toArray())]
-    records = [{"feature_idx": position, "weight": weight} for position, weight in weights]
-    own_score = F.when(F.col("label") == 1, F.col("raw_1")).otherwise(F.col("raw_0"))
-    hinge = F.greatest(F.lit(0.0), 1 - own_score)
-    return _with_loss(array_literal(records, "struct<feature_idx: int, weight: double>"), model, samples, hinge)
+    records = [{"feature_idx": idx, "weight": weight} for idx, weight in [(BIAS, intercept), *enumerate(weights)]]
+    margin = dot(F.col("features"), array_literal(weights, "double")) + intercept
+    hinge = F.greatest(F.lit(0.0), 1 - (2 * F.col("label") - 1) * margin)
+    return _with_loss(array_literal(records, "struct<feature_idx: int, weight: double>"), samples.rows, hinge)
 
 
 def perceptron_weights(model: MultilayerPerceptronClassificationModel, samples: Samples) -> DataFrame:
@@ -64,12 +61,12 @@ def perceptron_weights(model: MultilayerPerceptronClassificationModel, samples:
     fields = "struct<layer_no: int, from_unit: int, to_unit: int, weight: double>"
     deficit = (F.col("raw_1") - F.col("raw_0")) * (1 - 2 * F.col("label"))
     cross_entropy = F.greatest(deficit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(deficit)))
-    return _with_loss(array_literal(records, fields), model, samples, cross_entropy)
+    scored = score_with(as_vectors(samples.rows), [(model, {})])
+    return _with_loss(array_literal(records, fields), scored, cross_entropy)
 
 
-def _with_loss(weights: Column, model: Model, samples: Samples, loss: Column) -> DataFrame:
-    scored = score_with(as_vectors(samples.rows), [(model, {})])
-    summary = scored.agg(F.avg(loss).alias("mean_loss"), F.count("*").alias("n_samples"))
+def _with_loss(weights: Column, rows: DataFrame, loss: Column) -> DataFrame:
+    summary = rows.agg(F.avg(loss).alias("mean_loss"), F.count("*").alias("n_samples"))
     return summary.select(F.inline(weights), "mean_loss", "n_samples")
 
 

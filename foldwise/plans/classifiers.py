@@ -11,6 +11,7 @@ from foldwise.operators.classifiers import (
     ModelSpec,
     as_vectors,
     fit_on_all,
+    fit_whitened_svm,
     score_with,
     standard_model,
     standard_models,
@@ -97,7 +98,7 @@ def random_forest_model(spark: SparkSession, data_dir: str, output_dir: str | No
 def linear_svm_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the support vector machine on all samples, and return its weights and loss."""
     samples = specimen_samples(spark, data_dir)
-    return svm_weights(_fit(samples, "linear_svm"), samples)
+    return svm_weights(*fit_whitened_svm(samples), samples)
 
 
 def perceptron_model(spark: SparkSession, data_dir: str) -> DataFrame:

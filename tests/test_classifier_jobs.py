@@ -78,6 +78,18 @@ def test_the_exported_svm_has_the_loss_that_it_reports(spark, folder):
     assert not np.array(weights)[np.ptp(features, axis=0) == 0].any()
 
 
+def test_the_svm_nearly_separates_data_that_can_be_separated(spark, tiny_dir):
+    assert classifiers.linear_svm_model(spark, tiny_dir).first().mean_loss <= 0.02
+
+
+@pytest.mark.parametrize("job", [classifiers.linear_svm_model, classifiers.random_forest_model])
+@pytest.mark.parametrize("first_feature", [1.0, 2.0], ids=["all constant", "one varies"])
+def test_a_model_can_be_fitted_on_almost_nothing(spark, tmp_path, job, first_feature):
+    rows = [(1, "a", [first_feature] + [1.0] * 63), (2, "b", [1.0] * 64)]
+    table = job(spark, write_tables(tmp_path, specimens=rows)).toPandas()
+    assert np.isfinite(table.filter(["weight", "mean_loss", "share_1"])).all(axis=None)
+
+
 def test_the_exported_perceptron_has_the_loss_that_it_reports(spark, folder):
     _, signal, labels = arrays_of(folder)
     table = classifiers.perceptron_model(spark, folder).toPandas()
