@@ -14,6 +14,7 @@ from foldwise.operators.naive_bayes import FoldTotals, HeldOutFit, score_held_ou
 from foldwise.operators.ranking import OrderedGroups
 from foldwise.operators.samples import Samples
 from foldwise.operators.skew import fits_one_task
+from foldwise.operators.subsets import drop_unused_features
 from foldwise.operators.summaries import mark_winners, metric_means
 from foldwise.workspace import materialize, small_table
 
@@ -33,7 +34,7 @@ class BayesValidation:
     @classmethod
     def on_folds(cls, folded: Samples, plan: FoldPlan) -> "BayesValidation":
         """Prepare samples that already have their `folds`."""
-        folded = replace(folded, rows=materialize(folded.rows))
+        folded = folded.stored()
         return cls(folded, plan, FoldTotals.measure(folded))
 
     def fits(
@@ -141,12 +142,13 @@ def subset_accuracy(
     samples: Samples, draws: Mapping[int, Sequence[int]], plan: FoldPlan = FoldPlan()
 ) -> DataFrame:
     """The mean `accuracy` of each feature subset, given by its `draw_seed`, on shared folds."""
+    samples, moved_to = drop_unused_features(samples, draws.values())
     validation = BayesValidation.prepare(samples, plan)
     fits = [
         fit
         for repeat in range(plan.n_repeats)
         for seed, positions in draws.items()
-        for fit in validation.fits(repeat, positions=positions, draw_seed=seed, repeat_no=repeat)
+        for fit in validation.fits(repeat, positions=moved_to[positions], draw_seed=seed, repeat_no=repeat)
     ]
     return validation.fold_accuracy(fits).groupBy("draw_seed").agg(F.avg("accuracy").alias("accuracy"))
 

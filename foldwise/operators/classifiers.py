@@ -32,6 +32,8 @@ SETTINGS = {
 MIN_PARTITION_CELLS = 1_000_000
 MAX_PARTITION_CELLS = 16_000_000
 _ROW_OVERHEAD_CELLS = 32
+# More concurrent fits than this only queue up in Spark's scheduler.
+_MAX_THREADS = 32
 
 
 @dataclass(frozen=True)
@@ -113,8 +115,8 @@ class TrainingSet:
 
 
 def run_side_by_side(spark: SparkSession, work: Callable, items: Iterable, limit: int) -> list:
-    """Call `work` on each item, `limit` at a time, under the caller's job group and tags."""
-    with ThreadPoolExecutor(limit) as pool:
+    """Call `work` on each item, at most `limit` at a time, under the caller's job group and tags."""
+    with ThreadPoolExecutor(min(limit, _MAX_THREADS)) as pool:
         # Wrapped once per item, because threads must not share one copy of Spark's local properties.
         calls = [(inheritable_thread_target(spark)(work), item) for item in items]
         return list(pool.map(lambda call: call[0](call[1]), calls))

@@ -25,7 +25,7 @@ from foldwise.defaults import SMOOTHING
 from foldwise.functions.arrays import array_literal, array_sum, dot
 from foldwise.operators.folds import LEFT_OUT
 from foldwise.operators.samples import Samples
-from foldwise.operators.subsets import keep_features
+from foldwise.operators.subsets import drop_unused_features
 
 # The weights sent to the executors for one scoring pass (128 MB). More models take more passes.
 WEIGHTS_PER_PASS = 16_000_000
@@ -113,9 +113,7 @@ def label_totals(samples: Samples) -> DataFrame:
     return _fold_totals(samples.rows.withColumn("folds", F.lit([0]))).drop("split", "fold")
 
 
-def weight_table(
-    totals: DataFrame, n_trained: Column | int, smoothing: Column | float = SMOOTHING
-) -> DataFrame:
+def weight_table(totals: DataFrame, n_trained: Column | int, smoothing: Column | float = SMOOTHING) -> DataFrame:
     """Publish a model: turn each label's `n_samples` and `sums` into one row per feature.
 
     Adds `log_prior`, `feature_idx` and `log_weight`. `n_trained` counts the samples of both labels.
@@ -183,18 +181,11 @@ def _matrix(arrays: pa.ListArray) -> np.ndarray:
 
 
 def _score(folded: Samples, fits: Sequence[HeldOutFit]) -> DataFrame:
-    used = np.unique(np.concatenate([fit.model.positions for fit in fits]))
-    # Picking a feature costs about twice as much as sending it to Python.
-    if len(used) <= folded.width // 3:
-        folded = keep_features(folded, used.tolist())
-    else:
-        used = np.arange(folded.width)
-
+    folded, moved_to = drop_unused_features(folded, (fit.model.positions for fit in fits))
     by_fold = defaultdict(list)
     for fit in fits:
         by_fold[fit.split, fit.fold_no].append(fit)
-    tag_names = list(fits[0].tags)
-    stacks = {part: _stack(members, used, tag_names) for part, members in by_fold.items()}
+    stacks = {part: _stack(members, folded.width, moved_to) for part, members in by_fold.items()}
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,16 +200,16 @@ def _score(folded: Samples, fits: Sequence[HeldOutFit]) -> DataFrame:
                     | {"fold_no": np.full(len(raw), fold_no, np.int32), "raw_0": raw[:, 0], "raw_1": raw[:, 1]}
                 )
 
-    tag_fields = "".join(f"{name} int, " for name in tag_names)
+    tag_fields = "".join(f"{name} int, " for name in fits[0].tags)
     schema = f"{tag_fields}row_id long, label int, fold_no int, raw_0 double, raw_1 double"
     return folded.rows.select("row_id", "label", "folds", "features").mapInArrow(score_batches, schema)
 
 
-def _stack(fits: Sequence[HeldOutFit], used: np.ndarray, tag_names: Sequence[str]) -> tuple:
+def _stack(fits: Sequence[HeldOutFit], width: int, moved_to: np.ndarray) -> tuple:
     """Lay models side by side, two columns each, with weight 0 for the features that one lacks."""
-    weights = np.zeros((len(used), len(fits), 2))
+    weights = np.zeros((width, len(fits), 2))
     for place, fit in enumerate(fits):
-        weights[np.searchsorted(used, fit.model.positions), place] = fit.model.log_weight.T
+        weights[moved_to[fit.model.positions], place] = fit.model.log_weight.T
     priors = np.concatenate([fit.model.log_prior for fit in fits])
-    tags = {name: np.array([fit.tags[name] for fit in fits], np.int32) for name in tag_names}
-    return priors, weights.reshape(len(used), -1), tags
+    tags = {name: np.array([fit.tags[name] for fit in fits], np.int32) for name in fits[0].tags}
+    return priors, weights.reshape(width, -1), tags

@@ -1,7 +1,7 @@
 """Labelled samples: which rows can be trained on, and how two classes become labels 0 and 1."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -39,6 +39,10 @@ class Samples:
             found = dict(zip(self.classes, self.counts))
             raise UnusableData(f"two classes of at least {per_label} samples are needed; found {found}")
 
+    def stored(self) -> "Samples":
+        """The same samples with their rows checkpointed, for jobs that read them several times."""
+        return replace(self, rows=materialize(self.rows))
+
     def class_table(self) -> DataFrame:
         """The label coding as rows `(label, class_name, n_samples)`."""
         coding = [(label, name, self.counts[label]) for label, name in enumerate(self.classes)]

@@ -1,9 +1,10 @@
 """Cutting data down: random subsets of the features, and the first rows of a table."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,20 @@ def keep_features(samples: Samples, positions: Sequence[int]) -> Samples:
     return replace(samples, rows=samples.rows.withColumn("features", features), width=len(positions))
 
 
+def drop_unused_features(samples: Samples, draws: Iterable[Sequence[int]]) -> tuple[Samples, np.ndarray]:
+    """Shed the features that no draw needs, before the samples are shuffled, stored or sent to Python.
+
+    Returns the samples and an array that maps each drawn position to its new one. Picking a feature
+    costs more than carrying it, so nothing is dropped unless most features can go.
+    """
+    used = np.unique(np.concatenate(list(draws))).tolist()
+    moved_to = np.arange(samples.width)
+    if len(used) > samples.width // 3:
+        return samples, moved_to
+    moved_to[used] = np.arange(len(used))
+    return keep_features(samples, used), moved_to
+
+
 def subset_rows(samples: Samples, draws: Sequence[Sequence[int]]) -> DataFrame:
     """Rows `(n_features, row_id, label, features)` for several draws, from one pass over the samples."""
     drawn = samples.rows.withColumn("draw", F.explode(array_literal(draws, "array<int>")))

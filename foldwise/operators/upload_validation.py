@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.defaults import METRICS
-from foldwise.operators.classifiers import standard_models
+from foldwise.defaults import METRICS, MODEL_NAMES
+from foldwise.operators.classifiers import run_side_by_side, standard_models
 from foldwise.operators.evaluation import evaluate
 from foldwise.operators.folds import FoldPlan, deal
 from foldwise.operators.samples import label_samples
@@ -29,9 +29,7 @@ SMALL_FILE_CELLS = 500_000
 # Fitting is slow for the bytes involved, so these tasks are sized by work rather than by input.
 _ROWS_PER_TASK = 50_000
 
-_FIELDS = (
-    "file_id long, model_name string, fold_no int, row_id long, label int, raw_0 double, raw_1 double"
-)
+_FIELDS = "file_id long, model_name string, fold_no int, row_id long, label int, raw_0 double, raw_1 double"
 
 
 def compare_on_uploads(
@@ -88,10 +86,16 @@ def _score_file(samples: pa.Table) -> pa.Table:
 
 
 def _score_large(rows: DataFrame, files: DataFrame, plan: FoldPlan, folder: str) -> None:
-    if files.isEmpty():
+    # Each large file is a cross-validation of its own, so this list is the list of jobs to submit.
+    widths = dict(files.select("file_id", "width").collect())
+    if not widths:
         return
     by_file = materialize_by(rows, "file_id")
-    for file_id, width in files.select("file_id", "width").toLocalIterator():
-        samples = label_samples(by_file.where(F.col("file_id") == file_id), width)
-        scores = Validator(standard_models(width), plan).out_of_fold(samples)
+
+    def score(file_id: int) -> None:
+        samples = label_samples(by_file.where(F.col("file_id") == file_id), widths[file_id])
+        scores = Validator(standard_models(samples.width), plan).out_of_fold(samples)
         scores.withColumn("file_id", F.lit(file_id).cast("long")).write.parquet(f"{folder}/{file_id}")
+
+    spark, fits_per_file = rows.sparkSession, len(MODEL_NAMES) * plan.n_folds
+    run_side_by_side(spark, score, widths, math.ceil(spark.sparkContext.defaultParallelism / fits_per_file))

@@ -90,17 +90,15 @@ def random_subset_search(spark: SparkSession, data_dir: str) -> DataFrame:
     source = spectra_csv(spark, data_dir)
     seeds = range(SEED, SEED + SEARCH_DRAWS)
     draws = {seed: draw_features(source.header.width, SEARCH_FEATURES, seed) for seed in seeds}
-    names = [(seed, source.header.names_at(draw)) for seed, draw in draws.items()]
-    scored = subset_accuracy(read_samples(source), draws).join(
-        small_table(spark, names, "draw_seed int, names array<string>"), "draw_seed"
-    )
-    best_first = Window.partitionBy(F.size("names")).orderBy(comparable("accuracy").desc(), "draw_seed")
-    return scored.select(
-        "draw_seed",
-        feature_list_text(F.size("names"), F.col("names")).alias("features"),
-        "accuracy",
-        F.row_number().over(best_first).alias("place"),
+    described = small_table(
+        spark,
+        [(seed, len(draw), source.header.names_at(draw)) for seed, draw in draws.items()],
+        "draw_seed int, n_features int, names array<string>",
     )
+    scored = subset_accuracy(read_samples(source), draws).join(described, "draw_seed")
+    best_first = Window.partitionBy("n_features").orderBy(comparable("accuracy").desc(), "draw_seed")
+    features = feature_list_text(F.col("n_features"), F.col("names")).alias("features")
+    return scored.select("draw_seed", features, "accuracy", F.row_number().over(best_first).alias("place"))
 
 
 def feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from foldwise.workspace import is_local
+
 # A copy of a logged row may come arbitrarily late, so the keys already seen can never be forgotten.
 # RocksDB keeps them on disk, and its changelog uploads only what a batch changed.
 _STATE_DEFAULTS = {
@@ -14,11 +16,15 @@ _STATE_DEFAULTS = {
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start or resume the stream of `folder`. State settings made on the session take precedence."""
+    """Start or resume the stream of `folder`. Settings made on the session take precedence."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    borrowed = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # A stream opens one store per shuffle partition and never merges them; 200 swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    borrowed = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in borrowed:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
     finally:

@@ -17,13 +17,18 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not root:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="foldwise-")
     if in_use is None:

@@ -10,7 +10,7 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone is not UTC, so that any dependence on the zone shows."""
+    """A local session tuned for many tiny jobs. Its time zone is not UTC, so any dependence on it shows."""
     session = (
         SparkSession.builder.master("local[*]")
         .appName("foldwise-tests")
@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.broadcast.blockSize", "128k")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
