@@ -21,7 +21,10 @@ STABILITY_REPEATS = 10
 
 
 def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the model on all spectra and all their features, and return its priors and weights."""
+    """Publish the naive Bayes model of the full-width spectra, as a log prior and weight per label and feature.
+
+    A sample's score for a label is the log prior plus the sum of its values times the log weights.
+    """
     source = spectra_csv(spark, data_dir)
     samples = read_samples(source)
     samples.require(1)
@@ -30,13 +33,19 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_bayes_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every specimen with the model of the four folds that it is not in."""
+    """Give each specimen honest naive Bayes scores, from the totals of the folds that it is not in.
+
+    `raw_0` and `raw_1` are log joint probabilities, not normalised.
+    """
     validation = BayesValidation.prepare(specimen_samples(spark, data_dir))
     return validation.predictions(validation.fits())
 
 
 def repeated_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate twice with fresh folds, and report each fold's confusion counts and metrics."""
+    """Show naive Bayes on the specimens fold by fold, over two repeats, to judge how steady its metrics are.
+
+    One row per repeat and fold, with the training size, the confusion counts and the six metrics.
+    """
     return repeated_metrics(specimen_samples(spark, data_dir), FoldPlan(n_repeats=N_REPEATS))
 
 
@@ -65,12 +74,18 @@ def fold_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate each smoothing of the stored grid, and mark each metric's winner."""
+    """Find the naive Bayes smoothing that does best on the specimens, separately under each metric.
+
+    One row per stored grid entry and metric. Among equal means, `is_best` goes to the first entry.
+    """
     return tune_smoothing(specimen_samples(spark, data_dir), _smoothings(spark, data_dir))
 
 
 def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain each metric's winning smoothing on all specimens, and return the final models."""
+    """Publish, for each metric, the naive Bayes model that `grid_search` favours, trained with nothing held out.
+
+    One row per metric, label and feature.
+    """
     samples = specimen_samples(spark, data_dir)
     winners = tune_smoothing(samples, _smoothings(spark, data_dir)).where("is_best")
     per_label = winners.withColumn("label", F.explode(F.lit([0, 1])))
@@ -80,12 +95,19 @@ def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the tuned model's accuracy on folds that had no part in choosing its smoothing."""
+    """Measure what tuning the smoothing is really worth, by testing each choice on a fold that did not make it.
+
+    One row per outer fold: the setting that five inner folds chose, with its inner and outer accuracy.
+    """
     return nested_accuracy(specimen_samples(spark, data_dir), _smoothings(spark, data_dir))
 
 
 def row_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how accuracy grows with the number of training rows, to show what a row limit costs."""
+    """Draw the learning curve of naive Bayes, to tell whether a study could do with fewer rows.
+
+    One row per fold and percentage. Training keeps that share of each label's rows, smallest ids first and
+    rounded up; the held-out fold is always scored whole.
+    """
     return learning_curve(specimen_samples(spark, data_dir), TRAIN_PERCENTS)
 
 

@@ -26,9 +26,10 @@ from foldwise.workspace import job_folder, small_table
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare the four classifiers' six metrics and training time on the same five folds.
+    """Find out which of the four standard classifiers suits the specimens best, and what it costs to train.
 
-    Saves each model, refitted on all samples, under `models`, and the table `fold_times`.
+    One row per model, with each metric's mean over five shared folds. Saves each model, refitted on all
+    samples, under `models`, and the table `fold_times`.
     """
     samples = specimen_samples(spark, data_dir)
     validation = Validator(standard_models(samples.width)).run(samples)
@@ -38,9 +39,10 @@ def compare_classifiers(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def tune_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cross-validate every entry of the stored grid, and mark the winner per model and metric.
+    """Search the stored grid of all four classifiers for their best settings.
 
-    Saves each winner, refitted on all samples, under `models`, and the table `fold_times`.
+    One row per grid entry and metric. `is_best` marks one entry per model and metric, so metrics may
+    disagree. Saves each winner, refitted on all samples, under `models`, and the table `fold_times`.
     """
     samples = specimen_samples(spark, data_dir)
     grids = grid_settings(spark, data_dir)
@@ -75,42 +77,63 @@ def custom_cross_validation(
 
 
 def random_forest_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every sample with a 20-tree random forest that never saw it."""
+    """Give each specimen an honest forest score, from the trees grown without its fold.
+
+    `raw_0` and `raw_1` sum each label's share in the 20 leaves that the sample reaches.
+    """
     return _out_of_fold(specimen_samples(spark, data_dir), "random_forest")
 
 
 def linear_svm_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every sample with a linear support vector machine that never saw it."""
+    """Give each specimen an honest SVM score, from the hyperplane fitted without its fold.
+
+    `raw_1` is the signed margin, and `raw_0` its negative.
+    """
     return _out_of_fold(specimen_samples(spark, data_dir), "linear_svm")
 
 
 def perceptron_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every sample with a multilayer perceptron that never saw it."""
+    """Give each specimen an honest perceptron score, from the network trained without its fold.
+
+    `raw_0` and `raw_1` are the two outputs before the softmax.
+    """
     return _out_of_fold(specimen_samples(spark, data_dir), "perceptron")
 
 
 def random_forest_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the forest on all samples, save it as `model`, and return its trees as rows."""
+    """Publish the final forest as one row per tree node, so that its rules can be read and queried.
+
+    `forest_nodes` explains the numbering. The MLlib model is saved as `model`.
+    """
     model = _fit(specimen_samples(spark, data_dir), "random_forest")
     return forest_nodes(spark, model, f"{job_folder(spark, 'random_forest_model', output_dir)}/model")
 
 
 def linear_svm_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the support vector machine on all samples, and return its weights and loss."""
+    """Publish the final SVM as one weight per feature, usable on the features as they are stored.
+
+    `feature_idx` -1 is the intercept, and a constant feature has weight 0. `mean_loss` is the hinge loss of
+    exactly these weights over all the samples.
+    """
     samples = specimen_samples(spark, data_dir)
     return svm_weights(*fit_whitened_svm(samples), samples)
 
 
 def perceptron_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the perceptron on all samples, and return its weights and loss."""
+    """Publish the final perceptron as one row per connection, so that it can be applied without MLlib.
+
+    Layers count from 1 and units from 0, with `from_unit` -1 for a bias. `mean_loss` is the cross-entropy
+    of these weights over all the samples.
+    """
     samples = specimen_samples(spark, data_dir)
     return perceptron_weights(_fit(samples, "perceptron"), samples)
 
 
 def score_unlabelled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Classify the specimens that await a label with all four models, fitted on the labelled ones.
+    """Suggest a class for each specimen that has none yet, from all four standard classifiers.
 
-    Writes the table `predictions`, and the specimens that cannot be scored to `quarantine`.
+    One row per specimen and standard model; the models see labelled samples only. Writes these rows to
+    `predictions`, and the specimens whose features are unusable to `quarantine`.
     """
     folder = job_folder(spark, "score_unlabelled", output_dir)
     samples = specimen_samples(spark, data_dir)

@@ -11,27 +11,40 @@ HARD_SAMPLES_PER_RUN = 10
 
 
 def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how well the logged folds kept the class ratio, and find the folds that lack a class."""
+    """Spot logged folds whose class mix is far from that of their repeat, or that miss a class altogether.
+
+    One row per fold. A sample counts once however many models scored it.
+    """
     return class_balance(read_predictions(spark, data_dir))
 
 
 def fold_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that comparisons were fair: folds do not overlap, and all models scored the same samples."""
+    """Flag logged repeats whose results cannot be compared: samples in two folds, or skipped by some model.
+
+    One row per run, feature count and repeat. Invalid predictions count too, since only membership matters.
+    """
     return fold_integrity(read_table(spark, data_dir, "fold_predictions"))
 
 
 def hard_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each run's ten most often misclassified samples, the likeliest to carry a wrong class."""
+    """Point to samples whose class deserves a second look: the ten that each run's fits got wrong most often.
+
+    They are ordered by error rate, then by number of errors, then by id.
+    """
     return most_misclassified(read_predictions(spark, data_dir), HARD_SAMPLES_PER_RUN)
 
 
 def feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each logged feature draw as the report's text, and tell whether the draw is whole."""
+    """Give each logged draw the `features` text of the report, and flag lists that are cut or hold a name twice."""
     return describe_draws(read_table(spark, data_dir, "feature_draws"))
 
 
 def feature_draw_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often the draws covered each feature, and how accurate the models were when they did."""
+    """Reveal features that the logged draws neglected, and those that turn up in the more accurate ones.
+
+    One row per feature of the spectra and logged feature count. `n_scored` counts the draws that have
+    predictions, over which `mean_accuracy` is taken.
+    """
     return draw_coverage(
         read_table(spark, data_dir, "feature_draws"),
         read_predictions(spark, data_dir),

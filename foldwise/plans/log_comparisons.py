@@ -13,30 +13,46 @@ from foldwise.sources.logs import is_standard_setting, read_predictions
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the four classifiers across all logged runs, for each feature count and metric."""
+    """Say which standard classifier tends to win, by pooling the outcomes of all logged runs.
+
+    One row per feature count, metric and model. Every run weighs the same; see `leaderboard`.
+    """
     return leaderboard(metrics_by_repeat(spark, data_dir))
 
 
 def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge whether one model's lead over another holds across the folds and repeats they share."""
+    """Tell real differences between two models from noise, with a paired t-test on their fold accuracies.
+
+    One row per run, feature count and pair of models at their standard settings. Differences are `model_a`
+    minus `model_b`, and `t_value` is null if they do not vary.
+    """
     standard = read_predictions(spark, data_dir).where(is_standard_setting())
     return paired_accuracy_test(confusion_counts(standard, FIT), STEP)
 
 
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every two models sample by sample, to see whether they make the same mistakes."""
+    """Find models whose errors complement each other, by counting the samples that only one of two got right.
+
+    One row per run, feature count, repeat and pair of models at their standard settings.
+    """
     standard = read_predictions(spark, data_dir).where(is_standard_setting())
     return disagreement(standard, REPEAT)
 
 
 def accuracy_time_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each run's choices of model and feature count that none beats on both accuracy and time."""
+    """Shortlist each run's models and feature counts: those for which nothing is both more accurate and faster.
+
+    One row per choice that has predictions and times. `n_better` counts the choices that make it needless.
+    """
     times = fit_time_summary(spark, data_dir).select(*CHOICE, F.col("t5_mean").alias("fit_seconds"))
     return frontier(_choice_accuracy(spark, data_dir).join(times, list(CHOICE)), ["run_id"])
 
 
 def feature_count_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each step of a sweep gained in accuracy, and the smallest count that was enough."""
+    """Tell where a logged sweep stopped paying off: the accuracy gained by each larger feature count.
+
+    `is_enough` marks, per run and model, the smallest count within one point of the best accuracy.
+    """
     steps = _choice_accuracy(spark, data_dir).select("run_id", "model_name", "n_features", "accuracy")
     return sweep_gains(steps, ["run_id", "model_name"])
 

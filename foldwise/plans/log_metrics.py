@@ -13,7 +13,11 @@ from foldwise.workspace import job_folder
 
 
 def fold_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Evaluate every logged fit. Writes the predictions that cannot be evaluated to `quarantine`."""
+    """Turn logged predictions into one row per fit, with its confusion counts and the six metrics.
+
+    `auc` is null for a fold that lacks a label, and `specificity` for one without label 1. Predictions with
+    a bad label, outcome or score are written to `quarantine` instead.
+    """
     log = read_table(spark, data_dir, "fold_predictions")
     refused = log.withColumn("reason", prediction_fault()).dropna(subset="reason").distinct()
     write_table(refused, f"{job_folder(spark, 'fold_metrics', output_dir)}/quarantine")
@@ -21,32 +25,49 @@ def fold_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fit's exact AUC on the raw score and on the margin, to show where the raw score misleads."""
+    """Check each logged fit's AUC against the one that it gets when ranked by `raw_1 - raw_0`.
+
+    A large gap between `auc_raw` and `auc_margin` means that the reported AUC undersells the model.
+    """
     return auc_by_score(read_predictions(spark, data_dir), FIT, PREDICTION)
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fit's AUC from a curve thinned to at most 1,000 points, as MLlib reports it for large folds."""
+    """Give each logged fit the AUC of a curve of at most 1,000 points, comparable with MLlib's default evaluator.
+
+    `n_bins` is the number of points kept. A fit with no more distinct scores than that is exact.
+    """
     return binned_auc(read_predictions(spark, data_dir), FIT, PREDICTION)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cross-validation's ROC curve on the margin, folds pooled, with its best threshold marked."""
+    """Help to choose a decision threshold: every ROC point of each logged cross-validation, folds pooled.
+
+    Thresholds apply to `raw_1 - raw_0`, and `tp` and `fp` count the rows that reach them. See `roc_points`
+    for `is_best`.
+    """
     return roc_points(read_predictions(spark, data_dir), CROSS_VALIDATION, PREDICTION)
 
 
 def per_class_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each class's own precision, recall, false-positive rate, specificity and F1, folds pooled."""
+    """Expose a weak class that the weighted metrics hide, by rating both labels separately.
+
+    Two rows per logged cross-validation, folds pooled, each with `metric_label` as the positive class.
+    """
     return rates_by_class(read_predictions(spark, data_dir), CROSS_VALIDATION)
 
 
 def cv_mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each metric's mean and range over the folds of every logged cross-validation."""
+    """Condense `fold_metrics` to one row per cross-validation and metric: the folds' count, mean and extremes."""
     return metric_means(_evaluated(spark, data_dir), CROSS_VALIDATION)
 
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winning grid entry of every logged model and metric, with the setting that it stands for."""
+    """Recover which setting each logged grid search should have chosen, per repeat, model and metric.
+
+    `n_candidates` counts the entries that had a value. An entry that `param_grid` does not list can win,
+    with a null name and value.
+    """
     contest = [*REPEAT, "model_name"]
     marked = mark_winners(cv_mean_metrics(spark, data_dir), contest)
     winners = marked.where(F.col("is_best") & (F.col("n_candidates") > 0))
@@ -55,7 +76,10 @@ def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each metric's winning value in every repeat of a run, with the mean and spread of these."""
+    """Show how reproducible each logged result is: its best grid entry's value in every repeat.
+
+    One row per run, feature count, model and metric. Repeats in which a metric is undefined are skipped.
+    """
     return repeat_summary(_evaluated(spark, data_dir), STEP)
 
 

@@ -32,21 +32,22 @@ class WeeklyResults:
         self._ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER)
         self._results = KeyedTable(spark, f"{folder}/results", _RESULTS, CANDIDATE)
 
-    def apply(self, monday: date, load: DataFrame) -> bool:
-        """Merge a complete week from `weekly_loads`. Returns False, changing nothing, if it is already in.
+    def apply(self, monday: date, load: DataFrame) -> None:
+        """Merge one of the `weekly_loads`, which must come in order.
 
-        The results change only with the last write, so a stopped load can simply be applied again.
+        The latest week may be applied again, with the same rows or with more, and replaces its earlier
+        self. Weeks before it are closed and are skipped. The results change only with the last write,
+        so a load that was stopped can simply be applied again.
         """
         version, applied = monday.toordinal(), self._results.versions()
-        if version in applied:
-            return False
         if applied and version < applied[-1]:
+            if version in applied:
+                return
             raise ValueError(f"the load of {monday} is older than that of {date.fromordinal(applied[-1])}")
         self._ledger.append(load, version)
         folders = self._ledger.versions()
-        history = self._ledger.read([folders[number] for number in (*applied, version)])
+        history = self._ledger.read([folders[number] for number in {*applied, version}])
         self._results.upsert(revised_results(history, load, summarise_loads), version)
-        return True
 
     def read(self) -> DataFrame:
         """The results after the last complete load."""
@@ -54,7 +55,10 @@ class WeeklyResults:
 
 
 def comparison_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the study's report for all logged runs, save it as `result_<start time>` and read it back."""
+    """Rebuild the report of every logged run from the raw logs, as one CSV named `result_<start time>`.
+
+    Returns the rows as read back: one per run, feature count and model that has valid predictions.
+    """
     path = stamped_path(job_folder(spark, "comparison_report", output_dir), utc_now())
     metrics = evaluate(read_predictions(spark, data_dir), FIT, PREDICTION)
     fits = read_timed_fits(spark, data_dir)
@@ -63,10 +67,11 @@ def comparison_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def report_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the logged predictions into a saved results table week by week, and return that table.
+    """Bring a saved table of accuracies up to date from the prediction log, one calendar week at a time.
 
-    Loads are delivered at least once, so the last is offered a second time, which changes nothing.
-    A later run on the same `output_dir` merges only new weeks, so run it when a week is complete.
+    One row per run, feature count, model and grid entry, with the weeks that contributed to it. Loads
+    are delivered at least once, so the last is applied a second time, which changes nothing. A later
+    run on the same `output_dir` starts from the latest week that it finds there.
     """
     results = WeeklyResults(spark, job_folder(spark, "report_upsert", output_dir))
     loads = list(weekly_loads(read_predictions(spark, data_dir)).items())

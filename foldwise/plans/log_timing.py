@@ -17,17 +17,28 @@ from foldwise.sources.tables import read_table
 
 
 def fit_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model and feature count: the mean time per fold in each repeat, then their mean and spread."""
+    """Derive the report's time columns from the fit log, for each run, feature count and model.
+
+    `t4` lists each repeat's mean seconds per fold, whole grid included, and `t5` gives their mean and
+    population deviation. Fits that crashed or logged a negative time are ignored.
+    """
     return time_summary(read_timed_fits(spark, data_dir), STEP)
 
 
 def fit_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst training times per model and feature count over all runs, to budget a sweep."""
+    """Say how long to allow for a fit: the median, 90th and 99th percentile and maximum seconds logged so far.
+
+    One row per model and feature count. Percentiles are logged times within a thousandth of the exact rank.
+    """
     return time_percentiles(read_timed_fits(spark, data_dir))
 
 
 def fit_time_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how fast each model's training time grows with the features, for each cluster size."""
+    """Forecast the training time at 10,000 features from a power law through the logged standard fits.
+
+    One row per model and cluster size, with null `workers` for runs of unknown size. A group that has only
+    one feature count gets no line.
+    """
     standard = read_timed_fits(spark, data_dir).where(is_standard_setting())
     return time_scaling(standard, read_table(spark, data_dir, "study_runs"))
 
@@ -38,6 +49,10 @@ def step_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unfinished_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the feature counts that each run has yet to finish, and where a restart should begin."""
+    """Draw up the to-do list for stopped runs: each planned feature count that lacks fits, and for which models.
+
+    A fit is done once it has logged a time at the standard setting. `restart_here` marks the smallest
+    unfinished count of a run.
+    """
     plans = run_plans(read_table(spark, data_dir, "study_runs"))
     return unfinished(planned_fits(read_timed_fits(spark, data_dir).where(is_standard_setting()), plans), plans)

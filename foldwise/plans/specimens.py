@@ -14,7 +14,10 @@ from foldwise.workspace import job_folder
 
 
 def training_frame(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the usable specimens into training rows. Writes the tables `training_rows` and `classes`."""
+    """Prepare the specimens for training: keep those with a class and sound features, and code the label.
+
+    Feature values pass through unchanged. Writes the tables `training_rows` and `classes`.
+    """
     folder = job_folder(spark, "training_frame", output_dir)
     samples = specimen_samples(spark, data_dir)
     write_table(samples.class_table(), f"{folder}/classes")
@@ -23,19 +26,23 @@ def training_frame(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def specimen_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the specimens that cannot be trained on, and why. Writes them whole to `quarantine`."""
+    """Explain each specimen that `training_frame` leaves out, so that it can be repaired at the source.
+
+    `reason` is the first fault found. For a bad value, `feature_idx` says where it is. The specimens are
+    written whole to `quarantine`.
+    """
     folder = job_folder(spark, "specimen_quarantine", output_dir)
     refused = refused_rows(read_table(spark, data_dir, "specimens"), specimen_samples(spark, data_dir))
     return write_table(refused, f"{folder}/quarantine").drop("features")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the samples into five folds that keep the class ratio exactly, afresh for each repeat."""
+    """List each specimen's fold in two repeats, with every label spread over the five folds as evenly as can be."""
     return assign_folds(specimen_samples(spark, data_dir), FoldPlan(n_repeats=N_REPEATS))
 
 
 def random_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each sample in one of five folds at random, which keeps the class ratio on average."""
+    """List each specimen's fold in two repeats when folds are drawn by lot, so their class ratios may drift."""
     return assign_folds(specimen_samples(spark, data_dir), FoldPlan(n_repeats=N_REPEATS, method="random"))
 
 
@@ -70,5 +77,8 @@ def train_validation_split(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate every feature's quantiles per label, at the resolution of the forest's bins."""
+    """Sketch each specimen feature's distribution per label, as the 31 edges of 32 equally filled bins.
+
+    Each edge is a value that occurs in the data, within a thousandth of the exact rank.
+    """
     return quantile_edges(specimen_samples(spark, data_dir))

@@ -30,7 +30,10 @@ def load_csv(spark: SparkSession, csv_path: str, output_dir: str, layout: CsvFor
 
 
 def spectra_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Restore the spectra to their CSV form under `csv`, and load that with `load_csv`."""
+    """Turn the raw spectra into a table that can be trained on, and account for every line.
+
+    The stored lines are first restored to the CSV that `load_csv` takes, under `csv`.
+    """
     folder = job_folder(spark, "spectra_load", output_dir)
     layout = write_csv(spectra_csv(spark, data_dir), f"{folder}/csv")
     return load_csv(spark, f"{folder}/csv", folder, layout)
@@ -62,7 +65,10 @@ def feature_subset(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every feature by label, to see which are empty, constant or tell the classes apart."""
+    """Look at the spectra before modelling them: zero count, mean, deviation and maximum per feature and label.
+
+    Zeros count as values, and the deviation is that of the population.
+    """
     source = spectra_csv(spark, data_dir)
     statistics = feature_statistics(read_samples(source))
     column_no, column_name = source.header.describe(F.col("feature_idx"))

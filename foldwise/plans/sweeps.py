@@ -34,7 +34,10 @@ class SweepStopped(Exception):
 
 
 def feature_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure quality from 10 to 10,000 random features, under repeated five-fold cross-validation."""
+    """Preview the study cheaply with naive Bayes alone: its metrics for each feature count and repeat.
+
+    The draws and folds are those of the full study, and each metric is a mean over five folds.
+    """
     source = spectra_csv(spark, data_dir)
     check_feature_counts(source.header.width, FEATURE_COUNTS)
     validation = BayesValidation.prepare(read_samples(source), FoldPlan(n_repeats=N_REPEATS))
@@ -86,7 +89,10 @@ def sweep_restart(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def random_subset_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank twenty draws of 100 features by accuracy, to show how much a result owes to its draw."""
+    """Gauge the luck of the draw: naive Bayes accuracy for twenty seeds' worth of 100 features, ranked.
+
+    All draws share the same folds. `place` 1 is the best, and the smaller seed wins a tie.
+    """
     source = spectra_csv(spark, data_dir)
     seeds = range(SEED, SEED + SEARCH_DRAWS)
     draws = {seed: draw_features(source.header.width, SEARCH_FEATURES, seed) for seed in seeds}
@@ -102,7 +108,10 @@ def random_subset_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Step down through the feature counts by dropping the weakest features instead of random ones."""
+    """See how far chosen features beat drawn ones, by keeping only the strongest at each smaller count.
+
+    One row per fold and feature count, with the surviving `column_nos` and their held-out accuracy.
+    """
     source = spectra_csv(spark, data_dir)
     check_feature_counts(source.header.width, FEATURE_COUNTS)
     return eliminate_features(read_samples(source), FEATURE_COUNTS)

@@ -2,12 +2,11 @@
 
 Each write goes to a folder of its own and counts only once Spark has marked it `_SUCCESS`. Nothing
 is renamed, overwritten or deleted, so a stopped write is invisible, readers are never disturbed,
-and object stores are as safe as HDFS. Writing a version again, as a replayed batch does, changes
-nothing, because readers take one folder per version. A table has one writer at a time.
+and object stores are as safe as HDFS. Writing a version again, as a replayed batch does, doubles
+nothing, because readers take only its last complete attempt. A table has one writer at a time.
 """
 
 import re
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from foldwise.workspace import find_paths, small_table
 
-_COMMITTED = re.compile(r"(?P<folder>.*/v(?P<version>\d+)-[0-9a-f]+\.\w+)/_SUCCESS")
+_COMMITTED = re.compile(r"(?P<folder>.*/v(?P<version>\d+)-\d+\.\w+)/_SUCCESS")
 
 
 class AppendTable:
@@ -34,9 +33,10 @@ class AppendTable:
 
     def append(self, rows: DataFrame, version: int, kind: str = "rows", **options) -> None:
         """Commit the rows as one version. `options` go to the Parquet writer."""
-        folder = f"{self.path}/v{version:012d}-{uuid.uuid4().hex}.{kind}"
+        stem = f"{self.path}/v{version:012d}"
+        attempt = len(find_paths(self.spark, f"{stem}-*"))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.options(**options).parquet(folder)
+        writer.options(**options).parquet(f"{stem}-{attempt:06d}.{kind}")
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given version folders, by default of all."""
@@ -55,6 +55,7 @@ class KeyedTable:
 
     An upsert writes only the rows that changed, and a read takes each key's newest row. Every
     `snapshot_every` versions the whole table is written out, which bounds what a read must merge.
+    Folders older than the second newest snapshot are no longer read, and their owner may remove them.
     """
 
     def __init__(
@@ -69,7 +70,7 @@ class KeyedTable:
         return list(self._log.versions())
 
     def upsert(self, changes: DataFrame, version: int) -> None:
-        """Insert or replace the rows by key, as one version above all earlier ones."""
+        """Insert or replace the rows by key, as a new highest version or in place of the highest."""
         changes = changes.withColumn("table_version", F.lit(version).cast("long"))
         earlier = self._live_folders(before=version)
         if len(earlier) < self._snapshot_every:

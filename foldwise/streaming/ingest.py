@@ -41,7 +41,10 @@ def start_ingest(lines: DataFrame, header: Header, folder: str, every: str | Non
 
 
 def stream_spectra_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest the spectra as a stream, and count both written tables by status and class."""
+    """Land the spectra line by line in the tables `samples` and `quarantine`, and return a tally of both.
+
+    One row per fault, and one per class for the `accepted` lines.
+    """
     folder = job_folder(spark, "stream_spectra_ingest", output_dir)
     header = spectra_csv(spark, data_dir).header
     start_ingest(stream_table(spark, data_dir, "spectra_lines"), header, folder).awaitTermination()

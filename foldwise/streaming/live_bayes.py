@@ -50,7 +50,7 @@ def start_training(specimens: DataFrame, width: int, folder: str, every: str | N
 
 
 def stream_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train on the specimens as a stream, and return the last model published."""
+    """Learn naive Bayes from the specimens as they come, and return the latest model: a row per label and feature."""
     folder = job_folder(spark, "stream_naive_bayes", output_dir)
     start_training(stream_table(spark, data_dir, "specimens"), SPECIMEN_WIDTH, folder).awaitTermination()
     return model_table(spark, folder).read_latest()
@@ -79,7 +79,10 @@ def start_scoring(specimens: DataFrame, model: DataFrame, folder: str, every: st
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save a model, then classify the stream with it. A resumed job keeps the saved model."""
+    """Suggest a class for unlabelled specimens as they come, from a naive Bayes model that is saved first.
+
+    A resumed job loads that model again rather than fitting a new one, so all scores stay comparable.
+    """
     folder = job_folder(spark, "stream_scoring", output_dir)
     models = model_table(spark, folder)
     if not models.versions():

@@ -55,7 +55,10 @@ def start_model_metrics(log: DataFrame, folder: str, every: str | None = None) -
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the logged predictions, and return the live metrics per model."""
+    """Watch models' accuracy and F1 firm up while their predictions are still being logged.
+
+    One row per run, feature count, model and grid entry, with the time of its latest prediction.
+    """
     folder = job_folder(spark, "stream_model_metrics", output_dir)
     start_model_metrics(stream_table(spark, data_dir, "fold_predictions"), folder).awaitTermination()
     return metrics_table(spark, folder).read()
@@ -91,7 +94,11 @@ def start_daily_fit_times(fit_log: DataFrame, folder: str, every: str | None = N
 
 
 def stream_daily_fit_times(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the fit log, and return the training time per day and model."""
+    """Account for cluster time as fits are logged: seconds spent per model and UTC day of their start.
+
+    `n_untimed` counts the fits without a usable time, and `n_late` those logged over a day after they
+    began.
+    """
     folder = job_folder(spark, "stream_daily_fit_times", output_dir)
     start_daily_fit_times(stream_table(spark, data_dir, "fit_log"), folder).awaitTermination()
     return days_table(spark, folder).read()
@@ -134,7 +141,10 @@ def start_run_progress(fit_log: DataFrame, runs: DataFrame, folder: str, every:
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the fit log, and return how far every run has come."""
+    """Keep a status board of all runs: fits done out of those planned, and the seconds spent on them.
+
+    `status` is `not_started`, `partial` or `finished`. Fits that no plan asked for are ignored.
+    """
     folder = job_folder(spark, "stream_run_progress", output_dir)
     runs = read_table(spark, data_dir, "study_runs")
     start_run_progress(stream_table(spark, data_dir, "fit_log"), runs, folder).awaitTermination()

@@ -58,10 +58,11 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.read().where("id = value").count() == 8
 
 
-def test_a_load_that_stops_midway_can_be_applied_again(spark, awkward_dir, tmp_path, monkeypatch):
+def test_loads_may_be_incomplete_stopped_or_repeated(spark, awkward_dir, tmp_path, monkeypatch):
     results = WeeklyResults(spark, str(tmp_path))
     first, *later = weekly_loads(read_predictions(spark, awkward_dir)).items()
-    assert results.apply(*first)
+    results.apply(first[0], first[1].where("fold_no = 0"))
+    results.apply(*first)
     before = results.read().toArrow()
 
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
@@ -70,8 +71,8 @@ def test_a_load_that_stops_midway_can_be_applied_again(spark, awkward_dir, tmp_p
     assert_same_rows(results.read(), before)
 
     results = WeeklyResults(spark, str(tmp_path))
-    assert all(results.apply(*load) for load in later)
-    assert not results.apply(*first)
+    for load in (*later, first, *later):
+        results.apply(*load)
     assert_same_rows(results.read(), defined_result(awkward_dir, "report_upsert"))
     with pytest.raises(ValueError, match="older"):
         results.apply(date(2020, 1, 6), first[1])
