@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.keys import STEP
+from foldwise.operators.skew import HotKeys
 from foldwise.operators.summaries import time_summary
 from foldwise.operators.timing import (
     planned_fits,
@@ -12,7 +13,7 @@ from foldwise.operators.timing import (
     time_scaling,
     unfinished,
 )
-from foldwise.sources.logs import is_standard_setting, read_timed_fits
+from foldwise.sources.logs import is_standard_setting, read_timed_fits, timed_fits
 from foldwise.sources.tables import read_table
 
 
@@ -55,4 +56,5 @@ def unfinished_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     unfinished count of a run.
     """
     plans = run_plans(read_table(spark, data_dir, "study_runs"))
-    return unfinished(planned_fits(read_timed_fits(spark, data_dir).where(is_standard_setting()), plans), plans)
+    fit_log = read_table(spark, data_dir, "fit_log").where(is_standard_setting())
+    return unfinished(planned_fits(timed_fits(fit_log), plans, HotKeys.measure(fit_log, ["run_id"])), plans)

@@ -15,6 +15,7 @@ from foldwise.functions.metrics import OUTCOMES, count_metrics
 from foldwise.keys import CANDIDATE, FIT
 from foldwise.operators.incremental import revised_results
 from foldwise.operators.outcomes import bit_counts, outcome_words
+from foldwise.operators.skew import HotKeys
 from foldwise.operators.timing import planned_fits, run_plans
 from foldwise.sources.logs import is_standard_setting, is_timed, valid_predictions
 from foldwise.sources.tables import FIT_FIELDS, read_table, stream_table
@@ -123,14 +124,13 @@ def start_run_progress(fit_log: DataFrame, runs: DataFrame, folder: str, every:
     def advance(new_fits: DataFrame, batch_id: int) -> None:
         new_fits.persist()
         try:
-            gains = planned_fits(new_fits, plans).groupBy("run_id").agg(
-                F.count("*").alias("n_new"), F.sum("fit_seconds").alias("new_seconds")
-            )
+            planned = planned_fits(new_fits, plans, HotKeys.measure(new_fits, ["run_id"]))
+            gains = planned.groupBy("run_id").agg(F.count("*").alias("n_new"), F.sum("fit_seconds").alias("seconds"))
             progress = table.read(before=batch_id + 1).join(gains, "run_id").select(
                 "run_id",
                 "n_planned",
                 (F.col("n_done") + F.col("n_new")).alias("n_done"),
-                (F.col("spent_seconds") + F.col("new_seconds")).alias("spent_seconds"),
+                (F.col("spent_seconds") + F.col("seconds")).alias("spent_seconds"),
             )
             table.upsert(_with_status(progress), batch_id + 1)
         finally:
