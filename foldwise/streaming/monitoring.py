@@ -45,7 +45,8 @@ def start_model_metrics(log: DataFrame, folder: str, every: str | None = None) -
     """
     spark = log.sparkSession
     word_fields = f"{FIT_FIELDS}, word_no long, tp long, fp long, fn long, tn long, latest timestamp_ntz"
-    words, metrics = KeyedTable(spark, f"{folder}/words", word_fields, [*FIT, "word_no"]), metrics_table(spark, folder)
+    words = KeyedTable(spark, f"{folder}/words", word_fields, [*FIT, "word_no"])
+    metrics = metrics_table(spark, folder)
 
     def revise(changed_words: DataFrame, batch_id: int) -> None:
         words.upsert(changed_words, batch_id)
@@ -115,7 +116,8 @@ def start_run_progress(fit_log: DataFrame, runs: DataFrame, folder: str, every:
     """Keep each run's count of finished fits current against its plan.
 
     Version 0 of the table lists every run as not started. Batch `b` adds its new fits to the table as
-    it stood before version `b + 1`, so a replayed batch arrives at the same rows again.
+    it stood before version `b + 1`, so a replayed batch arrives at the same rows again. `runs` is read
+    once per start, so restart the stream for a new run; it enters the table with its first fit.
     """
     plans, table = run_plans(runs), progress_table(fit_log.sparkSession, folder)
     if not table.versions():
@@ -125,14 +127,7 @@ def start_run_progress(fit_log: DataFrame, runs: DataFrame, folder: str, every:
         new_fits.persist()
         try:
             planned = planned_fits(new_fits, plans, HotKeys.measure(new_fits, ["run_id"]))
-            gains = planned.groupBy("run_id").agg(F.count("*").alias("n_new"), F.sum("fit_seconds").alias("seconds"))
-            progress = table.read(before=batch_id + 1).join(gains, "run_id").select(
-                "run_id",
-                "n_planned",
-                (F.col("n_done") + F.col("n_new")).alias("n_done"),
-                (F.col("spent_seconds") + F.col("seconds")).alias("spent_seconds"),
-            )
-            table.upsert(_with_status(progress), batch_id + 1)
+            table.upsert(_advanced(table.read(before=batch_id + 1), planned, plans), batch_id + 1)
         finally:
             new_fits.unpersist()
 
@@ -172,6 +167,14 @@ def _new_fits(fit_log: DataFrame) -> DataFrame:
     return fit_log.mapInArrow(distinct_rows, fit_log.schema).dropDuplicates(list(FIT))
 
 
+def _advanced(progress: DataFrame, new_fits: DataFrame, plans: DataFrame) -> DataFrame:
+    """The rows of the runs that have new fits, with those fits added."""
+    gains = new_fits.groupBy("run_id").agg(F.count("*").alias("n_new"), F.sum("fit_seconds").alias("new_seconds"))
+    runs = gains.join(plans, "run_id").join(progress.drop("n_planned"), "run_id", "left")
+    totals = ["coalesce(n_done, 0) + n_new AS n_done", "coalesce(spent_seconds, 0) + new_seconds AS spent_seconds"]
+    return _with_status(runs.selectExpr("run_id", "n_planned", *totals))
+
+
 def _with_status(progress: DataFrame) -> DataFrame:
     n_done = F.col("n_done")
     status = F.when(n_done == F.col("n_planned"), "finished").when(n_done == 0, "not_started")

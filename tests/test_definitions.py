@@ -14,8 +14,9 @@ from foldwise.plans import (
     sweeps,
     uploads,
 )
+from foldwise.sources.tables import SCHEMAS
 from foldwise.streaming import ingest, live_bayes, monitoring
-from tests.support import assert_same_rows, defined_result, physical_plan
+from tests.support import assert_same_rows, defined_result, physical_plan, write_tables
 
 JOBS = [
     specimens.training_frame,
@@ -94,3 +95,18 @@ def test_on_the_sample_tables(job, spark, data_dir):
 @each_job
 def test_on_awkward_tables_by_the_routes_for_large_data(job, spark, awkward_dir, as_if_large):
     check(job, spark, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        specimens.training_frame,
+        uploads.label_encode,
+        log_metrics.roc_curve,
+        log_reports.comparison_report,
+        log_reports.report_upsert,
+        monitoring.stream_model_metrics,
+    ],
+)
+def test_empty_tables_give_an_empty_result(job, spark, tmp_path):
+    assert job(spark, write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))).isEmpty()

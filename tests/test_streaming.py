@@ -58,6 +58,15 @@ def test_resumed_scoring_keeps_its_model_and_scores_each_specimen_once(spark, tm
         assert_same_rows(live_bayes.stream_scoring(spark, data, output), expected)
 
 
+def test_a_run_that_starts_between_two_restarts_is_followed_too(spark, tmp_path):
+    tables, data, output = awkward_tables(), str(tmp_path / "data"), str(tmp_path / "output")
+    for is_newcomer in (False, True):
+        for name in ("study_runs", "fit_log"):
+            add_file(data, name, [row for row in tables[name] if (row[0] == 3) == is_newcomer])
+        progress = monitoring.stream_run_progress(spark, data, output)
+        assert_same_rows(progress, defined_result(data, "stream_run_progress"))
+
+
 def test_a_model_is_published_after_every_batch(spark, awkward_dir, tmp_path):
     specimens = stream_table(spark, awkward_dir, "specimens", files_per_batch=1)
     live_bayes.start_training(specimens, 64, str(tmp_path)).awaitTermination()

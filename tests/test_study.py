@@ -62,7 +62,7 @@ def test_a_csv_becomes_a_saved_report(spark, csv_path, tmp_path):
     assert re.fullmatch(r".*/result_\d{4}-\d\d-\d\d_[-\d_]+", study.report_path)
     sections = [list(csv.DictReader(path.read_text().splitlines())) for path in tmp_path.glob("result_*/*.csv")]
     assert sorted(int(row["n_features"]) for (row,) in sections) == [3, 12]
-    assert spark.read.parquet(f"{study.report_path}.quarantine").collect() == [(61, "wrong_width", "1,2,cut")]
+    assert spark.read.parquet(f"{tmp_path}/quarantine_*").collect() == [(61, "wrong_width", "1,2,cut")]
     assert study.validations[3].best_model("bayes", "auc").numFeatures == 3
 
 
