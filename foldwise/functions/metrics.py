@@ -10,19 +10,17 @@ from pyspark.sql import functions as F
 # Each confusion count with the (label, prediction) pair that it counts.
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 SCORES = ("raw", "margin")
-SCORE_DECIMALS = 6
 
 
 def ranking_score(kind: str = "raw") -> Column:
-    """The score by which a ROC curve orders samples, rounded so that float noise breaks no tie.
+    """The score by which a ROC curve orders samples.
 
     `raw` is the class-1 score alone, as in MLlib's evaluator. `margin` subtracts the class-0 score,
     which matters for naive Bayes: its raw score mostly reflects how large the features are.
     """
     if kind not in SCORES:
         raise ValueError(f"the score must be one of {SCORES}, not {kind!r}")
-    score = F.col("raw_1") if kind == "raw" else F.col("raw_1") - F.col("raw_0")
-    return F.round(score, SCORE_DECIMALS)
+    return F.col("raw_1") if kind == "raw" else F.col("raw_1") - F.col("raw_0")
 
 
 def is_correct() -> Column:

@@ -20,6 +20,8 @@ from foldwise.operators.ranking import OrderedGroups
 from foldwise.operators.skew import HotKeys
 
 CURVE_POINTS = 1000
+# Scores are compared at this many decimals, so that floating-point noise breaks no tie.
+SCORE_DECIMALS = 6
 
 _LABELS = ("positives", "negatives")
 
@@ -140,7 +142,8 @@ def _score_steps(
     )
 
     def by_score(part: DataFrame) -> DataFrame:
-        return part.select("*", F.posexplode(F.array(*scores)).alias("score_no", "score"))
+        rounded = F.array(*(F.round(kind, SCORE_DECIMALS) for kind in scores))
+        return part.select("*", F.posexplode(rounded).alias("score_no", "score"))
 
     ordinary, hot = HotKeys.measure(predictions, keys, largest_group).split(rows)
     # Shuffling before the scores are exploded moves each prediction once, however many it has.
