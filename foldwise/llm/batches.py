@@ -91,7 +91,7 @@ def row_slices(batches: Iterable[pa.RecordBatch], most: int = SLICE_BYTES) -> It
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Rows that are sorted by numeric keys, rebatched so that no group is cut, with the groups' bounds.
+    """Rows that are sorted by keys, rebatched so that no group is cut, with the groups' bounds.
 
     This serves millions of tiny groups, for which a call of `applyInArrow` each would cost more than the work.
     """
@@ -99,7 +99,7 @@ def whole_groups(
     for batch in batches:
         rows = batch if held is None else pa.concat_batches([held, batch])
         if rows.num_rows:
-            bounds = run_bounds(*(rows[key].to_numpy() for key in keys))
+            bounds = run_bounds(*(rows[key].to_numpy(zero_copy_only=False) for key in keys))
             if len(bounds) > 2:
                 yield rows[: bounds[-2]], bounds[:-1]
             held = rows[bounds[-2] :]

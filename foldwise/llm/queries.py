@@ -1,13 +1,54 @@
 """Each operator applied to a whole table of a data folder, with digests in place of its bulky outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.corpus import read_corpus
+from foldwise.llm.batches import flat_lists
+from foldwise.llm.byte_bpe import BytePairCodec
+from foldwise.llm.corpus import in_fold, read_corpus, vocabulary_path
 from foldwise.llm.jaccard_join import link_documents
+from foldwise.llm.language_id import LanguageIdentifier
+from foldwise.llm.license_templates import BASE_PHRASES
+from foldwise.llm.licenses import scan_licenses
+from foldwise.llm.packing import pack
 from foldwise.llm.repeats import remove_repeats
+from foldwise.llm.token_pieces import token_pieces
+from foldwise.llm.top_k import quantise, top_k
+from foldwise.llm.toxicity import THRESHOLD, ToxicityModel
 from foldwise.operators.skew import use_all_cores
 
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learned from four fifths of them.
+
+    One row per document: `doc_id`, `held_out`, `lang_pred`, the margin as `score`, and `rejected`.
+    """
+    docs, held_out = _documents(spark, data_dir), in_fold(0, 5)
+    guess = LanguageIdentifier.fit(docs.where(~held_out)).predict("text").alias("guess")
+    return docs.select("doc_id", held_out.alias("held_out"), guess).select("doc_id", "held_out", "guess.*")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Encode every document with byte-level BPE and decode its ids again.
+
+    One row per document: `doc_id`, `n_tokens`, and the SHA-256 of the ids and of the decoded bytes.
+    """
+    codec = BytePairCodec.from_file(vocabulary_path("byte_bpe_50k.tiktoken", vocabulary_dir))
+    encoded = _documents(spark, data_dir).select("doc_id", codec.encode("text")["ids"].alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of at least 0.8.
@@ -31,5 +72,70 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_documents(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens.
+
+    One row per piece: its place in its document, the CRC-32 of its ids, and its `sequence_id` and `offset`.
+    """
+    return pack(training_pieces(_documents(spark, data_dir), vocabulary_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_pieces(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of word-level BPE ids that fit a sequence, each with the CRC-32 of its ids."""
+    vocabulary = vocabulary_path("word_bpe_49k.json", vocabulary_dir)
+    pieces = token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, find the ten others with the highest inner product.
+
+    Components are scaled by 1,024 and rounded down, so scores are exact. One row per query and rank.
+    """
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", quantise("embedding", 1024).alias("vector"))
+    return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses that it names or whose notices it holds.
+
+    One row per document. `n_base`, `first_word`, `last_word` and `base_labels` concern the four base phrases
+    alone; `labels` covers all templates, and `score` is the best match's, or 0 without one.
+    """
+
+    def listed(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(f"{matches}.label")), ",")
+
+    found = scan_licenses(_documents(spark, data_dir))
+    return found.withColumn("base", F.filter("matches", lambda match: match["template"] < len(BASE_PHRASES))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        listed("base").alias("base_labels"),
+        listed("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learned from two thirds of the labels.
+
+    One row per document: `doc_id`, `held_out`, `score`, and `predicted`, which is 1 from a score of 0.7.
+    """
+    docs, held_out = _documents(spark, data_dir), in_fold(1, 3)
+    model = ToxicityModel.fit(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_corpus(spark, data_dir, "documents"), "doc_id")
+
+
+def _digest_ids(lists: pa.Array) -> pa.Array:
+    """The SHA-256 of each list as little-endian 32-bit integers."""
+    ids, bounds = flat_lists(lists)
+    parts = np.split(ids.astype("<i4", copy=False), bounds[1:])[:-1]
+    return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
