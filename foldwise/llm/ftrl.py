@@ -15,10 +15,10 @@ class Ftrl:
     Its weight stays exactly 0 until its adjusted gradient sum `z` exceeds `l1`.
     """
 
-    alpha: float = 1.0
-    beta: float = 1.0
-    l1: float = 0.5
-    l2: float = 0.1
+    alpha: float = 8.0
+    beta: float = 0.5
+    l1: float = 0.2
+    l2: float = 0.01
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)

@@ -22,8 +22,8 @@ MIN_MARGIN = 0.02
 
 # Texts are compressed in blocks, or a long one would serve as its own dictionary and hide the differences.
 _BLOCK_BYTES = 2048
-# zstd stores a block raw unless it shrinks. With this run in front, even a short text shows its savings.
-_LEAD_IN = b" " * 64
+# zstd seeks no match in a block's last bytes, and stores it raw unless it shrinks. A run at its end cures both.
+_RUN_OUT = bytes(64)
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
@@ -130,6 +130,6 @@ def _compressed_sizes(texts: pa.Array, compressors: list[zstandard.ZstdCompresso
     content, offsets = _normalise(texts)
     n_blocks = -(-np.diff(offsets) // _BLOCK_BYTES)
     starts = (np.repeat(offsets[:-1], n_blocks) + ranges(0, n_blocks) * _BLOCK_BYTES).tolist()
-    blocks = [_LEAD_IN + content[start:end] for start, end in zip(starts, [*starts[1:], len(content)])]
+    blocks = [content[start:end] + _RUN_OUT for start, end in zip(starts, [*starts[1:], len(content)])]
     sizes = [[len(compressor.compress(block)) for block in blocks] for compressor in compressors]
     return np.add.reduceat(sizes, bounds_of(n_blocks)[:-1], axis=1)

@@ -32,6 +32,8 @@ _MIXES = 2
 _PASSES_PER_MIX = 5
 # A feature is a candidate if its two class frequencies differ by this many standard errors.
 _MIN_EVIDENCE = 3.0
+# A feature's toxic share is judged as if it had also been seen in this many average documents.
+_PRIOR_DOCUMENTS = 4
 
 
 @dataclass(frozen=True)
@@ -137,7 +139,7 @@ def _candidates(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     counts = partial_counts.groupBy("feature").agg(F.sum("n_all").alias("n_all"), F.sum("n_toxic").alias("n_toxic"))
     n_all, n_toxic, share = F.col("n_all"), F.col("n_toxic"), F.lit(toxic_share)
     evidence = F.try_divide(n_toxic - n_all * share, F.sqrt(n_all * share * (1 - share) * (1 - n_all / n_documents)))
-    lead = F.try_divide((n_toxic + share) / (n_all + 1) - share, 1 - share)
+    lead = F.try_divide((n_toxic + _PRIOR_DOCUMENTS * share) / (n_all + _PRIOR_DOCUMENTS) - share, 1 - share)
     strongest = counts.where((n_toxic > 1) & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "feature")
     found = strongest.limit(MAX_FEATURES).select("feature", (lead**2).alias("scale")).toArrow().sort_by("feature")
     return found["feature"].to_numpy(), found["scale"].to_numpy()
