@@ -4,8 +4,9 @@ After Chakraborty, Goldenberg and Koucky (2016). At every step, a walk writes do
 on and moves to the next one or stays, by a random bit that depends only on the step and that character. Walks
 over two texts therefore write the same until an edit, and fall back into step some time after it.
 
-Each fingerprint bit hashes what one walk wrote at one step. The step is chosen by reservoir sampling with shared
-coins: it is uniform over the whole walk, and the same for walks of nearly the same length.
+Each fingerprint bit hashes what one walk wrote at one step, together with the next character, since single ones
+agree too often by chance. The step is chosen by reservoir sampling with shared coins: it is uniform over the
+whole walk, and the same for walks of nearly the same length.
 """
 
 from collections.abc import Iterator
@@ -61,7 +62,8 @@ class EditEmbedding:
             text, at, end = text[going], at[going], end[going]
             if not len(text):
                 break
-            bits[sampled[:, None], text] = mix((step * N_BITS + sampled[:, None]) * _KEYS + keys[at]) & np.uint64(1)
+            seen = keys[at].astype(np.uint64) << np.uint64(16) | keys[np.minimum(at + 1, end - 1)]
+            bits[sampled[:, None], text] = mix(mix(step * N_BITS + sampled)[:, None] ^ seen) & np.uint64(1)
         return bits
 
     def _schedule(self, walk: int) -> Iterator[tuple[int, np.ndarray]]:

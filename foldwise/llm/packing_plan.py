@@ -77,15 +77,15 @@ def _plan_with(counts: Mapping[int, int], capacity: int, n_groups: int, longest_
 def linear_groups(counts: Mapping[int, int], n_groups: int) -> dict[int, deque]:
     """For each rounded size, its `(length, count)` members from the longest down. Groups of one size are joined."""
     cardinality = -(-sum(counts.values()) // n_groups)
-    groups, size, room = defaultdict(deque), 0, 0
+    groups, size, room = defaultdict(Counter), 0, 0
     for length, left in sorted(counts.items(), reverse=True):
         while left:
             if not room:
                 size, room = length, cardinality
             taken = min(left, room)
-            groups[size].append((length, taken))
+            groups[size][length] += taken
             left, room = left - taken, room - taken
-    return groups
+    return {size: deque(members.items()) for size, members in groups.items()}
 
 
 def cheapest_configurations(demands: Mapping[int, int], capacity: int) -> list[tuple[list[int], int]]:
