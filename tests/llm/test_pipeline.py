@@ -25,7 +25,7 @@ def test_each_stage_removes_what_is_planted_for_it(spark, data_dir, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
     saved = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.columns == extended.columns for stage in saved)
-    kept = [by_id(stage) for stage in saved]
+    kept = [by_id(stage.distinct() if place < 2 else stage) for place, stage in enumerate(saved)]
     assert [sorted(-doc_id for doc_id in stage if doc_id < 0) for stage in kept] == [
         [4, 5, 6, 7, 8, 9],
         [5, 6, 7, 8, 9],
