@@ -58,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--seed", type=int, default=defaults.SEED)
     study.add_argument("--fold-method", choices=FOLD_METHODS, default="stratified")
     study.add_argument("--score", choices=SCORES, default="raw", help="what the AUC ranks by")
-    study.add_argument("--parallelism", type=int, help="fits at a time; 1 gives undisturbed timings")
+    study.add_argument("--parallelism", type=int, default=1, help="timed fits at a time; more disturb the times")
     study.add_argument("--resume", metavar="REPORT", help="the name of a stopped study's report")
     study.add_argument("--log-dir", help="a data folder whose log tables receive this run")
     study.set_defaults(command=_study)

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import LinearSVC, MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import PCA, StandardScaler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -32,6 +32,8 @@ SETTINGS = {
 MIN_PARTITION_CELLS = 1_000_000
 MAX_PARTITION_CELLS = 16_000_000
 _ROW_OVERHEAD_CELLS = 32
+# From six partitions on, MLlib adds a shuffle to every step, which only full partitions repay.
+_FEW_PARTITIONS = 5
 # More concurrent fits than this only queue up in Spark's scheduler.
 _MAX_THREADS = 32
 
@@ -61,6 +63,12 @@ class ModelSpec:
         """A private copy of the estimator with a grid entry applied, safe to fit beside others."""
         return self.estimator.copy(self.grid[param_idx])
 
+    def accepts_negative(self) -> bool:
+        """False if a grid entry hands the features straight to a naive Bayes that reads them as counts."""
+        entries = map(self.configured, range(len(self.grid)))
+        firsts = (entry.getStages()[0] if isinstance(entry, Pipeline) else entry for entry in entries)
+        return not any(isinstance(first, NaiveBayes) and first.getModelType() != "gaussian" for first in firsts)
+
 
 def standard_models(n_features: int, seed: int = defaults.SEED) -> list[ModelSpec]:
     """Naive Bayes, a random forest, a linear SVM and a perceptron, at their standard settings."""
@@ -88,30 +96,36 @@ def standard_model(name: str, n_features: int) -> ModelSpec:
     return standard_models(n_features)[defaults.MODEL_NAMES.index(name)]
 
 
+def training_partitions(samples: Samples) -> int:
+    """How many partitions to train on. It follows from the data alone, so every cluster fits the same models."""
+    cells = max(1, samples.size * (samples.width + _ROW_OVERHEAD_CELLS))
+    return max(min(_FEW_PARTITIONS, cells // MIN_PARTITION_CELLS), math.ceil(cells / MAX_PARTITION_CELLS))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Samples as checkpointed MLlib vectors, and how many fits on them the cluster has room for."""
+    """Samples as checkpointed MLlib vectors."""
 
     rows: DataFrame
     size: int
-    concurrent_fits: int
 
     @classmethod
-    def build(cls, samples: Samples, n_fits: int = 1, partitions: int | None = None) -> "TrainingSet":
-        """Lay the samples out for `n_fits` fits.
-
-        Forests and perceptrons depend on where each row lies, so rows are placed and sorted by id.
-        The partition count follows the data's size and the cores that the fits can share; pass
-        `partitions` to get identical models from clusters of different sizes.
-        """
-        cores = samples.rows.sparkSession.sparkContext.defaultParallelism
-        cells = max(1, samples.size * (samples.width + _ROW_OVERHEAD_CELLS))
-        if partitions is None:
-            worthwhile = min(cores // n_fits, cells // MIN_PARTITION_CELLS)
-            partitions = max(worthwhile, math.ceil(cells / MAX_PARTITION_CELLS))
-        placed = samples.rows.repartition(partitions, F.xxhash64("row_id")).sortWithinPartitions("row_id")
-        rows = as_vectors(placed.withColumn("label", F.col("label").cast("double")))
-        return cls(materialize(rows), samples.size, max(1, cores // partitions))
+    def build(cls, samples: Samples) -> "TrainingSet":
+        """Lay the samples out by id, because forests and perceptrons depend on where each row lies."""
+        placed = samples.rows.repartition(training_partitions(samples), "row_id").sortWithinPartitions("row_id")
+        return cls.as_placed(replace(samples, rows=placed))
+
+    @classmethod
+    def as_placed(cls, samples: Samples) -> "TrainingSet":
+        """Store samples that are laid out already, without a shuffle."""
+        rows = as_vectors(samples.rows.withColumn("label", F.col("label").cast("double")))
+        return cls(materialize(rows), samples.size)
+
+    @property
+    def concurrent_fits(self) -> int:
+        """How many untimed jobs on these rows the cluster has cores for."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(1, cores // max(1, self.rows.rdd.getNumPartitions()))
 
 
 def run_side_by_side(spark: SparkSession, work: Callable, items: Iterable, limit: int) -> list:
@@ -125,7 +139,7 @@ def run_side_by_side(spark: SparkSession, work: Callable, items: Iterable, limit
 def fit_on_all(samples: Samples, models: Sequence[ModelSpec]) -> dict[str, Model]:
     """Fit each model's first grid entry on all the samples."""
     samples.require(1)
-    training = TrainingSet.build(samples, len(models))
+    training = TrainingSet.build(samples)
     fitted = run_side_by_side(
         samples.rows.sparkSession,
         lambda spec: spec.configured(0).fit(training.rows),

@@ -53,20 +53,24 @@ class FoldPlan:
 def deal(
     rows: DataFrame, strata: Sequence[str], repeat_no: Column, plan: FoldPlan, largest_stratum: int
 ) -> DataFrame:
-    """Add `fold_no`: each stratum is shuffled by a hash of `row_id` and dealt out in turn.
+    """Add `fold_no`: each stratum is shuffled by a hash of `row_id` and dealt out in turn."""
+    placed = shuffle_within(rows, strata, seeded_hash(plan.seed, repeat_no, "row_id"), largest_stratum)
+    return placed.select(*rows.columns, ((F.col("place") - 1) % plan.n_folds).cast("int").alias("fold_no"))
 
-    A stratum too large for one task is sliced by the hash's leading digits, which keeps its order.
+
+def shuffle_within(rows: DataFrame, keys: Sequence[str], digest: Column, largest_group: int) -> DataFrame:
+    """Add `place`: each row's position in its group, from 1, by a hexadecimal digest and then by `row_id`.
+
+    A group too large for one task is sliced by the digest's leading digits, which keeps its order.
     """
-    hashed = rows.withColumn("digest", seeded_hash(plan.seed, repeat_no, "row_id"))
-    order = ["digest", "row_id"]
-    n_slices = largest_stratum / group_row_limit(rows.sparkSession)
+    hashed, order = rows.withColumn("digest", digest), ["digest", "row_id"]
+    n_slices = largest_group / group_row_limit(rows.sparkSession)
     if n_slices > 1:
         leading = F.substring("digest", 1, math.ceil(math.log(n_slices, 16)))
-        groups = OrderedGroups.sliced_by(hashed, strata, order, leading)
+        groups = OrderedGroups.sliced_by(hashed, keys, order, leading)
     else:
-        groups = OrderedGroups.whole(hashed, strata, order)
-    fold_no = ((F.col("place") - 1) % plan.n_folds).cast("int")
-    return groups.ranked("place").select(*rows.columns, fold_no.alias("fold_no"))
+        groups = OrderedGroups.whole(hashed, keys, order)
+    return groups.ranked("place").select(*rows.columns, "place")
 
 
 def assign_folds(samples: Samples, plan: FoldPlan) -> DataFrame:
@@ -78,18 +82,26 @@ def assign_folds(samples: Samples, plan: FoldPlan) -> DataFrame:
     return deal(rows, ["repeat_no", "label"], F.col("repeat_no"), plan, max(samples.counts))
 
 
-def with_folds(samples: Samples, plan: FoldPlan) -> Samples:
+def with_folds(samples: Samples, plan: FoldPlan, partitions: int | None = None) -> Samples:
     """Give the samples a column `folds` that holds their fold in each repeat.
 
-    Refuses data that would leave a fold without one of the labels.
+    Refuses data that would leave a fold without one of the labels. With `partitions`, the rows are also
+    placed and sorted by id. That takes one shuffle of the features, which the join with the folds shares.
     """
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.repartition(partitions, "row_id") if partitions else rows
+
     if plan.method == "stratified":
-        return attach_folds(samples, _by_sample(assign_folds(samples, plan), "repeat_no", plan.n_repeats))
-    filled = assign_folds(samples, plan).select("repeat_no", "fold_no", "label").distinct().count()
-    if filled < 2 * plan.n_folds * plan.n_repeats:
-        raise UnusableData("a random fold lacks one of the labels; use stratified folds or more samples")
-    folds = F.transform(_numbers(plan.n_repeats), lambda repeat_no: _random_fold(plan, repeat_no))
-    return replace(samples, rows=samples.rows.withColumn("folds", folds))
+        folds = _by_sample(assign_folds(samples, plan), "repeat_no", plan.n_repeats)
+        rows = attach_folds(replace(samples, rows=placed(samples.rows)), placed(folds)).rows
+    else:
+        filled = assign_folds(samples, plan).select("repeat_no", "fold_no", "label").distinct().count()
+        if filled < 2 * plan.n_folds * plan.n_repeats:
+            raise UnusableData("a random fold lacks one of the labels; use stratified folds or more samples")
+        folds = F.transform(_numbers(plan.n_repeats), lambda repeat_no: _random_fold(plan, repeat_no))
+        rows = placed(samples.rows).withColumn("folds", folds)
+    return replace(samples, rows=rows.sortWithinPartitions("row_id") if partitions else rows)
 
 
 def with_nested_folds(samples: Samples, plan: FoldPlan) -> Samples:

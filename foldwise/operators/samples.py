@@ -79,29 +79,29 @@ def has_class() -> Column:
     return F.col("class_name").isNotNull() & (F.col("class_name") != "")
 
 
-def feature_fault(width: int) -> Column:
+def feature_fault(width: int, signed: bool = False) -> Column:
     """Why a row's `features` cannot be used, or null if they can.
 
-    Negative values are refused because multinomial naive Bayes reads features as counts.
+    Unless `signed`, negative values are refused, because multinomial naive Bayes reads features as counts.
     """
     features = F.col("features")
     return (
         F.when(features.isNull(), "no_features")
         .when(F.size(features) != width, "wrong_width")
         .when(~all_finite(features), "not_finite")
-        .when(F.array_min(features) < 0, "negative")
+        .when(F.lit(not signed) & (F.array_min(features) < 0), "negative")
     )
 
 
-def typed_samples(table: DataFrame, width: int, positive_class: str | None = None) -> Samples:
+def typed_samples(table: DataFrame, width: int, positive_class: str | None = None, signed: bool = False) -> Samples:
     """The samples of a table `(row_id, class_name, features)`. `refused_rows` gives the rest."""
-    return label_samples(table.where(has_class() & feature_fault(width).isNull()), width, positive_class)
+    return label_samples(table.where(has_class() & feature_fault(width, signed).isNull()), width, positive_class)
 
 
-def refused_rows(table: DataFrame, samples: Samples) -> DataFrame:
+def refused_rows(table: DataFrame, samples: Samples, signed: bool = False) -> DataFrame:
     """The rows that `typed_samples` left out, whole, with `reason` and the offending `feature_idx`."""
     reason = F.coalesce(
-        feature_fault(samples.width),
+        feature_fault(samples.width, signed),
         F.when(~has_class(), "no_class").when(~F.col("class_name").isin(*samples.classes), "extra_class"),
     )
 
@@ -121,10 +121,12 @@ def samples_from_columns(
     target: str = TARGET_COLUMN,
     feature_columns: Sequence[str] | None = None,
     positive_class: str | None = None,
+    signed: bool = False,
 ) -> Samples:
     """The samples of a table with one column per feature; by default all but the id and target.
 
-    There is no quarantine here, so any row that cannot be trained on is an error.
+    There is no quarantine here, so any row that cannot be trained on is an error. Pass `signed` if
+    the models accept negative values.
     """
     if feature_columns is None:
         feature_columns = [name for name in table.columns if name not in (id_column, target)]
@@ -136,8 +138,8 @@ def samples_from_columns(
             f"array({values}) AS features",
         )
     )
-    samples = typed_samples(packed, len(feature_columns), positive_class)
-    reasons = dict(refused_rows(packed, samples).groupBy("reason").count().collect())
+    samples = typed_samples(packed, len(feature_columns), positive_class, signed)
+    reasons = dict(refused_rows(packed, samples, signed).groupBy("reason").count().collect())
     if reasons:
         raise UnusableData(f"some rows cannot be trained on: {reasons}")
     samples.require(1)

@@ -105,7 +105,9 @@ def time_summary(fits: DataFrame, scope: Sequence[str]) -> DataFrame:
     return summary.withColumn("t5", mean_spread_text(F.col("t5_mean"), F.col("t5_std")))
 
 
-def study_report(fold_metrics: DataFrame, fits: DataFrame, draws: DataFrame, scope: Sequence[str]) -> DataFrame:
+def study_report(
+    fold_metrics: DataFrame, fits: DataFrame, draws: DataFrame, scope: Sequence[str], metrics: Sequence[str] = METRICS
+) -> DataFrame:
     """The report: per model, its features, its times and each metric's value in every repeat.
 
     `scope` includes `n_features`. `draws` has one row per scope with `feature_names`, `draw_seconds`
@@ -113,9 +115,9 @@ def study_report(fold_metrics: DataFrame, fits: DataFrame, draws: DataFrame, sco
     """
     model = [*scope, "model_name"]
     quality = (
-        best_by_repeat(fold_metrics, scope)
+        best_by_repeat(fold_metrics, scope, metrics)
         .groupBy(*model)
-        .agg(*(ordered_list(name, "repeat_no").alias(name) for name in METRICS))
+        .agg(*(ordered_list(denoised(F.col(name)), "repeat_no").alias(name) for name in metrics))
     )
     described = draws.select(
         *scope,
@@ -128,7 +130,7 @@ def study_report(fold_metrics: DataFrame, fits: DataFrame, draws: DataFrame, sco
         described.hint("merge"), list(scope), "left"
     )
     times = ["t1", "t2", "t4", "t5_mean", "t5_std", "t5"]
-    return joined.select(*model, F.lit(NO_PARAMS).alias("params"), "features", *times, *METRICS)
+    return joined.select(*model, F.lit(NO_PARAMS).alias("params"), "features", *times, *metrics)
 
 
 def _deviation(name: str) -> Column:

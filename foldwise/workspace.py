@@ -6,7 +6,8 @@ executor then costs only its running tasks, and a job leaves nothing behind in m
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -47,13 +48,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_by(rows: DataFrame, column: str) -> DataFrame:
-    """Like `materialize`, but as a partitioned table, so that each value of a column can be read alone."""
+def materialize_by(rows: DataFrame, column: str, **options) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, so that each column and each value of one can be read alone."""
     folder = job_folder(rows.sparkSession, f"by-{column}")
-    rows.write.partitionBy(column).parquet(folder)
+    rows.write.partitionBy(column).options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Settings, timings or column names as a DataFrame. Arrow spares it any Python task."""
     fields = StructType.fromDDL(schema)
@@ -69,6 +83,23 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or ())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file on any file system, or renew it. Readers see the old text or the new, never a part."""
+    context = spark.sparkContext
+    hadoop, configuration = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    target = hadoop.Path(path)
+    files = hadoop.FileContext.getFileContext(target.getFileSystem(configuration).getUri(), configuration)
+    draft = hadoop.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+    stream = draft.getFileSystem(configuration).create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    replacing = context._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    files.rename(draft, target, replacing)
+
+
 def utc_now() -> datetime:
     """The current time as every table and report name holds it: in UTC, without a zone."""
     return datetime.now(timezone.utc).replace(tzinfo=None)

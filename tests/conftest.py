@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from foldwise.operators.skew import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
+from foldwise.workspace import settings
 from tests.awkward_data import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

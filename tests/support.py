@@ -3,7 +3,6 @@
 import hashlib
 import math
 import uuid
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -85,23 +84,20 @@ def _same(found, wanted):
     return type(found) is type(wanted) and found == wanted
 
 
-@contextmanager
-def settings(spark, values):
-    """Apply session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def job_ids_of(spark, work):
+    """The result of `work()`, and the ids of the Spark jobs that it ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted by a test")
+    try:
+        return work(), context.statusTracker().getJobIdsForGroup(group)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def dealt_folds(row_ids, labels, repeat_no=0, n_folds=5, seed=42):
     """Each sample's stratified fold."""
     digests = [hashlib.md5(f"{seed}:{repeat_no}:{row_id}".encode()).hexdigest() for row_id in row_ids]

@@ -1,5 +1,8 @@
+from datetime import timedelta
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, NaiveBayesModel, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -10,7 +13,7 @@ from foldwise import FoldPlan, ModelSpec, Validator, standard_models, typed_samp
 from foldwise.operators.classifiers import TrainingSet
 from foldwise.operators.folds import with_folds
 from foldwise.sources.tables import SCHEMAS
-from foldwise.workspace import small_table
+from foldwise.workspace import small_table, utc_now
 from tests.support import assert_same_rows, bayes_scores, dealt_folds, mean_metrics, sample_arrays, two_classes
 
 ROWS = two_classes(150, 6)
@@ -82,6 +85,39 @@ def test_a_forest_does_not_depend_on_the_inputs_layout(spark, either_route):
     assert_same_rows(validator.out_of_fold(samples_of(spark)), validator.out_of_fold(samples_of(spark, ROWS[::-1], 5)))
 
 
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    features = "transform(sequence(1, 500), n -> pmod(hash(id, n), 100) + 5D * (id % 2)) AS features"
+    samples = typed_samples(spark.range(4200).selectExpr("id AS row_id", "string(id % 2) AS class_name", features), 500)
+    validator = Validator([ModelSpec("forest", RandomForestClassifier(numTrees=3, maxDepth=2, seed=1))], FoldPlan(2))
+    scores = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scores.append(validator.out_of_fold(samples))
+    assert_same_rows(*scores)
+
+
+def test_a_timed_fit_runs_beside_no_other_fit_and_no_evaluator(spark):
+    fits_begun, evaluations_begun = [], []
+
+    class WatchedBayes(NaiveBayes):
+        def _fit(self, dataset):
+            fits_begun.append(utc_now())
+            return super()._fit(dataset)
+
+    class WatchedEvaluator(MulticlassClassificationEvaluator):
+        def _evaluate(self, dataset):
+            evaluations_begun.append(utc_now())
+            return super()._evaluate(dataset)
+
+    models = [ModelSpec(name, WatchedBayes()) for name in ("one", "other")]
+    validation = Validator(models, FoldPlan(3), evaluators={"own": WatchedEvaluator()}).run(samples_of(spark))
+    assert (len(fits_begun), len(evaluations_begun)) == (8, 6)
+    for fit in validation.fit_times.collect():
+        ended = fit.started_at + timedelta(seconds=fit.fit_seconds)
+        assert sum(fit.started_at <= begun < ended for begun in fits_begun) == 1
+        assert ended <= min(*evaluations_begun, *fits_begun[6:])
+
+
 def test_a_held_out_sample_does_not_influence_its_folds_scores(spark):
     validator = Validator([ModelSpec("bayes", NaiveBayes())])
     before = sorted(validator.out_of_fold(samples_of(spark)).collect())
