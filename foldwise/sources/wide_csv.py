@@ -4,6 +4,7 @@ Lines are read as text and split into one array, because a schema of ten thousan
 Spark far longer to plan than the data takes to read.
 """
 
+import hashlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -18,7 +19,8 @@ from foldwise.functions.csv_text import number_list, split_plain, split_quoted
 from foldwise.functions.numbers import is_finite
 from foldwise.operators.samples import Samples, label_samples
 from foldwise.operators.skew import join_side, use_all_cores
-from foldwise.workspace import materialize, small_table
+from foldwise.sources.tables import wide_row_options
+from foldwise.workspace import materialize, materialize_by, small_table
 
 OK = "ok"
 
@@ -46,6 +48,10 @@ class Header:
     def width(self) -> int:
         return len(self.names) - 1
 
+    def digest(self) -> str:
+        """A short text that differs between headers."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()
+
     def names_at(self, positions: Iterable[int]) -> list[str]:
         """The names of the features at the given positions in a sample."""
         names = self.feature_names
@@ -71,58 +77,61 @@ class CsvLines:
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How a CSV file is laid out. With `has_ids`, its first column holds unique integer row ids."""
+    """How a CSV file is laid out. With `has_ids`, its first column holds unique integer row ids.
+
+    With `crlf`, a line may end in CR LF as well as in LF. Without it, a CR is data.
+    """
 
     target: str = TARGET_COLUMN
     quoted: bool = True
     has_ids: bool = False
+    crlf: bool = True
 
 
 def read_csv(spark: SparkSession, path: str, layout: CsvFormat = CsvFormat()) -> CsvLines:
     """Read a CSV file, or a folder of parts in name order, whose first non-empty line is the header.
 
-    Blank lines and repeats of the header, as at the top of each part, are skipped. Without an id
-    column a line's id is its line number, which does not depend on how Spark splits the files.
+    Every part may begin with the header. All other lines are data, even blank ones and further copies of
+    the header, so that each is accounted for. Without an id column a line's id is its line number,
+    which does not depend on how Spark splits the files.
     """
-    text = spark.read.text(path, lineSep="\n")
-    header_line = _first_line(spark, text.inputFiles())
+    raw = spark.read.text(path, lineSep="\n")
     line = F.col("value")
-    if header_line.endswith("\r"):
-        header_line, line = header_line[:-1], F.regexp_replace(line, r"\r\z", "")
+    if layout.crlf:
+        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    header_line = _first_line(spark, raw.inputFiles(), line)
     split = split_quoted if layout.quoted else split_plain
     names = small_table(spark, [(header_line,)], "value string").select(split(F.col("value"))).first()[0]
     if names is None:
         raise UnusableData(f"the header of {path} has broken quoting")
 
-    is_data = ~line.isin("", header_line)
-    if layout.has_ids:
-        names = names[1:]
-        parts = F.split(line, ",", 2)
-        row_id = F.btrim(parts[0], F.lit('"')).try_cast("long")
-        line = F.coalesce(F.get(parts, 1), F.lit(""))
-    else:
-        text, row_id = _with_line_numbers(text), F.col("line_no")
-    lines = text.where(is_data).select(row_id.alias("row_id"), line.alias("line_text"))
-    return CsvLines(Header(tuple(names), layout.target, layout.quoted), lines)
+    text = raw.select(line.alias("value"), "_metadata.file_path", "_metadata.file_block_start")
+    lines = _lines_with_ids(text, header_line) if layout.has_ids else _numbered_lines(text, header_line)
+    return CsvLines(Header(tuple(names[layout.has_ids :]), layout.target, layout.quoted), lines)
 
 
-def write_csv(source: CsvLines, path: str) -> CsvFormat:
-    """Write the lines, each behind its id, as a new folder of parts of which the first is the header.
+def write_csv(source: CsvLines, path: str, has_ids: bool = True) -> CsvFormat:
+    """Write the lines as a new folder of compressed parts, of which the first is the header.
 
-    Returns the layout with which `read_csv` gives the same lines back.
+    Each line stands behind its id; without `has_ids`, the lines are sorted by it instead. Returns the
+    layout with which `read_csv` gives the same lines back.
     """
     header = source.header
     names = ['"' + name.replace('"', '""') + '"' if header.quoted else name for name in header.names]
-    first = small_table(source.lines.sparkSession, [(",".join(["row_id", *names]),)], "value string")
-    first.union(source.lines.select(F.concat_ws(",", "row_id", "line_text"))).write.text(path)
-    return CsvFormat(header.target, header.quoted, has_ids=True)
+    if has_ids:
+        names, lines = ["row_id", *names], source.lines.select(F.concat_ws(",", "row_id", "line_text"))
+    else:
+        lines = source.lines.orderBy("row_id").select("line_text")
+    first = small_table(lines.sparkSession, [(",".join(names),)], "value string")
+    first.union(lines).write.text(path, compression="gzip")
+    return CsvFormat(header.target, header.quoted, has_ids, crlf=False)
 
 
-def parse_lines(lines: DataFrame, header: Header) -> DataFrame:
+def parse_lines(lines: DataFrame, header: Header, signed: bool = False) -> DataFrame:
     """Add `class_name`, `features`, `feature_sum` and `status`: why a line is unusable, or else null.
 
-    Store the result before filtering on it, or Spark will parse once for the filter and once more
-    for the rows that pass.
+    Negative features are usable only if `signed`. Store the result before filtering on it, or Spark
+    will parse once for the filter and once more for the rows that pass.
     """
     line = F.col("line_text")
     cut = _cut_plain(line, header)
@@ -133,7 +142,7 @@ def parse_lines(lines: DataFrame, header: Header) -> DataFrame:
         F.when(F.isnull("cut.fits"), "bad_quoting")
         .when(~F.col("cut.fits"), "wrong_width")
         .when(~(is_complete & is_finite("numbers.lowest") & is_finite("numbers.highest")), "bad_number")
-        .when(F.col("numbers.lowest") < 0, "negative")
+        .when(F.lit(not signed) & (F.col("numbers.lowest") < 0), "negative")
         .when(F.col("cut.class_name") == "", "no_class")
         .when(F.isnull("row_id"), "no_id")
     )
@@ -147,18 +156,18 @@ def parse_lines(lines: DataFrame, header: Header) -> DataFrame:
     )
 
 
-def read_samples(source: CsvLines, positive_class: str | None = None) -> Samples:
+def read_samples(source: CsvLines, positive_class: str | None = None, signed: bool = False) -> Samples:
     """The samples of a data set, parsed once. Unusable lines are left out."""
-    parsed = materialize(_parse(source).drop("line_text"))
-    return label_samples(parsed.where(F.isnull("status")), source.header.width, positive_class)
+    parsed = _parse_and_store(source, signed, "line_text")
+    return label_samples(parsed.where("is_readable"), source.header.width, positive_class)
 
 
-def sort_lines(source: CsvLines, positive_class: str | None = None) -> tuple[Samples, DataFrame]:
+def sort_lines(source: CsvLines, positive_class: str | None = None, signed: bool = False) -> tuple[Samples, DataFrame]:
     """The samples of a data set, and all its parsed lines, whose `status` is `ok` for a sample."""
-    parsed = materialize(_parse(source))
-    samples = label_samples(parsed.where(F.isnull("status")), source.header.width, positive_class)
+    parsed = _parse_and_store(source, signed)
+    samples = label_samples(parsed.where("is_readable"), source.header.width, positive_class)
     by_class = F.when(F.col("class_name").isin(*samples.classes), OK).otherwise("extra_class")
-    return samples, parsed.withColumn("status", F.coalesce("status", by_class))
+    return samples, parsed.withColumn("status", F.coalesce("status", by_class)).drop("is_readable")
 
 
 def refused_lines(sorted_lines: DataFrame) -> DataFrame:
@@ -166,8 +175,11 @@ def refused_lines(sorted_lines: DataFrame) -> DataFrame:
     return sorted_lines.where(F.col("status") != OK).select("row_id", "status", "line_text")
 
 
-def _parse(source: CsvLines) -> DataFrame:
-    return parse_lines(use_all_cores(source.lines, "row_id"), source.header)
+def _parse_and_store(source: CsvLines, signed: bool, *unwanted: str) -> DataFrame:
+    """The parse as a table in which ids and classes can be read without the features or the text."""
+    parsed = parse_lines(use_all_cores(source.lines, "row_id"), source.header, signed).drop(*unwanted)
+    flagged = parsed.withColumn("is_readable", F.isnull("status"))
+    return materialize_by(flagged, "is_readable", **wide_row_options(source.header.width))
 
 
 def _cut_plain(line: Column, header: Header) -> Column:
@@ -197,23 +209,38 @@ def _cut_quoted(line: Column, header: Header) -> Column:
     return F.transform(F.array(split_quoted(line)), parts)[0]
 
 
-def _first_line(spark: SparkSession, files: list[str]) -> str:
+def _first_line(spark: SparkSession, files: list[str], line: Column) -> str:
     for file in sorted(files):
-        first = spark.read.text(unquote(file), lineSep="\n").where(~F.col("value").isin("", "\r")).first()
+        first = spark.read.text(unquote(file), lineSep="\n").where(line != "").select(line).first()
         if first:
-            return first.value
+            return first[0]
     raise UnusableData("the CSV has no header")
 
 
-def _with_line_numbers(text: DataFrame) -> DataFrame:
-    """Number the lines from 0, counting within each file split and adding the splits before it."""
+def _lines_with_ids(text: DataFrame, header_line: str) -> DataFrame:
+    """Lines that bring their own ids need no order: one copy of the header per file is not data."""
+    is_header = F.col("value") == header_line
+    copies = materialize(text.where(is_header).groupBy("file_path", "value").count().where("count > 1"))
+    surplus = copies.select("value", F.explode(F.sequence(F.lit(2), "count"))).select("value")
+    parts = F.split("value", ",", 2)
+    row_id = F.btrim(parts[0], F.lit('"')).try_cast("long")
+    line = F.coalesce(F.get(parts, 1), F.lit(""))
+    return text.where(~is_header).select("value").union(surplus).select(row_id.alias("row_id"), line.alias("line_text"))
+
+
+def _numbered_lines(text: DataFrame, header_line: str) -> DataFrame:
+    """Number the lines from 0, counting within each file split and adding the splits before it.
+
+    Spark may split the files differently in every scan, so they are scanned once and stored.
+    """
     split = ["file_path", "file_block_start"]
-    placed = text.select(
-        "value", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("serial")
-    )
-    sizes = placed.groupBy(*split).agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-    # This window sees one row per split: no more than the list from which Spark planned the scan.
-    lines_before = F.sum("size").over(Window.orderBy(*split)) - F.col("size")
-    shifts = materialize(sizes.select(*split, (lines_before - F.col("first")).alias("shift")))
-    numbered = placed.join(join_side(shifts, shifts.count()), split)
-    return numbered.select("value", (F.col("serial") + F.col("shift")).alias("line_no"))
+    placed = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
+    opening = F.min(F.when(F.col("value") != "", F.col("serial"))).alias("opening")
+    sizes = placed.groupBy(*split).agg(F.count("*").alias("size"), F.min("serial").alias("first"), opening)
+    # These windows see one row per split: no more than the list from which Spark planned the scan.
+    shift = F.sum("size").over(Window.orderBy(*split)) - F.col("size") - F.col("first")
+    opening_no = F.min(F.col("opening") + F.col("shift")).over(Window.partitionBy("file_path"))
+    shifts = materialize(sizes.withColumn("shift", shift).select(*split, "shift", opening_no.alias("opening_no")))
+    numbered = placed.join(join_side(shifts, shifts.count()), split).withColumn("row_id", F.expr("serial + shift"))
+    is_data = (F.col("row_id") != F.col("opening_no")) | (F.col("value") != header_line)
+    return numbered.where(is_data).select("row_id", F.col("value").alias("line_text"))

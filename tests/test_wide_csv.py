@@ -4,7 +4,8 @@ from foldwise import CsvFormat, UnusableData, read_csv, read_samples
 from foldwise.plans.spectra import feature_subset, load_csv
 from foldwise.sources.datasets import spectra_csv
 from foldwise.sources.wide_csv import CsvLines, Header, write_csv
-from tests.support import assert_same_rows, defined_result, records, settings, write_tables
+from foldwise.workspace import settings
+from tests.support import assert_same_rows, defined_result, records, write_tables
 
 TINY = """id,f0,f.1,f2,Class
 1,0.5,1.0,2.0,sick
@@ -76,6 +77,25 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path, split_bytes,
     assert sorted(found) == [(number, f"{number},c") for number in range(300) if number % 100]
 
 
+@pytest.mark.parametrize("first, then", [(3000, 1700), (1700, 1 << 20)])
+def test_no_line_is_lost_when_the_splits_change_before_the_action(spark, tmp_path, first, then):
+    path = saved(tmp_path, "\n".join(["n,Class", *(f"{number},c" for number in range(1, 2000))]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": first, "spark.sql.files.openCostInBytes": 0}):
+        lines = read_csv(spark, path).lines
+        spark.conf.set("spark.sql.files.maxPartitionBytes", then)
+        assert sorted(lines.collect()) == [(number, f"{number},c") for number in range(1, 2000)]
+
+
+@pytest.mark.parametrize("has_ids", [False, True])
+def test_every_line_is_accounted_for_whatever_its_ending(spark, tmp_path, has_ids):
+    path = saved(tmp_path, "id,a,Class\n1,1,x\n2,2,x\r\n\r\nid,a,Class\r\n5,3,y\n\n7,4,y\r\n")
+    statuses = load_csv(spark, path, f"{tmp_path}/out", CsvFormat(has_ids=has_ids)).collect()
+    samples = sorted((row.row_id, row.class_name) for row in statuses if row.status == "ok")
+    assert samples == [(1, "x"), (2, "x"), (5, "y"), (7, "y")] and len(statuses) == 7
+    refused = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    assert sorted(row.line_text for row in refused) == ["", "", "a,Class" if has_ids else "id,a,Class"]
+
+
 def test_a_line_without_a_readable_id_is_quarantined(spark, tmp_path):
     path = saved(tmp_path, TINY + "six,1,1,1,sick\n")
     statuses = load_csv(spark, path, f"{tmp_path}/out", CsvFormat(has_ids=True))
