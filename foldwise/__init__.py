@@ -10,7 +10,7 @@ from foldwise.operators.evaluation import evaluate
 from foldwise.operators.folds import FoldPlan, assign_folds
 from foldwise.operators.samples import Samples, samples_from_columns, samples_from_vectors, typed_samples
 from foldwise.operators.validation import Validation, Validator
-from foldwise.plans.study import Study, run_study
+from foldwise.plans.study import Study, TypedTable, run_study
 from foldwise.sources.wide_csv import CsvFormat, read_csv, read_samples
 
 __all__ = [
@@ -19,6 +19,7 @@ __all__ = [
     "ModelSpec",
     "Samples",
     "Study",
+    "TypedTable",
     "UnusableData",
     "Validation",
     "Validator",

@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 from foldwise.functions.numbers import is_duration, is_finite
 from foldwise.keys import FIT
 from foldwise.sources.tables import SCHEMAS, read_table
-from foldwise.workspace import utc_now
+from foldwise.workspace import find_paths, utc_now
+
+LOG_TABLES = ("study_runs", "feature_draws", "fit_log", "fold_predictions")
 
 
 @dataclass(frozen=True)
@@ -21,12 +23,17 @@ class RunLog:
     """Appends one run to the log tables of a data folder. A folder takes one writer at a time."""
 
     data_dir: str
-    started_at: datetime
-
-    @property
-    def run_id(self) -> int:
-        """The start time in microseconds, so that later runs have larger ids."""
-        return (self.started_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+    run_id: int
+
+    @classmethod
+    def begin(cls, spark: SparkSession, data_dir: str, started_at: datetime) -> "RunLog":
+        """Name a run by its start time in microseconds, or by a later number if a log holds one as large."""
+        run_id = (started_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        for name in LOG_TABLES:
+            if find_paths(spark, f"{data_dir}/{name}.parquet"):
+                rivals = read_table(spark, data_dir, name).where(F.col("run_id") >= run_id)
+                run_id = rivals.agg(F.max("run_id") + 1).first()[0] or run_id
+        return cls(data_dir, run_id)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Log rows that have all the table's columns except `run_id` and `logged_at`."""

@@ -12,21 +12,26 @@ from foldwise.operators.subsets import draw_features
 from foldwise.plans.log_audits import fold_integrity_audit
 from foldwise.plans.log_reports import comparison_report
 from foldwise.plans.study import classifier_study, trial_study
+from foldwise.plans.study_variants import custom_metric_study, logged_study, signed_feature_study
+from foldwise.sources.logs import LOG_TABLES
 from foldwise.sources.tables import read_table
 from foldwise.streaming.monitoring import stream_run_progress
 from foldwise.workspace import utc_now
+from tests.awkward_data import awkward_tables
 from tests.support import (
     assert_same_rows,
     bayes_scores,
     dealt_folds,
     defined_result,
     mean_metrics,
+    physical_plan,
     two_classes,
     write_tables,
 )
 
 ROWS = two_classes(60, 12)
 NAMES = [f"band {number}" for number in range(12)]
+HEADER = list(enumerate([*NAMES, "Class"]))
 LINES = [",".join([*map(str, features), name]) for _, name, features in ROWS]
 
 
@@ -59,9 +64,9 @@ def test_a_csv_becomes_a_saved_report(spark, csv_path, tmp_path):
             expected = expected_bayes(range(1, 61), ROWS, row.n_features, repeat_no, 4)
             assert {name: row[name][repeat_no] for name in METRICS} == pytest.approx(expected)
 
-    assert re.fullmatch(r".*/result_\d{4}-\d\d-\d\d_[-\d_]+", study.report_path)
-    sections = [list(csv.DictReader(path.read_text().splitlines())) for path in tmp_path.glob("result_*/*.csv")]
-    assert sorted(int(row["n_features"]) for (row,) in sections) == [3, 12]
+    assert re.fullmatch(r".*/result_\d{4}-\d\d-\d\d_[-\d_]+\.csv", study.report_path)
+    (saved,) = tmp_path.glob("result_*.csv")
+    assert [row["n_features"] for row in csv.DictReader(saved.read_text().splitlines())] == ["3", "12"]
     assert spark.read.parquet(f"{tmp_path}/quarantine_*").collect() == [(61, "wrong_width", "1,2,cut")]
     assert study.validations[3].best_model("bayes", "auc").numFeatures == 3
 
@@ -74,8 +79,18 @@ def test_a_stopped_study_keeps_its_finished_counts_and_can_be_resumed(spark, csv
 
     with pytest.raises(InterruptedError):
         run_study(spark, csv_path, str(tmp_path), [3, 6], models=fail_at_six)
-    (section,) = tmp_path.glob("result_*/*.csv")
-    study = run_study(spark, csv_path, str(tmp_path), [3, 6], models=only_bayes, resume=section.parent.name)
+    (stopped,) = tmp_path.glob("result_*.csv")
+    same = {"feature_counts": [3, 6], "models": only_bayes, "resume": stopped.name}
+    for complaint, change in {
+        "no report": {"resume": "result_mistyped"},
+        "seed": {"seed": 7},
+        "n_repeats": {"n_repeats": 1},
+        "classes": {"positive_class": "sick"},
+        "models": {"models": lambda *_: [ModelSpec("bayes", NaiveBayes(smoothing=9))]},
+    }.items():
+        with pytest.raises(UnusableData, match=complaint):
+            run_study(spark, csv_path, str(tmp_path), **same | change)
+    study = run_study(spark, csv_path, str(tmp_path), **same)
     assert list(study.validations) == [6]
     assert sorted(row.n_features for row in study.report.collect()) == [3, 6]
 
@@ -105,14 +120,91 @@ def test_the_report_names_each_metrics_winning_setting(spark, csv_path, tmp_path
 def test_a_study_that_cannot_finish_is_refused_before_any_fit(spark, csv_path, tmp_path, arguments):
     with pytest.raises(UnusableData):
         run_study(spark, csv_path, str(tmp_path), **arguments)
-    assert not list(tmp_path.glob("result_*/*.csv"))
+    assert not list(tmp_path.glob("result_*"))
+
+
+def test_features_are_shuffled_once_and_labels_coded_without_them(spark, csv_path, tmp_path, monkeypatch, either_route):
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def recording(rows):
+        plans.append((rows.columns, physical_plan(rows)))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    run_study(spark, csv_path, str(tmp_path), [3, 6], n_folds=2, n_repeats=1, models=only_bayes)
+    (coding,) = (plan for columns, plan in plans if columns == ["row_id", "class_name"])
+    assert "features" not in coding
+    # One exchange moves the samples and one their folds; the dealing before it moves ids alone.
+    (placing,) = (plan for columns, plan in plans if "features" in columns and "Exchange" in plan)
+    assert placing[: placing.index("FileScan")].count("Exchange") == 1
+
+
+def test_a_logged_study_numbers_lines_by_position_and_leaves_earlier_runs_alone(spark, tmp_path):
+    lines = [(10 * place, text) for place, text in enumerate(["", f"{LINES[0]}\r", *LINES[1:]])]
+    earlier = {name: awkward_tables()[name] for name in LOG_TABLES}
+    data = write_tables(tmp_path / "data", spectra_columns=HEADER, spectra_lines=lines, **earlier)
+    rows = logged_study(spark, data, f"{tmp_path}/out", feature_counts=[3, 6], models=only_bayes).collect()
+    assert sorted(row[1:7] for row in rows) == [(count, "bayes", 10, 10, 120, 61) for count in (3, 6)]
+    for row in rows:
+        assert row.f1 == pytest.approx([expected_bayes(range(2, 62), ROWS, row.n_features, n)["f1"] for n in (0, 1)])
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine_*").collect() == [(1, "wrong_width", "")]
+    for name in LOG_TABLES:
+        logged = read_table(spark, f"{tmp_path}/out/logs", name)
+        assert logged.where(f"run_id != {rows[0].run_id}").count() == len(earlier[name])
+
+
+def test_the_callers_metrics_become_columns_of_one_ordered_file(spark, tmp_path):
+    def twins(n_features, seed):
+        return [ModelSpec(name, NaiveBayes()) for name in ("z", "a")]
+
+    data = write_tables(tmp_path, spectra_columns=HEADER, spectra_lines=list(enumerate(LINES)))
+    report = custom_metric_study(spark, data, feature_counts=[2, 4], n_folds=3, n_repeats=1, models=twins)
+    assert report.columns[3:] == ["features", "t4", "accuracy", "pr_auc", "log_loss", "mcc"]
+    rows = sorted(report.collect())
+    assert [row[:3] for row in rows] == [(0, 2, "z"), (1, 2, "a"), (2, 4, "z"), (3, 4, "a")]
+
+    labels = np.array([row[1] != ROWS[0][1] for row in ROWS]).astype(int)
+    folds = dealt_folds(range(60), labels, n_folds=3)
+    scores, expected = bayes_scores(np.array([row[2] for row in ROWS])[:, draw_features(12, 4)], labels, folds), []
+    for y, raw in ((labels[folds == fold], scores[folds == fold]) for fold in range(3)):
+        hits = y[np.argsort(-raw[:, 1])].cumsum()
+        precision = hits / np.arange(1, len(y) + 1)
+        area = np.trapezoid([precision[0], *precision], [0, *hits / y.sum()])
+        loss = (np.logaddexp(*raw.T) - raw[np.arange(len(y)), y]).mean()
+        expected.append([area, loss, np.corrcoef(y, raw.argmax(axis=1))[0, 1]])
+    assert [*rows[2].pr_auc, *rows[2].log_loss, *rows[2].mcc] == pytest.approx(np.mean(expected, axis=0))
+
+
+def test_negative_values_are_usable_if_every_model_accepts_them(spark, tmp_path):
+    def gaussian(n_features, seed):
+        return [ModelSpec("gaussian", NaiveBayes(modelType="gaussian"))]
+
+    (tmp_path / "data.csv").write_text("\n".join([",".join([*NAMES, "Class"]), *LINES, f"-{LINES[0]}"]))
+    options = {"feature_counts": [12], "n_folds": 2, "n_repeats": 1}
+    for models, n_samples in ((only_bayes, 60), (gaussian, 61)):
+        study = run_study(spark, f"{tmp_path}/data.csv", str(tmp_path), models=models, **options)
+        assert study.samples.size == n_samples
+
+
+@pytest.mark.slow
+def test_the_signed_study_loses_no_specimen_for_its_sign(spark, tmp_path):
+    rows = [(n, name, [value - n % 2 * 3 for value in values]) for n, name, values in two_classes(40, 64)]
+    data = write_tables(tmp_path, specimens=[*rows, (1000, "sick", [-1.0]), (1001, None, rows[0][2])])
+    report = signed_feature_study(spark, data, f"{tmp_path}/out", feature_counts=[50], n_folds=2, n_repeats=1).collect()
+    drawn = np.array([row[2] for row in rows])[:, draw_features(64, 50)]
+    assert sorted(row[:6] for row in report) == [
+        (50, name, draw_features(64, 50), 40, 20, drawn.min()) for name in sorted(MODEL_NAMES[1:])
+    ]
+    refused = spark.read.parquet(f"{tmp_path}/out/quarantine_*").collect()
+    assert {row.reason for row in refused} == {"wrong_width", "no_class"}
 
 
 @pytest.mark.slow
 def test_the_trial_sees_only_the_first_25_non_empty_lines(spark, tmp_path):
     # One empty and one corrupted line, both made up for the test, precede the samples.
     lines = list(enumerate(["", "NA," * 12 + "stray", *LINES[1:]]))
-    folder = write_tables(tmp_path, spectra_columns=list(enumerate([*NAMES, "Class"])), spectra_lines=lines)
+    folder = write_tables(tmp_path, spectra_columns=HEADER, spectra_lines=lines)
     rows = trial_study(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == [(name, n) for name in sorted(MODEL_NAMES) for n in (0, 1)]
     for row in rows:
