@@ -6,7 +6,7 @@ and feature subset, and one more pass scores all of them. The results equal MLli
 which would need two passes for each fit.
 
 Samples here carry an array `folds`. Each position is a *split*, one way of dividing the samples,
-such as a repeat of a cross-validation.
+such as a repeat of a cross-validation. `label` may be an array too, with a label for each split.
 """
 
 from collections import defaultdict
@@ -64,9 +64,10 @@ class FoldTotals:
         """Aggregate the samples. The result has the size of a few models, whatever the row count."""
         counts = defaultdict(lambda: np.zeros(2))
         sums = defaultdict(lambda: np.zeros((2, folded.width)))
-        for row in _fold_totals(folded.rows).collect():
-            counts[row.split, row.fold][row.label] = row.n_samples
-            sums[row.split, row.fold][row.label] = row.sums
+        totals = _fold_totals(folded.rows).toArrow()
+        for row, own_sums in zip(totals.drop_columns("sums").to_pylist(), totals["sums"]):
+            counts[row["split"], row["fold"]][row["label"]] = row["n_samples"]
+            sums[row["split"], row["fold"]][row["label"]] = own_sums.values.to_numpy()
         return cls(dict(counts), dict(sums))
 
     def other_folds(self, split: int, held_out: int) -> list[tuple[int, int]]:
@@ -164,8 +165,9 @@ def _fold_totals(rows: DataFrame) -> DataFrame:
 def _partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts, sums = defaultdict(int), defaultdict(float)
     for batch in batches:
-        features, labels = _matrix(batch["features"]), batch["label"].to_numpy()
+        features = _matrix(batch["features"])
         for split, folds in enumerate(_matrix(batch["folds"]).T):
+            labels = _labels(batch, split)
             cells = np.unique((2 * folds + labels)[folds != LEFT_OUT])
             members = 2 * folds + labels == cells[:, None]
             for cell, count, total in zip(cells.tolist(), members.sum(axis=1), members.astype(float) @ features):
@@ -180,6 +182,11 @@ def _matrix(arrays: pa.ListArray) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
 
 
+def _labels(batch: pa.RecordBatch, split: int) -> np.ndarray:
+    labels = batch["label"]
+    return _matrix(labels)[:, split] if pa.types.is_list(labels.type) else labels.to_numpy()
+
+
 def _score(folded: Samples, fits: Sequence[HeldOutFit]) -> DataFrame:
     folded, moved_to = drop_unused_features(folded, (fit.model.positions for fit in fits))
     by_fold = defaultdict(list)
@@ -196,7 +203,7 @@ def _score(folded: Samples, fits: Sequence[HeldOutFit]) -> DataFrame:
                 sample = np.repeat(held_out, len(priors) // 2)
                 yield pa.record_batch(
                     {name: np.tile(values, len(held_out)) for name, values in tags.items()}
-                    | {name: batch[name].take(sample) for name in ("row_id", "label")}
+                    | {"row_id": batch["row_id"].take(sample), "label": _labels(batch, split)[sample]}
                     | {"fold_no": np.full(len(raw), fold_no, np.int32), "raw_0": raw[:, 0], "raw_1": raw[:, 1]}
                 )
 

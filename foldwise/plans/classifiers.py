@@ -17,6 +17,7 @@ from foldwise.operators.classifiers import (
     standard_models,
 )
 from foldwise.operators.model_tables import forest_nodes, perceptron_weights, svm_weights
+from foldwise.operators.permutations import scrambled_feature_losses
 from foldwise.operators.samples import Samples, feature_fault, has_class, predicted_class
 from foldwise.operators.summaries import fold_times, mean_over_folds
 from foldwise.operators.validation import Validation, Validator
@@ -76,6 +77,15 @@ def custom_cross_validation(
     )
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which markers each standard classifier relies on: the held-out accuracy lost by scrambling each.
+
+    One row per model and feature. An `importance` can be negative, and is 0 for a constant feature.
+    """
+    samples = specimen_samples(spark, data_dir)
+    return scrambled_feature_losses(samples, Validator(standard_models(samples.width)))
+
+
 def random_forest_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each specimen an honest forest score, from the trees grown without its fold.
 

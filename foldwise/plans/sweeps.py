@@ -1,7 +1,8 @@
-"""Jobs that vary the features of the wide data set, measured with naive Bayes."""
+"""Jobs that vary the features or the labels of the wide data set, measured with naive Bayes."""
 
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from foldwise.functions.numbers import comparable
 from foldwise.functions.text import feature_list_text
 from foldwise.operators.bayes_studies import BayesValidation, eliminate_features, subset_accuracy
 from foldwise.operators.folds import FoldPlan
+from foldwise.operators.permutations import shuffled_label_accuracy
 from foldwise.operators.subsets import check_feature_counts, draw_features
 from foldwise.operators.summaries import mean_over_folds
 from foldwise.sources.datasets import spectra_csv
-from foldwise.sources.reports import CsvReport
+from foldwise.sources.reports import CsvReport, require_settings, save_settings
 from foldwise.sources.wide_csv import CsvLines, read_samples
 from foldwise.workspace import job_folder, small_table
 
@@ -55,11 +57,14 @@ def resume_sweep(
 
     Each count is saved in one step with all its repeats, so a stop at any moment leaves only whole
     counts. Rows carry the number of the `attempt` that wrote them. `on_progress(n_features,
-    repeat_no)` is called when a repeat's models have been fitted.
+    repeat_no)` is called when a repeat's models have been fitted. A saved sweep of another plan or
+    another header is refused.
     """
     check_feature_counts(source.header.width, feature_counts)
     report = CsvReport(source.lines.sparkSession, f"{results_dir}/sweep", StructType.fromDDL(_SAVED_SWEEP))
     attempts = dict(report.sections("n_features", "attempt"))
+    settings = asdict(plan) | {"header": source.header.digest()}
+    (require_settings if attempts else save_settings)(report.spark, report.path, settings)
     pending = [n_features for n_features in feature_counts if n_features not in attempts]
     if pending:
         attempt = F.lit(max(attempts.values(), default=0) + 1)
@@ -117,6 +122,14 @@ def feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     return eliminate_features(read_samples(source), FEATURE_COUNTS)
 
 
+def label_permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask whether the accuracy on all features is more than luck, by repeating it under 99 shuffles of the labels.
+
+    One row per `shuffle_no`. Row 0 has the true labels and the `p_value`.
+    """
+    return shuffled_label_accuracy(read_samples(spectra_csv(spark, data_dir)))
+
+
 def _sweep(
     validation: BayesValidation, feature_counts: Sequence[int], on_progress: Progress | None = None
 ) -> DataFrame:
