@@ -1,101 +1,53 @@
 """The four-classifier comparison on each of many uploaded data sets.
 
-Spark deals the folds and evaluates the predictions of all files together. Only the fitting differs
-by size: small files are spread over the cluster and fitted inside tasks, while a file above the
-size limit is never gathered, and is cross-validated by MLlib on the whole cluster instead.
+All files take the same route, whatever their size: folds are dealt, models trained and predictions evaluated
+by aggregations that are keyed by file. See `grouped_models`.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.defaults import METRICS, MODEL_NAMES
-from foldwise.operators.classifiers import run_side_by_side, standard_models
+from foldwise.defaults import MAX_ITERATIONS, METRICS
 from foldwise.operators.evaluation import evaluate
 from foldwise.operators.folds import FoldPlan, deal
-from foldwise.operators.samples import label_samples
-from foldwise.operators.small_fits import CLASSIFIERS
+from foldwise.operators.grouped_descent import descent_scores
+from foldwise.operators.grouped_forest import forest_scores
+from foldwise.operators.grouped_models import GroupedSamples, bayes_scores
 from foldwise.operators.summaries import mean_over_folds
 from foldwise.operators.uploads import READY, Uploads
-from foldwise.operators.validation import Validator
-from foldwise.workspace import job_folder, materialize_by
-
-# A file is fitted inside one task only within both limits, which keep that task to seconds.
-SMALL_FILE_ROWS = 20_000
-SMALL_FILE_CELLS = 500_000
-# Fitting is slow for the bytes involved, so these tasks are sized by work rather than by input.
-_ROWS_PER_TASK = 50_000
+from foldwise.workspace import materialize, settings
 
-_FIELDS = "file_id long, model_name string, fold_no int, row_id long, label int, raw_0 double, raw_1 double"
+_TRAINING_SETTINGS = {
+    # Hundreds of shuffles follow each other, and none is needed again once its step is checkpointed.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Training is slow for the bytes involved, so small partitions must not be merged into few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def compare_on_uploads(
-    uploads: Uploads,
-    verdicts: DataFrame,
-    plan: FoldPlan = FoldPlan(),
-    small_file_rows: int = SMALL_FILE_ROWS,
+    uploads: Uploads, verdicts: DataFrame, plan: FoldPlan = FoldPlan(), max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
     """Per ready file and model: the sample count, the larger class's share and the six fold means."""
     if plan.n_repeats != 1 or plan.method != "stratified":
         raise ValueError("uploads are compared on a single set of stratified folds")
-    n_rows = F.col("n_usable")
-    is_small = (n_rows <= small_file_rows) & (n_rows * F.col("width") <= SMALL_FILE_CELLS)
-    ready = verdicts.where(F.col("verdict") == READY).withColumn("is_small", is_small)
+    ready = verdicts.where(F.col("verdict") == READY).withColumnRenamed("n_usable", "n_samples")
+    largest = ready.agg(F.max("n_samples")).first()[0] or 0
     usable = uploads.checked_lines().dropna(subset="class_name").withColumnRenamed("line_no", "row_id")
-    rows = uploads.hot_files.join(usable, ready.select("file_id", "first_class", "is_small"), ["row_id"])
-
-    spark = verdicts.sparkSession
-    folder = job_folder(spark, "upload-scores")
-    n_small = ready.where("is_small").agg(F.sum(n_rows)).first()[0] or 0
-    _score_small(rows.where("is_small"), n_small, small_file_rows, plan).write.parquet(f"{folder}/small")
-    _score_large(rows.where("not is_small"), ready.where("not is_small"), plan, folder)
-
-    scores = spark.read.schema(_FIELDS).parquet(folder, recursiveFileLookup=True)
+    rows = uploads.hot_files.join(usable, ready.select("file_id", "first_class", "n_samples"), ["row_id"])
+    label = (F.col("class_name") != F.col("first_class")).cast("int").alias("label")
+    labelled = rows.select("file_id", "row_id", label, "features", "n_samples")
+    dealt = materialize(deal(labelled, ["file_id", "label"], F.lit(0), plan, largest))
+
+    samples = GroupedSamples(dealt, plan.n_folds, uploads.hot_files)
+    with settings(verdicts.sparkSession, _TRAINING_SETTINGS):
+        scores = materialize(
+            descent_scores(samples, max_iterations)
+            .unionByName(bayes_scores(samples).withColumn("model_name", F.lit("naive_bayes")))
+            .unionByName(forest_scores(samples, plan.seed).withColumn("model_name", F.lit("random_forest")))
+        )
     predictions = scores.withColumn("prediction", (F.col("raw_1") > F.col("raw_0")).cast("int"))
     model = ["file_id", "model_name"]
-    means = mean_over_folds(evaluate(predictions, [*model, "fold_no"]), model)
-    shares = ready.select("file_id", ((n_rows - F.col("n_smallest")) / n_rows).alias("majority_share"))
+    means = mean_over_folds(evaluate(predictions, [*model, "fold_no"], largest_group=plan.largest_fold(largest)), model)
+    shares = ready.selectExpr("file_id", "(n_samples - n_smallest) / n_samples AS majority_share")
     return means.join(shares, "file_id").select(*model, "n_samples", "majority_share", *METRICS)
-
-
-def _score_small(rows: DataFrame, n_rows: int, largest_file: int, plan: FoldPlan) -> DataFrame:
-    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
-    label = (F.col("class_name") != F.col("first_class")).cast("int")
-    # A key of its own stops Spark from reusing the join's shuffle, whose partitions it merges by size.
-    task = F.xxhash64("file_id").alias("task_key")
-    samples = rows.select(task, "file_id", "row_id", label.alias("label"), "features")
-    file = ["task_key", "file_id"]
-    dealt = deal(samples.repartition(n_tasks, "task_key"), [*file, "label"], F.lit(0), plan, largest_file)
-    return dealt.groupBy(*file).applyInArrow(_score_file, _FIELDS)
-
-
-def _score_file(samples: pa.Table) -> pa.Table:
-    samples = samples.sort_by("row_id").combine_chunks()
-    x = samples["features"].chunk(0).flatten().to_numpy().reshape(samples.num_rows, -1)
-    y, fold_no = samples["label"].to_numpy(), samples["fold_no"].to_numpy()
-    training = fold_no != np.arange(fold_no.max() + 1)[:, None]
-    shared = {name: samples[name] for name in ("file_id", "fold_no", "row_id", "label")}
-    scored = []
-    for name, classifier in CLASSIFIERS.items():
-        raw = classifier(x, y, training)[fold_no, np.arange(len(y))]
-        scored.append(pa.table(shared | {"model_name": [name] * len(y), "raw_0": raw[:, 0], "raw_1": raw[:, 1]}))
-    return pa.concat_tables(scored)
-
-
-def _score_large(rows: DataFrame, files: DataFrame, plan: FoldPlan, folder: str) -> None:
-    # Each large file is a cross-validation of its own, so this list is the list of jobs to submit.
-    widths = dict(files.select("file_id", "width").collect())
-    if not widths:
-        return
-    by_file = materialize_by(rows, "file_id")
-
-    def score(file_id: int) -> None:
-        samples = label_samples(by_file.where(F.col("file_id") == file_id), widths[file_id])
-        scores = Validator(standard_models(samples.width), plan).out_of_fold(samples)
-        scores.withColumn("file_id", F.lit(file_id).cast("long")).write.parquet(f"{folder}/{file_id}")
-
-    spark, fits_per_file = rows.sparkSession, len(MODEL_NAMES) * plan.n_folds
-    run_side_by_side(spark, score, widths, math.ceil(spark.sparkContext.defaultParallelism / fits_per_file))
