@@ -67,7 +67,8 @@ def near_copy_classes(docs: DataFrame, max_edits: int = MAX_EDITS, block_items:
         items = store(distinct.select(digest, "text", bands(fingerprint("text")).alias("bands")))
         signatures = items.select("item_id", F.posexplode("bands")).select("item_id", F.xxhash64("pos", "col"))
         tiles = deal_tiles(items, signatures.toDF("item_id", "signature"), F.octet_length("text"), store, block_items)
-        roots = components(store(tiles.mapInArrow(partial(_link_tiles, max_edits), "node string, parent string")), store)
+        links = store(tiles.mapInArrow(partial(_link_tiles, max_edits), "node string, parent string"))
+        roots = components(links, store)
         members = docs.select("doc_id", digest).join(roots, F.col("item_id") == F.col("node"), "left")
         members = store(members.select("doc_id", F.coalesce("root", "item_id").alias("root")))
         names = store(members.groupBy("root").agg(F.min("doc_id").alias("class_id")))

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwise.llm.batches import list_array, row_slices, utf8
+from foldwise.llm.corpus import owner
 from foldwise.llm.license_templates import BASE_PHRASES, NOTICES
 from foldwise.llm.words import ASCII_NON_ALPHANUMERIC, Words, grams
 from foldwise.operators.skew import join_side
@@ -63,8 +64,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = BASE_P
     k = min(_LONGEST_GRAM, *(template.length for template in known))
     if not k:
         raise ValueError("every template needs a word")
-    owner = F.struct("doc_id", F.xxhash64(utf8("text")).alias("text_hash")).cast("struct<doc_id: long, text_hash: long>")
-    texts = docs.select(owner.alias("owner"), utf8("text").alias("text"))
+    texts = docs.select(owner(), utf8("text").alias("text"))
     candidates = materialize(_merge_diagonals(_votes(texts, known, k)))
     schema = StructType.fromDDL(_FINDINGS)
     with_candidates = texts.join(join_side(candidates, candidates.select(F.explode("bands")).count()), "owner", "left")
@@ -86,7 +86,8 @@ def _votes(texts: DataFrame, known: Sequence[_Template], k: int) -> DataFrame:
     ]
     index = small_table(texts.sparkSession, places, "gram long, template int, place int, edits int, quorum int")
     rolled = texts.mapInArrow(roll, "owner struct<doc_id: long, text_hash: long>, grams array<long>")
-    hits = rolled.select("owner", F.posexplode("grams").alias("word", "gram")).join(join_side(index, len(places)), "gram")
+    places_in_texts = rolled.select("owner", F.posexplode("grams").alias("word", "gram"))
+    hits = places_in_texts.join(join_side(index, len(places)), "gram")
     diagonal = (F.col("word") - F.col("place")).alias("diagonal")
     return hits.groupBy("owner", "template", "edits", "quorum", diagonal).agg(F.count("*").alias("votes"))
 
@@ -104,7 +105,9 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
     return bands.groupBy("owner").agg(F.collect_list(F.array("template", "low", "high")).alias("bands"))
 
 
-def _verify(known: Sequence[_Template], schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(
+    known: Sequence[_Template], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in row_slices(batches):
         words, matches = Words.of(rows["text"], ASCII_NON_ALPHANUMERIC), []
         for first, stop, bands in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), rows["bands"].to_pylist()):

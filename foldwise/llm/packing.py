@@ -44,7 +44,8 @@ def sequences(packed: DataFrame) -> DataFrame:
 def _ranked(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A common length is ranked in salted parts whose sizes add up."""
     limit = group_row_limit(rows.sparkSession)
-    salts = small_table(rows.sparkSession, [(size, -(-n // limit)) for size, n in counts.items()], "length long, n long")
+    n_parts = [(length, -(-n // limit)) for length, n in counts.items()]
+    salts = small_table(rows.sparkSession, n_parts, "length long, n long")
     salt = F.pmod(F.xxhash64("row.doc_id", "row.piece"), "n")
     salted = rows.join(join_side(salts, len(counts)), "length").select("length", salt.alias("salt"), "row")
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")

@@ -22,12 +22,15 @@ from foldwise.llm.batches import binary_array
 Class = IntEnum("Class", "BORDER BLANK SPACE NUMBER OTHER QUOTE LETTER SUFFIX STEM E L", start=0)
 # QUOTE_1 and QUOTE_2 are apostrophes before a contraction of so many letters.
 Role = IntEnum(
-    "Role", "BORDER INNER_SPACE LAST_BLANK LAST_SPACE NUMBER OTHER QUOTE_1 QUOTE_2 LETTER SUFFIX STEM_E L_L E L", start=0
+    "Role",
+    "BORDER INNER_SPACE LAST_BLANK LAST_SPACE NUMBER OTHER QUOTE_1 QUOTE_2 LETTER SUFFIX STEM_E L_L E L",
+    start=0,
 )
 State = IntEnum("State", "CLOSED SPACES LEAD LETTERS NUMBERS OTHERS NEEDS_1 NEEDS_2", start=0)
 
 # The code points with Unicode's White_Space property.
-_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
+_WHITE_SPACE += [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _N_CODE_POINTS = 0x110000
 
 
@@ -128,7 +131,8 @@ def _class_table() -> np.ndarray:
     table[points[pc.utf8_is_alpha(characters).to_numpy(zero_copy_only=False)]] = Class.LETTER
     table[points[pc.utf8_is_numeric(characters).to_numpy(zero_copy_only=False)]] = Class.NUMBER
     table[_WHITE_SPACE] = Class.SPACE
-    special = {b" ": Class.BLANK, b"'": Class.QUOTE, b"stmd": Class.SUFFIX, b"rv": Class.STEM, b"e": Class.E, b"l": Class.L}
+    table[list(b" '")] = Class.BLANK, Class.QUOTE
+    special = {b"stmd": Class.SUFFIX, b"rv": Class.STEM, b"e": Class.E, b"l": Class.L}
     for members, own in special.items():
         table[list(members)] = own
     return table

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from foldwise.llm.batches import ranges, spans, utf8, whole_groups
+from foldwise.llm.corpus import owner
 from foldwise.llm.scratch import Store, scratch_tables
 from foldwise.llm.segments import MAX_WINDOW, PLACE_FIELDS, cut_segments
 from foldwise.llm.suffix_array import SuffixArray
@@ -175,13 +176,8 @@ def _coverage(suffixes: SuffixArray, segments: pa.RecordBatch) -> tuple[np.ndarr
     return chosen, {"start": start[chosen].astype(np.int32), "length": (end - start)[chosen].astype(np.int32)}
 
 
-def _owner() -> Column:
-    """Tells rows apart even where ids are null or repeated."""
-    return F.struct(F.col("doc_id"), F.xxhash64(utf8("text")).alias("text_hash")).alias("owner")
-
-
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(_owner(), F.lit(1).cast("long").alias("copies"), utf8("text").alias("text"))
+    return docs.select(owner(), F.lit(1).cast("long").alias("copies"), utf8("text").alias("text"))
 
 
 def _with_spans(docs: DataFrame, min_length: int, crowd: int) -> DataFrame:
@@ -191,7 +187,7 @@ def _with_spans(docs: DataFrame, min_length: int, crowd: int) -> DataFrame:
         runs = _merge_overlaps(found.withColumn("end", F.col("start") + F.col("length")), ["owner"])
         in_order = F.array_sort(F.collect_list(F.struct("start", "end")))
         per_text = materialize(runs.groupBy("owner").agg(in_order.alias("spans")))
-    joined = docs.select(_owner(), F.struct("*").alias("row")).join(per_text, "owner", "left")
+    joined = docs.select(owner(), F.struct("*").alias("row")).join(per_text, "owner", "left")
     return joined.select("row", utf8("row.text").alias("data"), F.coalesce("spans", F.array()).alias("spans"))
 
 

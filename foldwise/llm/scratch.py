@@ -6,7 +6,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.workspace import job_folder
+from foldwise.workspace import job_folder, settings
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -36,13 +36,9 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         rows.write.options(**_TABLE_OPTIONS).parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
-        for name in before:
-            spark.conf.set(name, "true")
-        yield store
+        with settings(spark, dict.fromkeys(_STEP_SETTINGS, True)):
+            yield store
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
         made_here = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         made_here.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made_here, True)

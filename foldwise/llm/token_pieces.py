@@ -40,9 +40,9 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, b
 def _cut(
     definition: str, capacity: int, end_id: int, by_word: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    cache = None
+    encode, cache = _encode_words if by_word else _encode_texts, None
     for rows in row_slices(batches):
-        cache = cache or PieceCache(partial(_encode_words if by_word else _encode_texts, Tokenizer.from_str(definition)))
+        cache = cache or PieceCache(partial(encode, Tokenizer.from_str(definition)))
         units, first_units = _words(rows["text"]) if by_word else (rows["text"], np.arange(rows.num_rows + 1))
         ids, per_unit = cache.ids(units)
         ids, sizes = np.insert(ids, per_unit[first_units[1:]], end_id), np.diff(per_unit[first_units]) + 1

@@ -60,7 +60,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOC
     tile = ["query_block", "data_block"]
     query_trees = _trees(queries, n_query_blocks, width, n_data_blocks).toDF("query_block", "queries", "data_block")
     data_trees = _trees(vectors, n_data_blocks, width, n_query_blocks).toDF("data_block", "data", "query_block")
-    tiles = query_trees.repartition(partitions, *tile).join(data_trees.repartition(partitions, *tile).hint("merge"), tile)
+    query_trees, data_trees = (side.repartition(partitions, *tile) for side in (query_trees, data_trees))
+    tiles = query_trees.join(data_trees.hint("merge"), tile)
     found = tiles.mapInArrow(partial(_search, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

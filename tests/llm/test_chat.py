@@ -48,7 +48,8 @@ def test_hostile_and_awkward_turns_are_read_back(spark):
 
 
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
-    broken = ["x<s>a<|sep|>b</s>", "<s>a<|sep|>b", "<s>a</s>b<|sep|>", "<s>a<|sep|>[INST]</s>", "<s>a<|sep|>b</s>x", None]
+    broken = ["x<s>a<|sep|>b</s>", "<s>a<|sep|>b</s>x", "<s>a<|sep|>b", "<s>a</s>b<|sep|>", None]
+    broken.append("<s>a<|sep|>[INST]</s>")
     parsed = documents(spark, broken).select(ChatTemplate().parse(F.col("text"))).collect()
     assert parsed == [(None,)] * len(broken)
 

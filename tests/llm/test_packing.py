@@ -28,11 +28,9 @@ def n_sequences(places, capacity):
 
 
 def expanded(slots):
-    return [
-        (slot.first_sequence + n // slot.per_sequence, slot.first_offset + n % slot.per_sequence * slot.length, slot.length)
-        for slot in slots
-        for n in range(slot.n_pieces)
-    ]
+    for slot in slots:
+        for sequence, place in (divmod(n, slot.per_sequence) for n in range(slot.n_pieces)):
+            yield slot.first_sequence + sequence, slot.first_offset + place * slot.length, slot.length
 
 
 def expected_pieces(texts, vocabulary, capacity):

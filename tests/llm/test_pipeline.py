@@ -11,7 +11,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def test_each_stage_removes_what_is_planted_for_it(spark, data_dir, tmp_path):
     labels = read_corpus(spark, data_dir, "labels")
     docs = read_corpus(spark, data_dir, "documents").join(labels, "doc_id", "semi")
-    plain = docs.join(labels, "doc_id").where("lang = 'en' and toxic = 0 and quality = 1").orderBy(-docs.n_chars).first()
+    harmless = docs.join(labels, "doc_id").where("lang = 'en' and toxic = 0 and quality = 1")
+    plain = harmless.orderBy(-docs.n_chars).first()
     words = plain.text.split()[::-1]
     copied, passage, one, other, rude = (" ".join(words[start : start + 200]) for start in range(0, 1000, 200))
     # These texts, the insults too, are made up for the test.
