@@ -1,6 +1,5 @@
 """Keeping results current as logged predictions arrive, without rereading earlier ones."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -28,19 +27,6 @@ def weekly_loads(predictions: DataFrame) -> dict[date, DataFrame]:
     return {monday: by_week.where(F.col("week") == monday) for monday in mondays}
 
 
-def revised_results(
-    history: DataFrame, changes: DataFrame, summarise: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Recompute from `history` the result of each `CANDIDATE` that has changes.
-
-    Changes come from the runs that are still active, so the range of their ids lets the scan skip the
-    files of older runs. The exact keys are matched after aggregating, when none of them can be hot.
-    """
-    lowest, highest = changes.agg(F.min("run_id"), F.max("run_id")).first()
-    in_range = history.where(F.col("run_id").between(F.lit(lowest), F.lit(highest)))
-    return summarise(in_range).join(changes.select(*CANDIDATE).distinct(), list(CANDIDATE), "semi")
-
-
 def summarise_loads(loads: DataFrame) -> DataFrame:
     """Per candidate: its rows, fits, mean accuracy and weeks. A fit that spans loads counts once."""
     fits = loads.groupBy(*FIT).agg(

@@ -1,18 +1,16 @@
 """Jobs that publish the results of earlier runs."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.keys import CANDIDATE, FIT, PREDICTION, STEP
 from foldwise.operators.evaluation import evaluate
-from foldwise.operators.incremental import revised_results, summarise_loads, weekly_loads
+from foldwise.operators.incremental import summarise_loads, weekly_loads
 from foldwise.operators.summaries import study_report
 from foldwise.sources.logs import read_predictions, read_timed_fits
 from foldwise.sources.reports import stamped_path, write_report
 from foldwise.sources.tables import FIT_FIELDS, read_table
-from foldwise.sources.versioned import AppendTable, KeyedTable
-from foldwise.workspace import job_folder, utc_now
+from foldwise.sources.versioned import N_BUCKETS, KeyedTable
+from foldwise.workspace import job_folder, materialize, utc_now
 
 _LEDGER = f"{FIT_FIELDS}, week date, n_rows long, n_correct long"
 _RESULTS = (
@@ -24,30 +22,26 @@ _RESULTS = (
 class WeeklyResults:
     """Mean accuracy per run, feature count, model and grid entry, revised as late rows arrive.
 
-    Each load's counts are kept in a ledger, from which the results that a later load touches are
-    recomputed.
+    Each load's counts are kept in a ledger that is split into `n_buckets` by run. The results that a
+    load changes are recomputed from their own buckets.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER)
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = N_BUCKETS):
+        self._ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, [*FIT, "week"], n_buckets=n_buckets)
         self._results = KeyedTable(spark, f"{folder}/results", _RESULTS, CANDIDATE)
 
-    def apply(self, monday: date, load: DataFrame) -> None:
-        """Merge one of the `weekly_loads`, which must come in order.
+    def apply(self, load: DataFrame) -> None:
+        """Merge one of the `weekly_loads`, as far as it differs from what the ledger holds for its week.
 
-        The latest week may be applied again, with the same rows or with more, and replaces its earlier
-        self. Weeks before it are closed and are skipped. The results change only with the last write,
-        so a load that was stopped can simply be applied again.
+        Any week may therefore come at any time, and again, with the same rows or with more. The results
+        change only with the last write, so a load that was stopped leaves no trace.
         """
-        version, applied = monday.toordinal(), self._results.versions()
-        if applied and version < applied[-1]:
-            if version in applied:
-                return
-            raise ValueError(f"the load of {monday} is older than that of {date.fromordinal(applied[-1])}")
-        self._ledger.append(load, version)
-        folders = self._ledger.versions()
-        history = self._ledger.read([folders[number] for number in {*applied, version}])
-        self._results.upsert(revised_results(history, load, summarise_loads), version)
+        version = self._results.next_version()
+        known = self._ledger.read_matching(load.select("run_id", "week"), before=version)
+        changed = materialize(load.join(known, load.columns, "anti"))
+        if not changed.isEmpty():
+            self._ledger.upsert(changed, version)
+            self._results.upsert(summarise_loads(self._ledger.read_matching(changed.select(*CANDIDATE))), version)
 
     def read(self) -> DataFrame:
         """The results after the last complete load."""
@@ -71,10 +65,10 @@ def report_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     One row per run, feature count, model and grid entry, with the weeks that contributed to it. Loads
     are delivered at least once, so the last is applied a second time, which changes nothing. A later
-    run on the same `output_dir` starts from the latest week that it finds there.
+    run on the same `output_dir` merges whatever has arrived since, for any week.
     """
     results = WeeklyResults(spark, job_folder(spark, "report_upsert", output_dir))
-    loads = list(weekly_loads(read_predictions(spark, data_dir)).items())
-    for monday, load in loads + loads[-1:]:
-        results.apply(monday, load)
+    loads = list(weekly_loads(read_predictions(spark, data_dir)).values())
+    for load in loads + loads[-1:]:
+        results.apply(load)
     return results.read()

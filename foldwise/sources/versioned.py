@@ -4,17 +4,28 @@ Each write goes to a folder of its own and counts only once Spark has marked it
 is renamed, overwritten or deleted, so a stopped write is invisible, readers are never disturbed,
 and object stores are as safe as HDFS. Writing a version again, as a replayed batch does, doubles
 nothing, because readers take only its last complete attempt. A table has one writer at a time.
+
+Versions are filed by the leading digits of their numbers, so finding the newest takes a few short
+listings however old the table is.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
+from itertools import islice
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.workspace import find_paths, small_table
+from foldwise.operators.skew import join_side
+from foldwise.workspace import find_paths, materialize, small_table
+
+N_BUCKETS = 32
 
-_COMMITTED = re.compile(r"(?P<folder>.*/v(?P<version>\d+)-\d+\.\w+)/_SUCCESS")
+_DIGITS = 12
+_SHELF_DIGITS = (6, 8, 10)
+_MERGED = re.compile(r".*\.level(?P<level>\d+)_since(?P<since>\d+)")
 
 
 class AppendTable:
@@ -27,75 +38,133 @@ class AppendTable:
 
     def versions(self) -> dict[int, str]:
         """The folder of each complete version, oldest first."""
-        markers = find_paths(self.spark, f"{self.path}/v*/_SUCCESS")
-        found = filter(None, map(_COMMITTED.fullmatch, markers))
-        return {int(match["version"]): match["folder"] for match in found}
-
-    def append(self, rows: DataFrame, version: int, kind: str = "rows", **options) -> None:
+        return dict(sorted(self.newest_first()))
+
+    def newest_first(self, before: int | None = None, listing: Callable | None = None) -> Iterator[tuple[int, str]]:
+        """Complete versions and their folders. Only as much is listed as the caller goes on to take."""
+        listing = listing or partial(find_paths, self.spark)
+
+        def search(shelf: str) -> Iterator[tuple[int, str]]:
+            found = None
+            for entry in reversed(listing(f"{shelf}/v*")):
+                digits = entry.rpartition("/v")[2][:_DIGITS]
+                lowest = int(digits.ljust(_DIGITS, "0"))
+                if before is not None and lowest >= before:
+                    continue
+                if len(digits) < _DIGITS:
+                    yield from search(entry)
+                elif lowest != found and listing(f"{entry}/_SUCCESS"):
+                    found = lowest
+                    yield found, entry
+
+        return search(self.path)
+
+    def append(self, rows: DataFrame, version: int, kind: str = "rows", partition_by: Sequence[str] = (), **options):
         """Commit the rows as one version. `options` go to the Parquet writer."""
-        stem = f"{self.path}/v{version:012d}"
+        number = f"{version:0{_DIGITS}d}"
+        stem = "/v".join([self.path, *(number[:size] for size in _SHELF_DIGITS), number])
         attempt = len(find_paths(self.spark, f"{stem}-*"))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.options(**options).parquet(f"{stem}-{attempt:06d}.{kind}")
+        writer.options(**options).partitionBy(*partition_by).parquet(f"{stem}-{attempt:06d}.{kind}")
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given version folders, by default of all."""
+        """The rows of the given folders, by default of all versions."""
         folders = list(self.versions().values()) if folders is None else folders
         if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest version alone, for tables that are republished whole."""
-        return self.read(list(self.versions().values())[-1:])
+        return self.read([folder for _, folder in islice(self.newest_first(), 1)])
+
+
+class _Part(NamedTuple):
+    """A folder that stands for all versions from `since` on, having been merged `level` times."""
+
+    folder: str
+    level: int
+    since: int
 
 
 class KeyedTable:
     """A table with one row per key, changed by upserts.
 
-    An upsert writes only the rows that changed, and a read takes each key's newest row. Every
-    `snapshot_every` versions the whole table is written out, which bounds what a read must merge.
-    Folders older than the second newest snapshot are no longer read, and their owner may remove them.
+    An upsert writes only the rows that changed, and a read takes each key's newest row. Whenever
+    `merge_every` parts of one level have piled up, the next upsert merges them into one of the next
+    level. So a read meets, and a row is rewritten, a number of times that is logarithmic in the age.
+
+    With `n_buckets`, every part is split by a hash of the first key, and `read_matching` opens only
+    the buckets that it needs. The number must stay the same for the life of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], merge_every: int = 8, n_buckets: int = 0
     ):
         self._log = AppendTable(spark, path, f"{schema}, table_version long")
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
+        self._merge_every = merge_every
+        self._n_buckets = n_buckets
+        # The count is part of the folder names, so that a reader with another count finds no false matches.
+        self._bucket_column = f"bucket_of_{n_buckets}"
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
         return list(self._log.versions())
 
+    def next_version(self) -> int:
+        """One more than the newest complete version, or 0."""
+        return next(self._log.newest_first(), (-1,))[0] + 1
+
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace the rows by key, as a new highest version or in place of the highest."""
-        changes = changes.withColumn("table_version", F.lit(version).cast("long"))
-        earlier = self._live_folders(before=version)
-        if len(earlier) < self._snapshot_every:
-            self._log.append(changes, version, "changes")
+        rows = changes.withColumn("table_version", F.lit(version).cast("long"))
+        parts, level = self._live_parts(before=version), 0
+        while sum(part.level == level for part in parts) >= self._merge_every:
+            level += 1
+        absorbed = [part for part in parts if part.level < level]
+        if absorbed:
+            rows = self._newest(self._log.read([part.folder for part in absorbed]).unionByName(rows))
+        kind = f"level{level}_since{absorbed[-1].since if absorbed else version}"
+        if self._n_buckets:
+            spread = rows.withColumn(self._bucket_column, self._bucket()).hint("rebalance", self._bucket_column)
+            self._log.append(spread, version, kind, [self._bucket_column])
         else:
-            merged = self._newest(self._log.read(earlier).unionByName(changes))
-            self._log.append(merged, version, "snapshot")
+            self._log.append(rows, version, kind)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version was written."""
-        folders = self._live_folders(before)
+        parts = self._live_parts(before)
+        return self._current(self._log.read([part.folder for part in parts]), parts)
+
+    def read_matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, but only the rows that agree with a row of `keys`: some key columns, with the first."""
+        parts = self._live_parts(before)
+        if not parts:
+            return self.read(before)
+        keys, folders = materialize(keys.distinct()), [part.folder for part in parts]
+        per_bucket = dict(keys.groupBy(self._bucket()).count().collect())
+        if len(per_bucket) < self._n_buckets:
+            unwanted = tuple(f"/{self._bucket_column}={n}" for n in range(self._n_buckets) if n not in per_bucket)
+            listed = (path for folder in folders for path in find_paths(self._log.spark, f"{folder}/[a-z]*"))
+            folders = [path for path in listed if not path.endswith(unwanted)]
         rows = self._log.read(folders)
-        return (self._newest(rows) if len(folders) > 1 else rows).drop("table_version")
-
-    def changes(self, version: int) -> DataFrame:
-        """The rows that one version inserted or replaced."""
-        rows = self._log.read([self._log.versions()[version]])
-        return rows.where(F.col("table_version") == version).drop("table_version")
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        folders = []
-        for version, folder in self._log.versions().items():
-            if before is None or version < before:
-                folders = [folder] if folder.endswith(".snapshot") else [*folders, folder]
-        return folders
+        matching = rows.join(join_side(keys, sum(per_bucket.values())), keys.columns, "semi")
+        return self._current(matching.select(*rows.columns), parts)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(self._n_buckets or 1))
+
+    def _live_parts(self, before: int | None) -> list[_Part]:
+        """The parts that no later one has absorbed, newest first."""
+        parts, listing = [], cache(partial(find_paths, self._log.spark))
+        while newest := next(self._log.newest_first(before, listing), None):
+            level, before = map(int, _MERGED.fullmatch(newest[1]).groups())
+            parts.append(_Part(newest[1], level, before))
+        return parts
+
+    def _current(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        return (self._newest(rows) if len(parts) > 1 else rows).drop("table_version")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("table_version"))

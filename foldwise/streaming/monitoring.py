@@ -4,7 +4,7 @@ No watermark is set, on purpose: a row counts however late it is, and its copy i
 much later that comes. Each batch writes only the result rows that it changed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foldwise.functions.metrics import OUTCOMES, count_metrics
 from foldwise.keys import CANDIDATE, FIT
-from foldwise.operators.incremental import revised_results
 from foldwise.operators.outcomes import bit_counts, outcome_words
 from foldwise.operators.skew import HotKeys
 from foldwise.operators.timing import planned_fits, run_plans
-from foldwise.sources.logs import is_standard_setting, is_timed, valid_predictions
+from foldwise.sources.logs import is_standard_setting, is_timed, timed_fits, valid_predictions
 from foldwise.sources.tables import FIT_FIELDS, read_table, stream_table
-from foldwise.sources.versioned import KeyedTable
+from foldwise.sources.versioned import N_BUCKETS, KeyedTable
 from foldwise.streaming.runner import start
-from foldwise.workspace import job_folder
+from foldwise.workspace import job_folder, materialize
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -37,20 +36,24 @@ def metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/model_metrics", schema, CANDIDATE)
 
 
-def start_model_metrics(log: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_model_metrics(
+    log: DataFrame, folder: str, every: str | None = None, n_buckets: int = N_BUCKETS
+) -> StreamingQuery:
     """Keep each model's confusion counts, accuracy and F1 current, pooled over repeats and folds.
 
     The state holds a bit per prediction, as in `outcome_words`, rather than a key per prediction. A
-    stream cannot aggregate twice, so the words that a batch changed are saved and then summed.
+    stream cannot aggregate twice, so the words that a batch changed are saved, in `n_buckets` by run.
+    Only the buckets of the models that it changed are read again.
     """
     spark = log.sparkSession
     word_fields = f"{FIT_FIELDS}, word_no long, tp long, fp long, fn long, tn long, latest timestamp_ntz"
-    words = KeyedTable(spark, f"{folder}/words", word_fields, [*FIT, "word_no"])
+    words = KeyedTable(spark, f"{folder}/words", word_fields, [*FIT, "word_no"], n_buckets=n_buckets)
     metrics = metrics_table(spark, folder)
 
     def revise(changed_words: DataFrame, batch_id: int) -> None:
+        changed_words = materialize(changed_words)
         words.upsert(changed_words, batch_id)
-        metrics.upsert(revised_results(words.read(), words.changes(batch_id), _pooled_metrics), batch_id)
+        metrics.upsert(_pooled_metrics(words.read_matching(changed_words.select(*CANDIDATE))), batch_id)
 
     changed = outcome_words(valid_predictions(log), FIT, F.max("logged_at").alias("latest"))
     return start(spark, changed.writeStream.outputMode("update").foreachBatch(revise), folder, every)
@@ -112,27 +115,35 @@ def progress_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/progress", schema, ["run_id"])
 
 
-def start_run_progress(fit_log: DataFrame, runs: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_run_progress(
+    fit_log: DataFrame,
+    read_runs: Callable[[], DataFrame],
+    folder: str,
+    every: str | None = None,
+    n_buckets: int = N_BUCKETS,
+) -> StreamingQuery:
     """Keep each run's count of finished fits current against its plan.
 
-    Version 0 of the table lists every run as not started. Batch `b` adds its new fits to the table as
-    it stood before version `b + 1`, so a replayed batch arrives at the same rows again. `runs` is read
-    once per start, so restart the stream for a new run; it enters the table with its first fit.
+    Every timed fit is saved under its key, whether or not its plan is known yet, so the stream itself
+    needs no state. At the start and in each batch, the plans are read afresh. The runs that are new or
+    have new fits are then counted from their saved fits, which a replay can repeat without harm.
     """
-    plans, table = run_plans(runs), progress_table(fit_log.sparkSession, folder)
-    if not table.versions():
-        table.upsert(_with_status(plans.selectExpr("run_id", "n_planned", "0L AS n_done", "0D AS spent_seconds")), 0)
+    spark = fit_log.sparkSession
+    fits = KeyedTable(spark, f"{folder}/fits", f"{FIT_FIELDS}, fit_seconds double", FIT, n_buckets=n_buckets)
+    table = progress_table(spark, folder)
 
-    def advance(new_fits: DataFrame, batch_id: int) -> None:
-        new_fits.persist()
-        try:
-            planned = planned_fits(new_fits, plans, HotKeys.measure(new_fits, ["run_id"]))
-            table.upsert(_advanced(table.read(before=batch_id + 1), planned, plans), batch_id + 1)
-        finally:
-            new_fits.unpersist()
+    def recount(current: DataFrame) -> None:
+        plans = materialize(run_plans(read_runs()).join(current, "run_id", "anti"))
+        if not plans.isEmpty():
+            table.upsert(_progress(plans, fits.read_matching(plans.select("run_id"))), table.next_version())
 
-    done = _new_fits(fit_log.where(is_standard_setting() & is_timed()).select(*FIT, "fit_seconds"))
-    return start(fit_log.sparkSession, done.writeStream.foreachBatch(advance), folder, every)
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        logged = materialize(timed_fits(batch.where(is_standard_setting())))
+        fits.upsert(logged, batch_id)
+        recount(table.read().join(logged.select("run_id").distinct(), "run_id", "anti"))
+
+    recount(table.read())
+    return start(spark, fit_log.writeStream.foreachBatch(advance), folder, every)
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -141,8 +152,8 @@ def stream_run_progress(spark: SparkSession, data_dir: str, output_dir: str | No
     `status` is `not_started`, `partial` or `finished`. Fits that no plan asked for are ignored.
     """
     folder = job_folder(spark, "stream_run_progress", output_dir)
-    runs = read_table(spark, data_dir, "study_runs")
-    start_run_progress(stream_table(spark, data_dir, "fit_log"), runs, folder).awaitTermination()
+    fit_log = stream_table(spark, data_dir, "fit_log")
+    start_run_progress(fit_log, lambda: read_table(spark, data_dir, "study_runs"), folder).awaitTermination()
     return progress_table(spark, folder).read()
 
 
@@ -167,15 +178,11 @@ def _new_fits(fit_log: DataFrame) -> DataFrame:
     return fit_log.mapInArrow(distinct_rows, fit_log.schema).dropDuplicates(list(FIT))
 
 
-def _advanced(progress: DataFrame, new_fits: DataFrame, plans: DataFrame) -> DataFrame:
-    """The rows of the runs that have new fits, with those fits added."""
-    gains = new_fits.groupBy("run_id").agg(F.count("*").alias("n_new"), F.sum("fit_seconds").alias("new_seconds"))
-    runs = gains.join(plans, "run_id").join(progress.drop("n_planned"), "run_id", "left")
-    totals = ["coalesce(n_done, 0) + n_new AS n_done", "coalesce(spent_seconds, 0) + new_seconds AS spent_seconds"]
-    return _with_status(runs.selectExpr("run_id", "n_planned", *totals))
-
-
-def _with_status(progress: DataFrame) -> DataFrame:
+def _progress(plans: DataFrame, fits: DataFrame) -> DataFrame:
+    """Each plan's row of the table, given all the distinct fits of its run."""
+    planned = planned_fits(fits, plans, HotKeys.measure(fits, ["run_id"]))
+    done = planned.groupBy("run_id").agg(F.count("*").alias("n_done"), F.sum("fit_seconds").alias("spent_seconds"))
+    progress = plans.select("run_id", "n_planned").join(done, "run_id", "left").fillna(0)
     n_done = F.col("n_done")
     status = F.when(n_done == F.col("n_planned"), "finished").when(n_done == 0, "not_started")
     return progress.withColumn("status", status.otherwise("partial"))

@@ -1,6 +1,6 @@
 """Reports, versioned tables and the shared folder."""
 
-from datetime import date, datetime
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -8,12 +8,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from foldwise.operators.incremental import weekly_loads
-from foldwise.plans.log_reports import WeeklyResults, comparison_report
+from foldwise.plans.log_reports import WeeklyResults, comparison_report, report_upsert
+from foldwise.sources import versioned
 from foldwise.sources.logs import read_predictions
 from foldwise.sources.reports import stamped_path, write_report
 from foldwise.sources.versioned import KeyedTable
-from foldwise.workspace import job_folder, small_table
-from tests.support import assert_same_rows, defined_result
+from foldwise.workspace import find_paths, job_folder, small_table
+from tests.awkward_data import awkward_tables
+from tests.support import add_file, assert_same_rows, defined_result
 
 
 def test_awkward_values_survive_a_csv_report(spark, tmp_path):
@@ -36,9 +38,9 @@ def test_reports_are_named_by_their_start_and_leave_earlier_ones_alone(spark, ti
     assert_same_rows(first, second)
 
 
-def test_upserts_replace_by_key_across_snapshots_and_replays(spark, tmp_path):
+def test_upserts_replace_by_key_across_merges_and_replays(spark, tmp_path):
     schema, expected = "key int, value int", {}
-    table = KeyedTable(spark, f"{tmp_path}/a table", schema, ["key"], snapshot_every=3)
+    table = KeyedTable(spark, f"{tmp_path}/a table", schema, ["key"], merge_every=3)
     assert table.read().collect() == []
     for version in (0, 1, 1, 2, 3, 3, 4, 5, 6, 10):
         changes = {version % 4: version, 100 + version: None}
@@ -60,22 +62,40 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_loads_may_be_incomplete_stopped_or_repeated(spark, awkward_dir, tmp_path, monkeypatch):
     results = WeeklyResults(spark, str(tmp_path))
-    first, *later = weekly_loads(read_predictions(spark, awkward_dir)).items()
-    results.apply(first[0], first[1].where("fold_no = 0"))
-    results.apply(*first)
+    first, *later = weekly_loads(read_predictions(spark, awkward_dir)).values()
+    results.apply(first.where("fold_no = 0"))
+    results.apply(first)
     before = results.read().toArrow()
 
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
-        results.apply(*later[0])
+        patched.setattr("foldwise.plans.log_reports.summarise_loads", lambda _: 1 / 0)
+        results.apply(later[0])
     assert_same_rows(results.read(), before)
 
     results = WeeklyResults(spark, str(tmp_path))
-    for load in (*later, first, *later):
-        results.apply(*load)
+    for load in (*reversed(later), first, *later):
+        results.apply(load)
     assert_same_rows(results.read(), defined_result(awkward_dir, "report_upsert"))
-    with pytest.raises(ValueError, match="older"):
-        results.apply(date(2020, 1, 6), first[1])
+
+
+def test_a_late_file_for_earlier_weeks_is_merged_on_the_next_run(spark, tmp_path):
+    predictions, data = awkward_tables()["fold_predictions"], str(tmp_path / "data")
+    for delivery in (predictions[::2], predictions[1::2]):
+        add_file(data, "fold_predictions", delivery)
+        assert_same_rows(report_upsert(spark, data, f"{tmp_path}/output"), defined_result(data, "report_upsert"))
+
+
+def test_reading_an_old_table_lists_little_of_its_history(spark, tmp_path, monkeypatch):
+    # Empty folders stand in for 3,000 versions, each of which absorbed all before it.
+    for number in (f"{version:012d}" for version in range(3000)):
+        folder = tmp_path.joinpath(*(f"v{number[:size]}" for size in (6, 8, 10)), f"v{number}-000000.level1_since0")
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    listed = []
+    monkeypatch.setattr(versioned, "find_paths", lambda *query: listed.append(find_paths(*query)) or listed[-1])
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
+    table.upsert(spark.range(3), table.next_version())
+    assert table.read().count() == 3 and sum(map(len, listed)) < 500
 
 
 def test_on_a_cluster_the_shared_folder_must_be_named():

@@ -1,10 +1,14 @@
 """Streams give the batch result however their input arrives, and whenever they are stopped."""
 
 import time
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from foldwise.operators.incremental import weekly_loads
+from foldwise.plans.log_reports import WeeklyResults
+from foldwise.sources.logs import read_predictions
 from foldwise.sources.tables import stream_table
 from foldwise.sources.versioned import AppendTable
 from foldwise.streaming import ingest, live_bayes, monitoring
@@ -67,6 +71,47 @@ def test_a_run_that_starts_between_two_restarts_is_followed_too(spark, tmp_path)
         assert_same_rows(progress, defined_result(data, "stream_run_progress"))
 
 
+def test_plans_and_their_fits_may_arrive_in_either_order(spark, tmp_path):
+    data, output, noon = str(tmp_path / "data"), str(tmp_path / "output"), datetime(2024, 3, 4, 12)
+
+    def deliver(planned, fitted):
+        add_file(data, "study_runs", [(run_id, noon, "set", 1, 2, 1, [10], ["forest"]) for run_id in planned])
+        if fitted:
+            add_file(data, "fit_log", [(run_id, 10, 0, "forest", 0, fold, noon, 1.5, noon) for run_id, fold in fitted])
+        return sorted(monitoring.stream_run_progress(spark, data, output).collect())
+
+    assert deliver([1], [(2, 0)]) == [(1, 2, 0, 0, "not_started")]
+    assert deliver([2, 3], [])[1:] == [(2, 2, 1, 1.5, "partial"), (3, 2, 0, 0, "not_started")]
+    assert deliver([], [(2, 0), (2, 1)])[1] == (2, 2, 2, 3.0, "finished")
+
+
+@pytest.mark.parametrize("job, history", [("stream_model_metrics", "/words"), ("report_upsert", "/ledger")])
+def test_a_small_batch_reads_a_small_part_of_the_history(spark, tmp_path, monkeypatch, job, history):
+    """Six weekly batches whose run ids interleave, then one that revises the lowest and the highest run."""
+    data, output, read, rows_read = str(tmp_path / "data"), str(tmp_path / "output"), AppendTable.read, []
+    for week, run_ids in enumerate([*(range(first, 600, 6) for first in range(6)), (0, 599)]):
+        logged_at = datetime(2024, 3, 4) + timedelta(weeks=week)
+        rows = [(run_id, 10, 0, "svm", 0, 0, week, 1.0, 0.0, 1.0, 1.0, logged_at) for run_id in run_ids]
+        add_file(data, "fold_predictions", rows)
+        time.sleep(0.02)
+
+    def counting(table, folders=None):
+        if table.path.endswith(history):
+            rows_read.append(read(table, folders).count())
+        return read(table, folders)
+
+    monkeypatch.setattr(AppendTable, "read", counting)
+    if job == "report_upsert":
+        results = WeeklyResults(spark, output)
+        for load in weekly_loads(read_predictions(spark, data)).values():
+            results.apply(load)
+    else:
+        results = monitoring.metrics_table(spark, output)
+        monitoring.start_model_metrics(stream_table(spark, data, "fold_predictions", 1), output).awaitTermination()
+    assert 4 <= rows_read[-1] < 60
+    assert_same_rows(results.read(), defined_result(data, job))
+
+
 def test_a_model_is_published_after_every_batch(spark, awkward_dir, tmp_path):
     specimens = stream_table(spark, awkward_dir, "specimens", files_per_batch=1)
     live_bayes.start_training(specimens, 64, str(tmp_path)).awaitTermination()
