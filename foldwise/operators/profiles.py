@@ -1,5 +1,7 @@
 """What each feature looks like within each class."""
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +14,19 @@ SKETCH_ACCURACY = 1000
 
 def feature_statistics(samples: Samples) -> DataFrame:
     """Per feature and label: the sample and zero counts, the mean, population deviation and maximum."""
+    names = ("numNonZeros", "mean", "variance", "min", "max")
+    summary = Summarizer.metrics(*names).summary(array_to_vector("features")).alias("summary")
+    by_label = samples.rows.groupBy("label").agg(F.count("*").alias("n_samples"), summary)
+    zipped = F.arrays_zip(*(vector_to_array(f"summary.{name}").alias(name) for name in names))
     # Merging partial moments can leave a trace of deviation in a constant feature.
-    deviation = F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_pop("value"))
-    return (
-        _cells(samples)
-        .groupBy("feature_idx", "label")
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.count_if(F.col("value") == 0).alias("n_zero"),
-            F.avg("value").alias("mean_value"),
-            deviation.alias("std_value"),
-            F.max("value").alias("max_value"),
-        )
+    return by_label.select("label", "n_samples", F.posexplode(zipped).alias("feature_idx", "own")).selectExpr(
+        "feature_idx",
+        "label",
+        "n_samples",
+        "n_samples - bigint(own.numNonZeros) AS n_zero",
+        "own.mean AS mean_value",
+        "if(own.min = own.max, 0D, sqrt(own.variance * (n_samples - 1) / n_samples)) AS std_value",
+        "own.max AS max_value",
     )
 
 

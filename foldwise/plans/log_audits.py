@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.operators.audits import class_balance, describe_draws, draw_coverage, fold_integrity, most_misclassified
-from foldwise.sources.datasets import spectra_csv
+from foldwise.sources.datasets import spectra_header
 from foldwise.sources.logs import read_predictions
 from foldwise.sources.tables import read_table
 
@@ -48,5 +48,5 @@ def feature_draw_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return draw_coverage(
         read_table(spark, data_dir, "feature_draws"),
         read_predictions(spark, data_dir),
-        spectra_csv(spark, data_dir).header.feature_names,
+        spectra_header(spark, data_dir).feature_names,
     )

@@ -9,11 +9,15 @@ from foldwise.sources.wide_csv import CsvLines, Header
 SPECIMEN_WIDTH = 64
 
 
+def spectra_header(spark: SparkSession, data_dir: str) -> Header:
+    """The column names of the wide data set."""
+    columns = read_table(spark, data_dir, "spectra_columns").toArrow().sort_by("column_no")
+    return Header(tuple(columns["column_name"].to_pylist()), quoted=False)
+
+
 def spectra_csv(spark: SparkSession, data_dir: str) -> CsvLines:
     """The wide data set, which is stored as one table for its header and one for its lines."""
-    columns = read_table(spark, data_dir, "spectra_columns").toArrow().sort_by("column_no")
-    header = Header(tuple(columns["column_name"].to_pylist()), quoted=False)
-    return CsvLines(header, read_table(spark, data_dir, "spectra_lines"))
+    return CsvLines(spectra_header(spark, data_dir), read_table(spark, data_dir, "spectra_lines"))
 
 
 def specimen_samples(spark: SparkSession, data_dir: str) -> Samples:

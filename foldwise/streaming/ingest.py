@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foldwise.operators.skew import use_all_cores
-from foldwise.sources.datasets import spectra_csv
+from foldwise.sources.datasets import spectra_header
 from foldwise.sources.tables import stream_table, wide_row_options
 from foldwise.sources.versioned import AppendTable
 from foldwise.sources.wide_csv import Header, parse_lines
@@ -46,7 +46,7 @@ def stream_spectra_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     One row per fault, and one per class for the `accepted` lines.
     """
     folder = job_folder(spark, "stream_spectra_ingest", output_dir)
-    header = spectra_csv(spark, data_dir).header
+    header = spectra_header(spark, data_dir)
     start_ingest(stream_table(spark, data_dir, "spectra_lines"), header, folder).awaitTermination()
     samples, quarantine = ingest_tables(spark, folder)
     accepted = samples.read().withColumn("status", F.lit("accepted"))
