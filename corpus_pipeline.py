@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage is a function of `(spark, docs, data_dir)`. It works on all that the stage before it kept, and every stage
-but the last returns the columns of `docs`. Null and empty texts leave in the first stage, and repeated rows in
-the third; a stage that is given them anyway treats them as its operator's docstring says.
+A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of tables. It works on all that the
+stage before it kept, and every stage but the last returns the columns of `docs`. Null and empty texts leave in
+the first stage, and repeated rows in the third; a stage that is given them anyway treats them as its operator's
+docstring says. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,31 +20,31 @@ from foldwise.operators.skew import use_all_cores
 from foldwise.workspace import job_folder
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or that no language compresses clearly better than the next."""
     identifier = LanguageIdentifier.fit(docs.where(~in_fold(0, 5)))
     return identifier.keep_identified(use_all_cores(docs, "doc_id"))
 
 
-def keep_non_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. The model learns from the folder's labelled documents."""
-    labels = read_corpus(spark, data_dir, "labels").where(~in_fold(1, 3))
-    model = ToxicityModel.fit(read_corpus(spark, data_dir, "documents"), labels)
+    labels = read_corpus(spark, sf_dir, "labels").where(~in_fold(1, 3))
+    model = ToxicityModel.fit(read_corpus(spark, sf_dir, "documents"), labels)
     return model.keep_clean(use_all_cores(docs, "doc_id"))
 
 
-def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies and near copies: five-word shingles, similarity 0.8."""
     return drop_near_duplicates(docs)
 
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every string of 200 bytes that still occurs twice, and drop the documents that this empties."""
     stripped = strip_repeats(use_all_cores(docs, "doc_id"))
     return stripped.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else stripped
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token `ids` and its place in a sequence of 4,096 tokens."""
     return pack(training_pieces(use_all_cores(docs, "doc_id")), SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
@@ -59,11 +60,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is saved as Parquet under its stage's name."""
     folder = job_folder(spark, "corpus", output_dir)
-    docs = read_corpus(spark, data_dir, "documents")
+    docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
