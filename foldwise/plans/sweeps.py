@@ -17,7 +17,7 @@ from foldwise.operators.permutations import shuffled_label_accuracy
 from foldwise.operators.subsets import check_feature_counts, draw_features
 from foldwise.operators.summaries import mean_over_folds
 from foldwise.sources.datasets import spectra_csv
-from foldwise.sources.reports import CsvReport, require_settings, save_settings
+from foldwise.sources.reports import CsvReport, save_settings
 from foldwise.sources.wide_csv import CsvLines, read_samples
 from foldwise.workspace import job_folder, small_table
 
@@ -63,8 +63,7 @@ def resume_sweep(
     check_feature_counts(source.header.width, feature_counts)
     report = CsvReport(source.lines.sparkSession, f"{results_dir}/sweep", StructType.fromDDL(_SAVED_SWEEP))
     attempts = dict(report.sections("n_features", "attempt"))
-    settings = asdict(plan) | {"header": source.header.digest()}
-    (require_settings if attempts else save_settings)(report.spark, report.path, settings)
+    save_settings(report.spark, report.path, asdict(plan) | {"header": source.header.digest()})
     pending = [n_features for n_features in feature_counts if n_features not in attempts]
     if pending:
         attempt = F.lit(max(attempts.values(), default=0) + 1)

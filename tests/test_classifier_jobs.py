@@ -67,6 +67,21 @@ def test_the_exported_trees_classify_the_samples(spark, folder):
     assert ((shares.mean(axis=1) > 0.5) == labels).mean() >= 0.78
 
 
+def least_hinge_loss(features, labels):
+    """A lower bound by duality: the mean of any shares in [0, 1] under which the signed samples sum to zero.
+
+    The slopes of a smoothed hinge loss at its minimum are such shares.
+    """
+    signed = (2 * labels - 1)[:, None] * np.column_stack([features, np.ones(len(labels))])
+    weights = np.zeros(signed.shape[1])
+    for softness in np.geomspace(4, 0.03, 30).repeat(6):
+        shares = (1 + np.tanh((1 - signed @ weights) / softness / 2)) / 2
+        curvature = signed.T * shares * (1 - shares) @ signed / softness
+        weights += np.linalg.lstsq(curvature, shares @ signed)[0]
+    assert np.abs(shares @ signed).max() < 1e-6
+    return shares.mean()
+
+
 def test_the_exported_svm_has_the_loss_that_it_reports(spark, folder):
     _, features, labels = arrays_of(folder)
     rows = sorted(classifiers.linear_svm_model(spark, folder).collect())
@@ -74,7 +89,7 @@ def test_the_exported_svm_has_the_loss_that_it_reports(spark, folder):
     intercept, *weights = (row.weight for row in rows)
     loss = np.maximum(0, 1 - (2 * labels - 1) * (features @ weights + intercept)).mean()
     assert {row[2:] for row in rows} == {(rows[0].mean_loss, len(labels))}
-    assert rows[0].mean_loss == pytest.approx(loss, abs=1e-9) and loss < 0.32
+    assert rows[0].mean_loss == pytest.approx(loss, abs=1e-9) and loss <= least_hinge_loss(features, labels) + 0.02
     assert not np.array(weights)[np.ptp(features, axis=0) == 0].any()
 
 

@@ -7,9 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from foldwise import FoldPlan, UnusableData
 from foldwise.operators.incremental import weekly_loads
 from foldwise.plans.log_reports import WeeklyResults, comparison_report, report_upsert
+from foldwise.plans.sweeps import resume_sweep
 from foldwise.sources import versioned
+from foldwise.sources.datasets import spectra_csv
 from foldwise.sources.logs import read_predictions
 from foldwise.sources.reports import stamped_path, write_report
 from foldwise.sources.versioned import KeyedTable
@@ -98,6 +101,13 @@ def test_reading_an_old_table_lists_little_of_its_history(spark, tmp_path, monke
     assert table.read().count() == 3 and sum(map(len, listed)) < 500
 
 
+def test_a_sweep_is_not_resumed_under_another_plan(spark, tiny_dir, tmp_path):
+    source = spectra_csv(spark, tiny_dir)
+    assert resume_sweep(source, str(tmp_path), [10], FoldPlan(2)).count() == 1
+    with pytest.raises(UnusableData, match="seed"):
+        resume_sweep(source, str(tmp_path), [10, 50], FoldPlan(2, seed=7))
+
+
 def test_on_a_cluster_the_shared_folder_must_be_named():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)

@@ -216,7 +216,7 @@ def test_the_trial_sees_only_the_first_25_non_empty_lines(spark, tmp_path):
 
 @pytest.mark.slow
 def test_the_full_study_up_to_ten_thousand_features(spark, data_dir):
-    rows = {row[:2]: row for row in classifier_study(spark, data_dir).collect()}
+    rows = {row[:2]: row for row in classifier_study(spark, data_dir, parallelism=8).collect()}
     assert set(rows) == {(n_features, name) for n_features in FEATURE_COUNTS for name in MODEL_NAMES}
     for exact in defined_result(data_dir, "feature_sweep").to_pylist():
         found = rows[exact["n_features"], "naive_bayes"]
