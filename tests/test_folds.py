@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldwise import FoldPlan, UnusableData, assign_folds, typed_samples
+from foldwise import FoldPlan, UnusableData, assign_folds, typed_samples, workspace
 from foldwise.operators.folds import split_rows, with_folds, with_nested_folds
 from foldwise.operators.skew import GROUP_ROWS_SETTING
 from foldwise.plans.specimens import random_folds, train_validation_split
@@ -27,7 +27,7 @@ def samples_of(spark, row_ids, n_first, partitions=1):
     group_rows=st.sampled_from([1, 10, 1000]),
 )
 def test_folds_equal_a_plain_deal_whatever_the_layout(spark, row_ids, plan, partitions, group_rows):
-    with support.settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+    with workspace.settings(spark, {GROUP_ROWS_SETTING: group_rows}):
         rows = sorted(with_folds(samples_of(spark, row_ids, 7, partitions), plan).rows.collect())
     labels = [row.label for row in rows]
     for repeat_no in range(plan.n_repeats):
