@@ -1,13 +1,13 @@
 """Each operator applied to a whole table of a data folder, with digests in place of its bulky outputs."""
 
 import hashlib
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.batches import flat_lists
+from foldwise.llm.batches import binary_array, flat_lists
 from foldwise.llm.byte_bpe import BytePairCodec
 from foldwise.llm.corpus import in_fold, read_corpus, vocabulary_path
 from foldwise.llm.jaccard_join import link_documents
@@ -41,13 +41,17 @@ def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_dir: str | N
     One row per document: `doc_id`, `n_tokens`, and the SHA-256 of the ids and of the decoded bytes.
     """
     codec = BytePairCodec.from_file(vocabulary_path("byte_bpe_50k.tiktoken", vocabulary_dir))
-    encoded = _documents(spark, data_dir).select("doc_id", codec.encode("text")["ids"].alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+
+    # Spark runs this in the encoder's own Python process, so the ids are never copied to the JVM and back.
+    @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
+    def decode_and_digest(encoded: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in (tokens.field("ids") for tokens in encoded):
+            digests = map(_sha256, (binary_array(*flat_lists(ids)), codec.decode_array(ids)))
+            fields = [ids.value_lengths().cast(pa.int64()), *digests]
+            yield pa.StructArray.from_arrays(fields, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    digested = decode_and_digest(codec.encode("text")).alias("digested")
+    return _documents(spark, data_dir).select("doc_id", digested).select("doc_id", "digested.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +138,5 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_corpus(spark, data_dir, "documents"), "doc_id")
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list as little-endian 32-bit integers."""
-    ids, bounds = flat_lists(lists)
-    parts = np.split(ids.astype("<i4", copy=False), bounds[1:])[:-1]
-    return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
+def _sha256(values: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(value).hexdigest() for value in values.to_pylist()], pa.string())
