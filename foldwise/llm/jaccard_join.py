@@ -56,9 +56,9 @@ def link_documents(
         raise ValueError("percent must be over 50 and at most 100, and n_words at least 1")
     with scratch_tables(docs.sparkSession) as store:
         profiles = store(shingle_profiles(docs, n_words, percent, chunk_bytes))
-        linkable = profiles.where("list_entries is not null")
-        classes = store(linkable.groupBy("digest").agg(F.min("doc_id").alias("item_id"), F.count("*").alias("copies")))
-        sets = store(linkable.withColumnRenamed("doc_id", "item_id").join(classes, ["item_id", "digest"]))
+        same_for_copies = [F.first(name).alias(name) for name in ("n_shingles", "shared", "prefix", "list_entries")]
+        linkable = profiles.where("list_entries is not null").groupBy("digest")
+        sets = store(linkable.agg(F.min("doc_id").alias("item_id"), F.count("*").alias("copies"), *same_for_copies))
 
         signatures = _signatures(sets, cheapest_boundary(sets) if boundary is None else boundary)
         items = sets.select("item_id", "n_shingles", "copies", "shared")
@@ -67,9 +67,8 @@ def link_documents(
 
         roots = components(found.where("parent < node").select("node", "parent"), store)
         linked = found.groupBy("node").agg(F.sum("partners").alias("partners")).join(roots, "node", "left")
-        members = profiles.select("doc_id", "n_shingles", "digest").join(
-            classes.join(linked, F.col("item_id") == F.col("node"), "left"), "digest", "left"
-        )
+        classes = sets.select("digest", "item_id", "copies").join(linked, F.col("item_id") == F.col("node"), "left")
+        members = profiles.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
         component = F.coalesce("root", "item_id", "doc_id").alias("component_id")
         n_links = (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")
         return materialize(members.select("doc_id", "n_shingles", component, n_links))
