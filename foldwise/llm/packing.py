@@ -4,11 +4,13 @@ Pieces of equal length are interchangeable. Spark counts them per length, `packi
 and every piece finds its own place by its rank among its like.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.packing_plan import N_GROUPS, Slot, plan_slots
-from foldwise.operators.skew import group_row_limit, join_side
+from foldwise.operators.skew import group_row_limit, join_side, shuffle_partitions
 from foldwise.workspace import materialize, small_table
 
 
@@ -43,9 +45,11 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 def _ranked(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A common length is ranked in salted parts whose sizes add up."""
-    limit = group_row_limit(rows.sparkSession)
-    n_parts = [(length, -(-n // limit)) for length, n in counts.items()]
-    salts = small_table(rows.sparkSession, n_parts, "length long, n long")
+    spark = rows.sparkSession
+    tokens_per_task = sum(length * n for length, n in counts.items()) / shuffle_partitions(spark)
+    rows_per_task = min(group_row_limit(spark), sum(counts.values()) / shuffle_partitions(spark))
+    n_parts = [(length, math.ceil(n / min(rows_per_task, tokens_per_task / length))) for length, n in counts.items()]
+    salts = small_table(spark, n_parts, "length long, n long")
     salt = F.pmod(F.xxhash64("row.doc_id", "row.piece"), "n")
     salted = rows.join(join_side(salts, len(counts)), "length").select("length", salt.alias("salt"), "row")
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
