@@ -12,6 +12,10 @@ from foldwise.operators.outcomes import outcome_words
 
 ENOUGH_SHORTFALL = 0.01
 
+# Critical values at the 5% level for four models: chi-squared with three degrees of freedom, and Nemenyi's q.
+_FRIEDMAN_LIMIT = 7.815
+_NEMENYI_Q = 2.569
+
 
 def leaderboard(values: DataFrame, model_names: Sequence[str] = MODEL_NAMES) -> DataFrame:
     """Per feature count, metric and model: its mean value, mean rank and wins over all runs.
@@ -41,6 +45,25 @@ def leaderboard(values: DataFrame, model_names: Sequence[str] = MODEL_NAMES) ->
     )
 
 
+def rank_test(board: DataFrame) -> DataFrame:
+    """Friedman's test on the `leaderboard` of the four standard models, followed by Nemenyi's against the leader.
+
+    `is_behind` needs both: the ranks differ beyond chance, and the model trails by over `critical_difference`.
+    Ties are not corrected for, which makes the test cautious.
+    """
+    n_models, contest = len(MODEL_NAMES), Window.partitionBy("n_features", "metric")
+    variance = n_models * (n_models + 1) / (12 * F.col("n_contests"))
+    tested = board.select("n_features", "metric", "model_name", "n_contests", "mean_rank").withColumns(
+        {
+            "friedman": F.sum((F.col("mean_rank") - (n_models + 1) / 2) ** 2).over(contest) / variance,
+            "rank_gap": F.col("mean_rank") - F.min("mean_rank").over(contest),
+            "critical_difference": _NEMENYI_Q * F.sqrt(2 * variance),
+        }
+    )
+    trails = F.col("rank_gap") > F.col("critical_difference")
+    return tested.withColumn("is_behind", (F.col("friedman") > _FRIEDMAN_LIMIT) & trails)
+
+
 def paired_accuracy_test(fits: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Per scope and pair of models: a paired t-test of their `accuracy` on the folds they share.
 
@@ -84,6 +107,35 @@ def disagreement(predictions: DataFrame, scope: Sequence[str]) -> DataFrame:
     return table.withColumn("mcnemar", F.try_divide((only_a - only_b) ** 2, only_a + only_b))
 
 
+def vote_outcomes(predictions: DataFrame, scope: Sequence[str], model_names: Sequence[str] = MODEL_NAMES) -> DataFrame:
+    """Per scope: the accuracy of the models' majority vote, beside that of the best model alone.
+
+    `predictions` holds one grid entry per model, and may hold copies. Only samples that all the models scored in
+    the same fold count. A tied vote is half right, and of equally good models the one listed first is the best.
+    """
+    is_right = (F.col("label") == F.col("prediction")).cast("int")
+    hits = F.array(*(F.max(F.when(F.col("model_name") == name, is_right)) for name in model_names))
+    samples = predictions.groupBy(*scope, "fold_no", "row_id").agg(hits.alias("hits"))
+    each = [F.col("hits")[place] for place in range(len(model_names))]
+    lead = 2 * F.col("n_right") - len(model_names)
+    totals = (
+        samples.withColumn("n_right", sum(each))
+        .dropna(subset="n_right")
+        .groupBy(*scope)
+        .agg(
+            F.count("*").alias("n_samples"),
+            F.count_if(lead == 0).alias("n_tied"),
+            F.count_if(F.col("n_right") == 0).alias("n_all_wrong"),
+            F.avg((F.signum(lead) + 1) / 2).alias("vote_accuracy"),
+            F.array(*map(F.avg, each)).alias("accuracies"),
+        )
+    )
+    best = F.array_max("accuracies")
+    best_model = F.array(*map(F.lit, model_names))[F.array_position("accuracies", best) - 1]
+    compared = {"best_model": best_model, "best_accuracy": best, "gain": F.col("vote_accuracy") - best}
+    return totals.withColumns(compared).drop("accuracies")
+
+
 def frontier(choices: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Add `n_better` and `on_frontier` to choices that have an `accuracy` and `fit_seconds`.
 

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.keys import CHOICE, FIT, REPEAT, STEP
-from foldwise.operators.comparisons import disagreement, frontier, leaderboard, paired_accuracy_test, sweep_gains
+from foldwise.operators.comparisons import (
+    disagreement,
+    frontier,
+    leaderboard,
+    paired_accuracy_test,
+    rank_test,
+    sweep_gains,
+    vote_outcomes,
+)
 from foldwise.operators.outcomes import confusion_counts
 from foldwise.operators.summaries import best_by_repeat
 from foldwise.plans.log_metrics import metrics_by_repeat
@@ -20,6 +28,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard(metrics_by_repeat(spark, data_dir))
 
 
+def model_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say which gaps on `model_leaderboard` are too large for chance, taking each run as one independent trial.
+
+    One row per feature count, metric and model, with its `rank_gap` to the leader; see `rank_test`.
+    """
+    return rank_test(model_leaderboard(spark, data_dir))
+
+
 def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell real differences between two models from noise, with a paired t-test on their fold accuracies.
 
@@ -39,6 +55,14 @@ def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return disagreement(standard, REPEAT)
 
 
+def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from the logs, without training again, whether a vote of the four standard models beats the best one.
+
+    One row per run, feature count and repeat. The best model is chosen in hindsight, so `gain` is a cautious figure.
+    """
+    return vote_outcomes(read_predictions(spark, data_dir).where(is_standard_setting()), REPEAT)
+
+
 def accuracy_time_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortlist each run's models and feature counts: those for which nothing is both more accurate and faster.
 

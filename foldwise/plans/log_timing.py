@@ -8,6 +8,7 @@ from foldwise.operators.summaries import time_summary
 from foldwise.operators.timing import (
     planned_fits,
     run_plans,
+    stragglers,
     time_breakdown,
     time_percentiles,
     time_scaling,
@@ -58,3 +59,11 @@ def unfinished_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     plans = run_plans(read_table(spark, data_dir, "study_runs"))
     fit_log = read_table(spark, data_dir, "fit_log").where(is_standard_setting())
     return unfinished(planned_fits(timed_fits(fit_log), plans, HotKeys.measure(fit_log, ["run_id"])), plans)
+
+
+def straggler_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the logged fits that distort a mean training time: over three times the median of their fellow folds.
+
+    One row per such fit, with that median and the `lost_seconds` beyond it.
+    """
+    return stragglers(read_timed_fits(spark, data_dir))

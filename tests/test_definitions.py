@@ -52,7 +52,9 @@ JOBS = [
     log_metrics.best_params,
     log_metrics.metrics_by_repeat,
     log_comparisons.model_leaderboard,
+    log_comparisons.model_rank_test,
     log_comparisons.paired_model_test,
+    log_comparisons.majority_vote,
     log_comparisons.model_disagreement,
     log_comparisons.accuracy_time_frontier,
     log_comparisons.feature_count_gain,
@@ -60,6 +62,7 @@ JOBS = [
     log_timing.fit_time_scaling,
     log_timing.step_time_breakdown,
     log_timing.unfinished_steps,
+    log_timing.straggler_fits,
     log_audits.fold_class_balance,
     log_audits.fold_integrity_audit,
     log_audits.hard_samples,
