@@ -17,7 +17,7 @@ from foldwise.llm.batches import binary_array, text_slices
 from foldwise.llm.components import components
 from foldwise.llm.edit_embedding import N_BITS, EditEmbedding
 from foldwise.llm.scratch import scratch_tables
-from foldwise.llm.tiles import BLOCK_ITEMS, deal_tiles, each_tile
+from foldwise.llm.tiles import BLOCK_ITEMS, deal_tiles, each_tile, seat_items
 from foldwise.workspace import materialize
 
 MAX_EDITS = 32
@@ -66,7 +66,9 @@ def near_copy_classes(docs: DataFrame, max_edits: int = MAX_EDITS, block_items:
         distinct = docs.select(_whole("text").alias("text")).distinct()
         items = store(distinct.select(digest, "text", bands(fingerprint("text")).alias("bands")))
         signatures = items.select("item_id", F.posexplode("bands")).select("item_id", F.xxhash64("pos", "col"))
-        tiles = deal_tiles(items, signatures.toDF("item_id", "signature"), F.octet_length("text"), store, block_items)
+        seated = seat_items(items, signatures.toDF("item_id", "signature"), store)
+        unrelated = seated.withColumn("clique", F.lit(None).cast("string"))
+        tiles = deal_tiles(unrelated, F.octet_length("text"), store, block_items)
         links = store(tiles.mapInArrow(partial(_link_tiles, max_edits), "node string, parent string"))
         roots = components(links, store)
         members = docs.select("doc_id", digest).join(roots, F.col("item_id") == F.col("node"), "left")

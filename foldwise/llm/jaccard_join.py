@@ -7,7 +7,8 @@ After Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantee
 3. *Heavy* sets have too many pairs, so they scan the inverted lists of their prefix shingles instead.
 4. The size that parts them is the one with the least estimated cost.
 
-Sets that meet are compared in tiles. A tile reports a count and one link per set, never the pairs.
+Sets that meet are compared in tiles. A tile reports a count and one link per set, never the pairs. In a large
+group of near copies, the sets that provably link with each other are counted without meeting; see `cliques`.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.batches import flat, flat_lists, owners, ranges, run_bounds
+from foldwise.llm.cliques import clique_links, with_cliques
 from foldwise.llm.components import components, least_reachable
 from foldwise.llm.scratch import scratch_tables
 from foldwise.llm.shingles import CHUNK_BYTES, shingle_profiles
-from foldwise.llm.tiles import BLOCK_ITEMS, deal_tiles, each_tile
+from foldwise.llm.tiles import BLOCK_ITEMS, deal_tiles, each_tile, seat_items
 from foldwise.workspace import materialize
 
 # Shuffling one row costs about as much as scanning this many list entries inside a tile.
@@ -62,8 +64,10 @@ def link_documents(
 
         signatures = _signatures(sets, cheapest_boundary(sets) if boundary is None else boundary)
         items = sets.select("item_id", "n_shingles", "copies", "shared")
-        tiles = deal_tiles(items, signatures, F.octet_length("shared"), store, block_items)
-        found = store(tiles.mapInArrow(partial(_compare, percent), "node long, parent long, partners long"))
+        seated = with_cliques(seat_items(items, signatures, store), percent, block_items, store)
+        tiles = deal_tiles(seated, F.octet_length("shared"), store, block_items)
+        compared = tiles.mapInArrow(partial(_compare, percent), "node long, parent long, partners long")
+        found = store(compared.unionByName(clique_links(seated, store)))
 
         roots = components(found.where("parent < node").select("node", "parent"), store)
         linked = found.groupBy("node").agg(F.sum("partners").alias("partners")).join(roots, "node", "left")
@@ -144,6 +148,9 @@ def _tile_links(tile: pa.RecordBatch, percent: int) -> pa.RecordBatch:
     counted = linked & (_overlaps(hubs[earlier], owners(bounds)[earlier], len(ids)) == 0)
     if tile["low_block"][0] != tile["high_block"][0]:
         counted &= block[:, None] != block
+    if tile["clique"].null_count < tile.num_rows:
+        clique = tile["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+        counted &= (clique[:, None] != clique) | (clique < 0)
     kept = linked.any(axis=1)
     return pa.record_batch({"node": ids[kept], "parent": parents[kept], "partners": (counted @ copies)[kept]})
 

@@ -2,7 +2,8 @@
 
 The smallest item under a signature is that signature's *hub*, and an item travels once to each of its hubs.
 Similar items share most of their signatures and therefore have few hubs, however many signatures they have.
-A hub's items are dealt into blocks, and every two blocks meet in one tile.
+A hub's items are dealt into blocks, and every two blocks meet in one tile. The exception is a clique, whose items
+are known to link already: its blocks meet only those of the other items.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,29 +21,33 @@ BLOCK_BYTES = 4 << 20
 TILE = ("hub", "low_block", "high_block")
 
 
-def deal_tiles(
-    items: DataFrame, signatures: DataFrame, n_bytes: Column, store: Store, block_items: int = BLOCK_ITEMS
-) -> DataFrame:
-    """The rows of `items`, sorted by tile and `item_id`, with `TILE`, their `block` and all their `hubs`.
-
-    `signatures` holds `(item_id, signature)`, and `n_bytes` is the size of an item. Two items with a common
-    signature meet in a tile; an item that shares none is in no tile.
-    """
+def seat_items(items: DataFrame, signatures: DataFrame, store: Store) -> DataFrame:
+    """The rows of `items` that share a signature, with all their `hubs`. `signatures` holds `(item_id, signature)`."""
     lists = signatures.groupBy("signature").agg(F.min("item_id").alias("hub"), F.max("item_id").alias("last"))
     hubs = store(lists.where("hub < last").drop("last"))
     own_hubs = signatures.join(hubs, "signature").groupBy("item_id").agg(F.collect_set("hub").alias("hubs"))
-    seats = store(items.join(own_hubs, "item_id")).withColumn("hub", F.explode("hubs"))
+    return store(items.join(own_hubs, "item_id"))
+
 
-    needed = F.ceil(F.greatest(F.count("*") / block_items, F.least(F.count("*"), F.sum(n_bytes) / BLOCK_BYTES)))
-    large = store(seats.groupBy("hub").agg(needed.alias("n_blocks")).where("n_blocks > 1"))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+def deal_tiles(seated: DataFrame, n_bytes: Column, store: Store, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """The rows of `seat_items`, sorted by tile and `item_id`, with `TILE` and their `block`.
+
+    `n_bytes` is the size of an item. Two items with a common hub meet in a tile, although they may not if they
+    have the same value in the column `clique`. A null there excuses no meeting.
+    """
+    seats = seated.withColumn("hub", F.explode("hubs"))
+    large = store(_large_hubs(seats, n_bytes, block_items))
+    n_outer, n_inner = F.coalesce("n_outer", F.lit(1)), F.coalesce("n_inner", F.lit(0))
+    is_inner, lot = F.col("clique") == F.col("inner_clique"), F.xxhash64("item_id")
     return (
         seats.join(large, "hub", "left")
-        .withColumn("block", F.pmod(F.xxhash64("item_id"), n_blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .withColumn("n_met", F.when(is_inner, n_outer).otherwise(n_outer + n_inner))
+        .where("n_met > 0")
+        .withColumn("block", F.when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("n_blocks", "other")
-        .repartition(shuffle_partitions(items.sparkSession), *TILE)
+        .select(*seated.columns, *TILE, "block")
+        .repartition(shuffle_partitions(seated.sparkSession), *TILE)
         .sortWithinPartitions(*TILE, "item_id")
     )
 
@@ -52,3 +57,21 @@ def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, bounds in whole_groups(batches, TILE):
         for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             yield rows[start:stop]
+
+
+def _large_hubs(seats: DataFrame, n_bytes: Column, block_items: int) -> DataFrame:
+    """The hubs of more than one block: `n_inner` blocks for their largest clique, and `n_outer` for the rest."""
+
+    def needed(n_items: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n_items / block_items, F.least(n_items, size / BLOCK_BYTES)))
+
+    parts = seats.groupBy("hub", "clique").agg(F.count("*").alias("n"), F.sum(n_bytes).alias("size"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("n", "size", "clique"))).alias("largest")
+    hubs = parts.groupBy("hub").agg(F.sum("n").alias("n"), F.sum("size").alias("size"), largest)
+    inner_n, inner_size = F.zeroifnull("largest.n"), F.zeroifnull("largest.size")
+    return hubs.where(needed(F.col("n"), F.col("size")) > 1).select(
+        "hub",
+        F.col("largest.clique").alias("inner_clique"),
+        needed(inner_n, inner_size).alias("n_inner"),
+        needed(F.col("n") - inner_n, F.col("size") - inner_size).alias("n_outer"),
+    )

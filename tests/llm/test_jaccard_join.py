@@ -4,9 +4,11 @@ from itertools import combinations
 
 import pytest
 
+from foldwise.llm import jaccard_join
 from foldwise.llm.components import components
 from foldwise.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, link_documents
 from foldwise.llm.scratch import scratch_tables
+from foldwise.llm.tiles import deal_tiles
 from foldwise.workspace import find_paths, shared_root, small_table
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose, with_clashing_columns, with_words_changed
 
@@ -62,6 +64,30 @@ def test_other_shingles_and_thresholds(spark):
     assert linked(found) == brute_force(dict(enumerate(texts)), 2, 51)
 
 
+def test_cliques_and_the_sets_around_them_equal_brute_force(spark):
+    # Two crowds that overlap, with copies from well inside to well outside the similarity limit.
+    one = prose("crowd", 200)
+    bases = (one, with_words_changed(one, 3, "rival"))
+    texts = [with_words_changed(base, copy % 6, copy) for base in bases for copy in range(150)]
+    texts += texts[:40]
+    assert linked(link_documents(documents(spark, texts), block_items=16)) == brute_force(dict(enumerate(texts)))
+
+
+def test_a_crowd_of_close_copies_is_counted_without_being_compared(spark, monkeypatch):
+    n_dealt = []
+
+    def counting(*arguments):
+        tiles = deal_tiles(*arguments)
+        n_dealt.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "deal_tiles", counting)
+    base = prose("crowd", 60)
+    found = link_documents(documents(spark, [f"{base} copy{number}" for number in range(20_000)]))
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 19_999, 20_000)]
+    assert n_dealt == [0]
+
+
 def test_exactly_the_threshold_links_and_one_document_of_a_group_stays(spark):
     nine, long = "a b c d e f g h i", prose(0, 200_000)
     texts = [nine, "a b c d e f g h", "b c d e f g h", nine, "same id", None, nine, nine, long, f"{long} end"]
@@ -74,8 +100,9 @@ def test_exactly_the_threshold_links_and_one_document_of_a_group_stays(spark):
 
 
 def test_no_documents_give_no_rows_and_leave_no_scratch_tables(spark):
+    of_other_runs = find_paths(spark, f"{shared_root(spark)}/scratch-*")
     assert link_documents(documents(spark, [])).collect() == []
-    assert find_paths(spark, f"{shared_root(spark)}/scratch-*") == []
+    assert find_paths(spark, f"{shared_root(spark)}/scratch-*") == of_other_runs
 
 
 def test_long_lists_raise_the_boundary(spark):
