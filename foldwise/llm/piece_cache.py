@@ -1,36 +1,60 @@
-"""Encode each distinct piece of text once per task, and all its other occurrences by array lookups."""
+"""Encode each distinct piece of text once, and all its other occurrences by array lookups."""
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from foldwise.llm.batches import flat
+from foldwise.llm.words import Words
 
 CACHE_ENTRIES = 1_000_000
 ID_TYPE = np.dtype("<i4")
 
 _LONGEST_CACHED = 32
+_SLOTS_PER_ENTRY = 2
 
 
 class PieceCache:
-    """`encode` turns a binary array of pieces into one string of packed `ID_TYPE` ids per piece.
+    """`encode` turns an array of pieces into one string of packed `ID_TYPE` ids per piece.
 
-    Frequent pieces turn up early, so a full cache simply takes no more. Long pieces are never kept.
+    Entries lie in flat arrays. A hash picks the only slot that a piece may have, and the piece stored there is
+    compared in full, so a collision costs time but never changes an id. Frequent pieces turn up early, so a
+    taken slot or a full cache simply takes no more. Long pieces are never kept.
     """
 
     def __init__(self, encode: Callable[[pa.Array], list[bytes]], entries: int = CACHE_ENTRIES):
-        self._encode, self._entries, self._known = encode, entries, {}
+        self._encode, self._entries = encode, entries
+        # Free slots point to entry 0, which equals no piece.
+        self._slots = np.zeros(_SLOTS_PER_ENTRY * entries + 1, np.int32)
+        self._pieces, self._packed = pa.array([None], pa.binary()), pa.array([b""], pa.binary())
 
     def ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces one after another, and the offsets that bound each piece's."""
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._encode(coded.dictionary.take(new)) if new else ()):
-            packed[place] = ids
-            if len(self._known) < self._entries and len(distinct[place]) <= _LONGEST_CACHED:
-                self._known[distinct[place]] = ids
-        data, bounds = flat(pa.array(packed, pa.large_binary()).take(coded.indices))
+        data, bounds = flat(self._look_up(coded.dictionary).take(coded.indices))
         return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        data, offsets = flat(distinct)
+        hashes = Words(data.tobytes(), offsets[:-1], offsets[1:], np.arange(len(offsets))).hashes(_LONGEST_CACHED)
+        slots = hashes % np.uint64(len(self._slots))
+        entries = self._slots[slots]
+        is_new = pc.not_equal(self._pieces.take(entries), distinct.cast(pa.binary())).fill_null(True)
+        packed, new = self._packed.take(entries).cast(pa.large_binary()), pc.indices_nonzero(is_new).to_numpy()
+        if not len(new):
+            return packed
+        unknown = distinct.take(new)
+        encoded = pa.array(self._encode(unknown), pa.large_binary())
+        self._keep(unknown, encoded, slots[new])
+        return pc.replace_with_mask(packed, is_new, encoded)
+
+    def _keep(self, pieces: pa.Array, packed: pa.Array, slots: np.ndarray) -> None:
+        fits = (self._slots[slots] == 0) & (np.diff(flat(pieces)[1]) <= _LONGEST_CACHED)
+        first = len(self._pieces)
+        kept = np.flatnonzero(fits)[: self._entries + 1 - first]
+        if len(kept):
+            self._pieces = pa.concat_arrays([self._pieces, pieces.take(kept).cast(pa.binary())])
+            self._packed = pa.concat_arrays([self._packed, packed.take(kept).cast(pa.binary())])
+            self._slots[slots[kept]] = first + np.arange(len(kept))

@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,22 +30,21 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, b
     `start` counts its ids before a piece. A null or empty text is `end_id` alone. Every row is a document, even
     if its id is null or repeated.
 
-    Set `by_word` if the vocabulary drops white space and never joins a letter to the punctuation after it. Each
-    distinct word is then tokenised once per task, which is many times faster and gives the same ids.
+    Set `by_word` if the vocabulary drops white space and never joins a letter to the punctuation after it. A
+    frequent word is then tokenised once per Python worker, which is many times faster and gives the same ids.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-    cut = partial(_cut, Path(vocabulary).read_text(encoding="utf-8"), capacity, end_id, by_word)
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": Path(vocabulary).read_text(encoding="utf-8")})
+    cut = partial(_cut, per_worker, capacity, end_id, by_word)
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _cut(
-    definition: str, capacity: int, end_id: int, by_word: bool, batches: Iterable[pa.RecordBatch]
+    per_worker: Broadcast, capacity: int, end_id: int, by_word: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode, cache = _encode_words if by_word else _encode_texts, None
     for rows in row_slices(batches):
-        cache = cache or PieceCache(partial(encode, Tokenizer.from_str(definition)))
         units, first_units = _words(rows["text"]) if by_word else (rows["text"], np.arange(rows.num_rows + 1))
-        ids, per_unit = cache.ids(units)
+        ids, per_unit = _cache(per_worker.value, by_word).ids(units)
         ids, sizes = np.insert(ids, per_unit[first_units[1:]], end_id), np.diff(per_unit[first_units]) + 1
         n_pieces = -(-sizes // capacity)
         document, piece = np.repeat(np.arange(len(sizes)), n_pieces), ranges(0, n_pieces)
@@ -60,6 +60,14 @@ def _cut(
         )
 
 
+def _cache(kept: dict, by_word: bool) -> PieceCache:
+    """A worker keeps its copy of a broadcast from task to task, so a cache stored in it is filled only once."""
+    if "cache" not in kept:
+        encode = _encode_words if by_word else _encode_texts
+        kept["cache"] = PieceCache(partial(encode, Tokenizer.from_str(kept["definition"])))
+    return kept["cache"]
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts' words and the punctuation that follows letters, and the offsets that bound each text's."""
     raw, offsets = flat(texts)
