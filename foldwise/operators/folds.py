@@ -93,8 +93,9 @@ def with_folds(samples: Samples, plan: FoldPlan, partitions: int | None = None)
         return rows.repartition(partitions, "row_id") if partitions else rows
 
     if plan.method == "stratified":
-        folds = _by_sample(assign_folds(samples, plan), "repeat_no", plan.n_repeats)
-        rows = attach_folds(replace(samples, rows=placed(samples.rows)), placed(folds)).rows
+        # Placed before they are grouped: a merge join of two bare shuffles takes the session's number of partitions.
+        folds = _by_sample(placed(assign_folds(samples, plan)), "repeat_no", plan.n_repeats)
+        rows = attach_folds(replace(samples, rows=placed(samples.rows)), folds).rows
     else:
         filled = assign_folds(samples, plan).select("repeat_no", "fold_no", "label").distinct().count()
         if filled < 2 * plan.n_folds * plan.n_repeats:
