@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foldwise.operators.skew import use_all_cores
+from foldwise.functions.arrays import computed_once
+from foldwise.operators.skew import join_side, use_all_cores
 from foldwise.sources.datasets import spectra_header
 from foldwise.sources.tables import stream_table, wide_row_options
 from foldwise.sources.versioned import AppendTable
@@ -23,19 +24,22 @@ def ingest_tables(spark: SparkSession, folder: str) -> tuple[AppendTable, Append
 def start_ingest(lines: DataFrame, header: Header, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each line to either the samples or the quarantine, exactly once.
 
-    Labels are not coded here, since a line that comes first in the file may arrive last.
+    Labels are not coded here, since a line that comes first in the file may arrive last. Unpacked features are
+    many times larger than their lines, so they go straight to their table; only lines missing there are parsed again.
     """
     samples, quarantine = ingest_tables(lines.sparkSession, folder)
     is_usable = F.col("status").isNull()
 
+    def parse(some: DataFrame) -> DataFrame:
+        return parse_lines(some, header).select(computed_once(F.struct("*")).alias("line")).select("line.*")
+
     def append(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(use_all_cores(batch, "row_id"), header).persist()
-        try:
-            accepted = parsed.where(is_usable).select("row_id", "class_name", "features", "feature_sum")
-            samples.append(accepted, batch_id, **wide_row_options(header.width))
-            quarantine.append(parsed.where(~is_usable).select("row_id", "status", "line_text"), batch_id)
-        finally:
-            parsed.unpersist()
+        usable = parse(use_all_cores(batch, "row_id")).where(is_usable)
+        accepted = usable.select("row_id", "class_name", "features", "feature_sum")
+        samples.append(accepted, batch_id, **wide_row_options(header.width))
+        _, written = next(samples.newest_first(before=batch_id + 1))
+        refused = parse(_unaccounted_lines(batch, samples.read([written]))).where(~is_usable)
+        quarantine.append(refused.select("row_id", "status", "line_text"), batch_id)
 
     return start(lines.sparkSession, lines.writeStream.foreachBatch(append), folder, every)
 
@@ -56,3 +60,9 @@ def stream_spectra_ingest(spark: SparkSession, data_dir: str, output_dir: str |
         F.min("row_id").alias("first_row_id"),
         F.sum("feature_sum").alias("feature_sum"),
     )
+
+
+def _unaccounted_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+    """All lines of each id that has more lines than accepted samples. Ids may repeat or be null."""
+    ids = lines.select("row_id").exceptAll(accepted.select("row_id")).toDF("missing_id")
+    return lines.join(join_side(ids, ids.count()), F.col("row_id").eqNullSafe(F.col("missing_id")), "semi")

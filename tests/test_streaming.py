@@ -11,9 +11,10 @@ from foldwise.plans.log_reports import WeeklyResults
 from foldwise.sources.logs import read_predictions
 from foldwise.sources.tables import stream_table
 from foldwise.sources.versioned import AppendTable
+from foldwise.sources.wide_csv import Header
 from foldwise.streaming import ingest, live_bayes, monitoring
 from tests.awkward_data import awkward_tables
-from tests.support import add_file, assert_same_rows, defined_result, write_tables
+from tests.support import add_file, assert_same_rows, defined_result, physical_plan, write_tables
 
 
 @pytest.mark.parametrize("stop_after_write", [False, True])
@@ -134,3 +135,23 @@ def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(sp
     finally:
         stream.stop()
     assert_same_rows(monitoring.days_table(spark, output).read(), defined_result(data, "stream_daily_fit_times"))
+
+
+def test_an_ingest_caches_no_features_and_loses_no_line_that_shares_an_id(spark, tmp_path, monkeypatch):
+    append, plans = AppendTable.append, []
+
+    def recording(table, rows, *arguments, **options):
+        plans.append(physical_plan(rows))
+        append(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(AppendTable, "append", recording)
+    # The corrupted lines are made up for the test.
+    add_file(tmp_path, "spectra_lines", [(1, "1,a"), (1, "x,a"), (1, "x,a"), (2, "2,b"), (2, "2,b"), (None, "3,a")])
+    add_file(tmp_path, "spectra_lines", [(2, "-1,b")])
+    lines = stream_table(spark, str(tmp_path), "spectra_lines", files_per_batch=1)
+    ingest.start_ingest(lines, Header(("f", "Class")), f"{tmp_path}/out").awaitTermination()
+    samples, quarantine = (table.read() for table in ingest.ingest_tables(spark, f"{tmp_path}/out"))
+    assert sorted(samples.select("row_id", "features").collect()) == [(1, [1.0]), (2, [2.0]), (2, [2.0])]
+    refused = sorted(quarantine.select("status", "row_id").collect())
+    assert refused == [("bad_number", 1), ("bad_number", 1), ("negative", 2), ("no_id", None)]
+    assert [("InMemoryRelation" in plan, plan.count("ArrowEvalPython")) for plan in plans] == [(False, 1)] * 4
