@@ -145,9 +145,10 @@ def _score_steps(
         rounded = F.array(*(F.round(kind, SCORE_DECIMALS) for kind in scores))
         return part.select("*", F.posexplode(rounded).alias("score_no", "score"))
 
-    ordinary, hot = HotKeys.measure(predictions, keys, largest_group).split(rows)
+    groups = HotKeys.measure(predictions, keys, largest_group)
+    ordinary, hot = groups.split(rows)
     # Shuffling before the scores are exploded moves each prediction once, however many it has.
-    gathered = by_score(ordinary.repartition(*keys))
+    gathered = by_score(groups.gather(ordinary))
     parts = [OrderedGroups.whole(_row_steps(gathered, curve, sample), curve, falling)]
     if hot is not None:
         steps = _merged_steps(by_score(hot.distinct() if sample else hot), curve)

@@ -15,6 +15,9 @@ GROUP_ROWS_SETTING = "spark.foldwise.groupRows"
 # A table of a few narrow columns is broadcast up to this many rows: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 BROADCAST_ROWS_SETTING = "spark.foldwise.broadcastRows"
+# A task that sorts and aggregates whole groups gets about this many narrow rows: a few hundred megabytes.
+TASK_ROWS = 500_000
+TASK_ROWS_SETTING = "spark.foldwise.taskRows"
 
 _BUCKETS_PER_PARTITION = 32
 
@@ -56,11 +59,13 @@ class HotKeys:
     Keys are counted in hash buckets, so the measurement has a fixed size however many keys there
     are: fewer buckets than shuffle partitions can be hot. A key that merely shares a bucket with a
     hot one is treated as hot too, which costs a little time and never changes a result.
+    `n_rows` counts the rows of the other keys, and is 0 if nothing had to be measured.
     """
 
     keys: Sequence[str]
     bucket: Column
     tasks_needed: dict[int, int]
+    n_rows: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> "HotKeys":
@@ -72,7 +77,7 @@ class HotKeys:
         sizes = dict(rows.groupBy(bucket).count().collect())
         share = max(group_row_limit(rows.sparkSession), sum(sizes.values()) / partitions)
         hot = {number: math.ceil(2 * size / share) for number, size in sizes.items() if size > share}
-        return cls(keys, bucket, hot)
+        return cls(keys, bucket, hot, sum(size for number, size in sizes.items() if number not in hot))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
@@ -81,6 +86,17 @@ class HotKeys:
         is_hot = self.bucket.isin(*self.tasks_needed)
         return rows.where(~is_hot), rows.where(is_hot)
 
+    def gather(self, ordinary: DataFrame) -> DataFrame:
+        """Bring each ordinary key's rows together, in a number of tasks that grows with the rows.
+
+        Spark sizes tasks by compressed bytes, which for narrow rows is a small part of the memory that they take.
+        """
+        spark = ordinary.sparkSession
+        n_tasks = math.ceil(self.n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+        if n_tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+            return ordinary.repartition(*self.keys)
+        return ordinary.repartition(n_tasks, *self.keys)
+
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Inner-join a table with one row per key, salting hot keys by the `spread_by` columns."""
         if not self.tasks_needed:

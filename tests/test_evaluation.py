@@ -5,9 +5,10 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from foldwise import evaluate
 from foldwise.defaults import METRICS
 from foldwise.operators.evaluation import auc_by_score, binned_auc
+from foldwise.operators.skew import TASK_ROWS_SETTING
 from foldwise.plans.log_metrics import fold_metrics, roc_auc_binned
 from foldwise.sources.tables import read_table
-from foldwise.workspace import small_table
+from foldwise.workspace import settings, small_table
 from tests.support import assert_same_rows, defined_result, physical_plan, six_metrics
 
 SCORED = [(1, score) for score in (0.9, 0.8, 0.6, 0.3)] + [(0, score) for score in (0.7, 0.6, 0.4, 0.3, 0.2, 0.1)]
@@ -110,3 +111,13 @@ def test_every_logged_prediction_is_either_evaluated_or_quarantined(spark, awkwa
     assert set(reasons) == {"bad_label", "bad_prediction", "bad_score"}
     n_logged = read_table(spark, awkward_dir, "fold_predictions").distinct().count()
     assert metrics.selectExpr("sum(tp + fp + fn + tn)").first()[0] + sum(reasons.values()) == n_logged
+
+
+def test_more_predictions_are_ranked_by_more_tasks(spark):
+    for n_fits in (20, 40):
+        rows = predictions(spark, {str(seed): noisy_fit(seed, 50) for seed in range(n_fits)})
+        expected = binned_auc(rows, ["fit"], n_bins=10).toArrow()
+        with settings(spark, {TASK_ROWS_SETTING: 100}):
+            found = binned_auc(rows, ["fit"], n_bins=10)
+        assert found.rdd.getNumPartitions() == n_fits // 2
+        assert_same_rows(found, expected)
