@@ -19,8 +19,8 @@ from foldwise.functions.csv_text import number_list, split_plain, split_quoted
 from foldwise.functions.numbers import is_finite
 from foldwise.operators.samples import Samples, label_samples
 from foldwise.operators.skew import join_side, use_all_cores
-from foldwise.sources.tables import wide_row_options
-from foldwise.workspace import materialize, materialize_by, small_table
+from foldwise.sources.tables import wide_row_options, write_table
+from foldwise.workspace import job_folder, materialize, small_table
 
 OK = "ok"
 
@@ -176,10 +176,13 @@ def refused_lines(sorted_lines: DataFrame) -> DataFrame:
 
 
 def _parse_and_store(source: CsvLines, signed: bool, *unwanted: str) -> DataFrame:
-    """The parse as a table in which ids and classes can be read without the features or the text."""
+    """The parse as a table in which ids and classes can be read without the features or the text.
+
+    Lines stream through their task. A partitioned table would make each task sort all its unpacked features first.
+    """
     parsed = parse_lines(use_all_cores(source.lines, "row_id"), source.header, signed).drop(*unwanted)
     flagged = parsed.withColumn("is_readable", F.isnull("status"))
-    return materialize_by(flagged, "is_readable", **wide_row_options(source.header.width))
+    return write_table(flagged, job_folder(flagged.sparkSession, "parsed"), **wide_row_options(source.header.width))
 
 
 def _cut_plain(line: Column, header: Header) -> Column:

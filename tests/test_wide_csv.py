@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from foldwise import CsvFormat, UnusableData, read_csv, read_samples
 from foldwise.plans.spectra import feature_subset, load_csv
@@ -134,3 +135,18 @@ def test_a_subset_wider_than_the_table_is_refused(spark, tmp_path):
     folder = write_tables(tmp_path, spectra_columns=[(0, "a"), (1, "Class")], spectra_lines=[(1, "1,x")])
     with pytest.raises(UnusableData, match="cannot draw 10 features"):
         feature_subset(spark, folder)
+
+
+def test_parsed_features_are_stored_without_being_sorted(spark, tmp_path, monkeypatch):
+    partition_by, keys = DataFrameWriter.partitionBy, []
+
+    def recording(writer, *columns):
+        keys.extend(columns)
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", recording)
+    # The last line is corrupted on purpose.
+    samples = read_samples(read_csv(spark, saved(tmp_path, TINY + "6,x,1,1,sick\n"), CsvFormat(has_ids=True)))
+    assert sorted(row.row_id for row in samples.rows.collect()) == [1, 2, 3, 4, 5]
+    # A task sorts all of its rows before it writes them to a partitioned table.
+    assert keys == []
