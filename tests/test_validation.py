@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes, NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import functions as F
 
 from foldwise import FoldPlan, ModelSpec, Validator, standard_models, typed_samples
 from foldwise.operators.classifiers import TrainingSet
@@ -118,6 +119,29 @@ def test_a_timed_fit_runs_beside_no_other_fit_and_no_evaluator(spark):
         assert ended <= min(*evaluations_begun, *fits_begun[6:])
 
 
+def test_all_evaluators_share_one_scoring_of_a_fold(spark):
+    n_scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(prediction):
+        n_scored.add(1)
+        return prediction
+
+    class CountingModel(NaiveBayesModel):
+        def _transform(self, dataset):
+            return super()._transform(dataset).withColumn("counted", counted("prediction"))
+
+    class CountingBayes(NaiveBayes):
+        def _create_model(self, java_model):
+            return CountingModel(java_model)
+
+    evaluators = {name: MulticlassClassificationEvaluator(predictionCol="counted") for name in ("one", "other")}
+    validator = Validator([ModelSpec("bayes", CountingBayes())], FoldPlan(2), evaluators=evaluators, refit=False)
+    for fit in validator.run(samples_of(spark)).fold_metrics.collect():
+        assert [fit.one, fit.other] == pytest.approx([fit.f1] * 2)
+    assert n_scored.value == len(ROWS)
+
+
 def test_a_held_out_sample_does_not_influence_its_folds_scores(spark):
     validator = Validator([ModelSpec("bayes", NaiveBayes())])
     before = sorted(validator.out_of_fold(samples_of(spark)).collect())
