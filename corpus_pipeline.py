@@ -4,11 +4,14 @@ A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder o
 stage before it kept, and every stage but the last returns the columns of `docs`. Null and empty texts leave in
 the first stage, and repeated rows in the third; a stage that is given them anyway treats them as its operator's
 docstring says. No rows give no rows.
+
+A stage makes the session's Arrow batches small unless their size is set already. `run` restores that setting.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.batches import BATCH_BYTES_SETTING, batch_limit, use_small_batches
 from foldwise.llm.corpus import in_fold, read_corpus
 from foldwise.llm.jaccard_join import drop_near_duplicates
 from foldwise.llm.language_id import LanguageIdentifier
@@ -17,17 +20,19 @@ from foldwise.llm.queries import SEQUENCE_TOKENS, training_pieces
 from foldwise.llm.repeats import strip_repeats
 from foldwise.llm.toxicity import ToxicityModel
 from foldwise.operators.skew import use_all_cores
-from foldwise.workspace import job_folder
+from foldwise.workspace import job_folder, settings
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or that no language compresses clearly better than the next."""
+    use_small_batches(spark)
     identifier = LanguageIdentifier.fit(docs.where(~in_fold(0, 5)))
     return identifier.keep_identified(use_all_cores(docs, "doc_id"))
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. The model learns from the folder's labelled documents."""
+    use_small_batches(spark)
     labels = read_corpus(spark, sf_dir, "labels").where(~in_fold(1, 3))
     model = ToxicityModel.fit(read_corpus(spark, sf_dir, "documents"), labels)
     return model.keep_clean(use_all_cores(docs, "doc_id"))
@@ -35,17 +40,20 @@ def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies and near copies: five-word shingles, similarity 0.8."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every string of 200 bytes that still occurs twice, and drop the documents that this empties."""
+    use_small_batches(spark)
     stripped = strip_repeats(use_all_cores(docs, "doc_id"))
     return stripped.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else stripped
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token `ids` and its place in a sequence of 4,096 tokens."""
+    use_small_batches(spark)
     return pack(training_pieces(use_all_cores(docs, "doc_id")), SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
@@ -64,7 +72,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents. Each result is saved as Parquet under its stage's name."""
     folder = job_folder(spark, "corpus", output_dir)
     docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    with settings(spark, {BATCH_BYTES_SETTING: batch_limit(spark)}):
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
     return docs

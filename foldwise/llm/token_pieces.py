@@ -63,6 +63,8 @@ def _cut(
 def _cache(kept: dict, by_word: bool) -> PieceCache:
     """A worker keeps its copy of a broadcast from task to task, so a cache stored in it is filled only once."""
     if "cache" not in kept:
+        # The tokenizer cannot reuse what Arrow's allocator has kept from the worker's earlier tasks.
+        pa.default_memory_pool().release_unused()
         encode = _encode_words if by_word else _encode_texts
         kept["cache"] = PieceCache(partial(encode, Tokenizer.from_str(kept["definition"])))
     return kept["cache"]

@@ -1,8 +1,10 @@
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from foldwise.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING
 from foldwise.llm.corpus import read_corpus
-from foldwise.workspace import small_table
+from foldwise.workspace import settings, small_table
 from tests.llm.support import by_id, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -45,3 +47,17 @@ def test_a_stage_takes_empty_tables_and_rows_of_nulls(spark, tiny_dir, stage):
     assert stage(spark, small_table(spark, [], DOCUMENTS), tiny_dir).collect() == []
     n_rows = stage(spark, small_table(spark, [(None,) * 5] * 2, DOCUMENTS), tiny_dir).count()
     assert n_rows == {corpus_pipeline.keep_known_languages: 0, corpus_pipeline.keep_one_per_group: 1}.get(stage, 2)
+
+
+def test_long_texts_reach_python_in_small_batches(spark, tiny_dir):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    docs = spark.range(300).selectExpr("id AS doc_id", "repeat(concat('word ', id), 5000) AS text", "string(null) lang")
+    with settings(spark, {BATCH_BYTES_SETTING: "3m"}):
+        corpus_pipeline.keep_known_languages(spark, docs, tiny_dir)
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "3m"
+        spark.conf.unset(BATCH_BYTES_SETTING)
+        kept = corpus_pipeline.keep_known_languages(spark, docs, tiny_dir)
+        found = [row.size for row in kept.coalesce(1).mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 5 * BATCH_BYTES and max(found) < 1.1 * BATCH_BYTES
