@@ -13,7 +13,7 @@ from foldwise.functions.arrays import ordered_list
 from foldwise.functions.hashing import hash_choice, seeded_hash
 from foldwise.operators.ranking import OrderedGroups
 from foldwise.operators.samples import Samples
-from foldwise.operators.skew import group_row_limit, join_side
+from foldwise.operators.skew import group_row_limit, join_side, join_wide
 
 FOLD_METHODS = ("stratified", "random")
 # Stands in a sample's `folds` for a split in which the sample takes no part.
@@ -95,7 +95,9 @@ def with_folds(samples: Samples, plan: FoldPlan, partitions: int | None = None)
     if plan.method == "stratified":
         # Placed before they are grouped: a merge join of two bare shuffles takes the session's number of partitions.
         folds = _by_sample(placed(assign_folds(samples, plan)), "repeat_no", plan.n_repeats)
-        rows = attach_folds(replace(samples, rows=placed(samples.rows)), folds).rows
+        if not partitions:
+            return attach_folds(samples, folds)
+        rows = placed(samples.rows).join(join_side(folds, samples.size), "row_id")
     else:
         filled = assign_folds(samples, plan).select("repeat_no", "fold_no", "label").distinct().count()
         if filled < 2 * plan.n_folds * plan.n_repeats:
@@ -127,7 +129,7 @@ def with_nested_folds(samples: Samples, plan: FoldPlan) -> Samples:
 
 def attach_folds(samples: Samples, folds: DataFrame) -> Samples:
     """Join rows `(row_id, folds)` to the samples: the only step that may shuffle features."""
-    return replace(samples, rows=samples.rows.join(join_side(folds, samples.size), "row_id"))
+    return replace(samples, rows=join_wide(samples.rows, folds, "row_id", samples.size, samples.width))
 
 
 def split_rows(folded: DataFrame, fold_no: int, fold: Column | None = None) -> tuple[DataFrame, DataFrame]:

@@ -20,6 +20,8 @@ TASK_ROWS = 500_000
 TASK_ROWS_SETTING = "spark.foldwise.taskRows"
 
 _BUCKETS_PER_PARTITION = 32
+# So many feature values take about as much of a task's memory as one narrow row.
+_CELLS_PER_NARROW_ROW = 32
 
 
 def group_row_limit(spark: SparkSession) -> int:
@@ -42,8 +44,20 @@ def join_side(narrow: DataFrame, n_rows: int) -> DataFrame:
 
     Size estimates ignore how long arrays are, so left alone Spark may broadcast the features.
     """
-    limit = int(narrow.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    return narrow.hint("broadcast" if n_rows <= limit else "merge")
+    return narrow.hint("broadcast" if _fits_broadcast(narrow.sparkSession, n_rows) else "merge")
+
+
+def join_wide(wide: DataFrame, narrow: DataFrame, key: str, n_rows: int, width: int) -> DataFrame:
+    """Join a narrow table one to one with rows of `width` values, of which no task sorts more than a fixed amount.
+
+    Spark sizes tasks by compressed bytes and never exceeds the session's number of partitions, so left alone each
+    task of a merge join would unpack a share of the features that grows with the table.
+    """
+    spark = wide.sparkSession
+    n_tasks = _sorting_tasks(spark, n_rows * math.ceil(width / _CELLS_PER_NARROW_ROW))
+    if n_tasks and not _fits_broadcast(spark, n_rows):
+        wide, narrow = (side.repartition(n_tasks, key) for side in (wide, narrow))
+    return wide.join(join_side(narrow, n_rows), key)
 
 
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
@@ -91,11 +105,8 @@ class HotKeys:
 
         Spark sizes tasks by compressed bytes, which for narrow rows is a small part of the memory that they take.
         """
-        spark = ordinary.sparkSession
-        n_tasks = math.ceil(self.n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
-        if n_tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
-            return ordinary.repartition(*self.keys)
-        return ordinary.repartition(n_tasks, *self.keys)
+        n_tasks = _sorting_tasks(ordinary.sparkSession, self.n_rows)
+        return ordinary.repartition(n_tasks, *self.keys) if n_tasks else ordinary.repartition(*self.keys)
 
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Inner-join a table with one row per key, salting hot keys by the `spread_by` columns."""
@@ -108,3 +119,13 @@ class HotKeys:
         salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), n_salts))
         copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copies, [*self.keys, "salt"]).drop("salt")
+
+
+def _fits_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    return n_rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+
+
+def _sorting_tasks(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks it takes to sort this many narrow rows, or None if Spark uses as many anyway."""
+    n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    return n_tasks if n_tasks > min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)) else None
