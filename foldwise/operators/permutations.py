@@ -17,6 +17,7 @@ from foldwise.operators.classifiers import MAX_PARTITION_CELLS, as_vectors, run_
 from foldwise.operators.folds import FoldPlan, attach_folds, deal, shuffle_within
 from foldwise.operators.naive_bayes import FoldTotals
 from foldwise.operators.samples import Samples
+from foldwise.operators.skew import room_to_sort
 from foldwise.operators.validation import TaggedModels, Validator
 from foldwise.workspace import materialize
 
@@ -41,14 +42,15 @@ def shuffled_label_accuracy(samples: Samples, n_shuffles: int = N_SHUFFLES, plan
     placed = shuffle_within(copies, ["shuffle_no"], digest, samples.size)
     label = F.when(shuffle_no == 0, F.col("label")).otherwise((F.col("place") <= samples.counts[1]).cast("int"))
     relabelled = placed.withColumns({"label": label, "is_changed": label != F.col("label")}).drop("place")
-    dealt = materialize(deal(relabelled, ["shuffle_no", "label"], F.lit(0), plan, max(samples.counts)))
+    with room_to_sort(copies.sparkSession, samples.size * (n_shuffles + 1)):
+        dealt = materialize(deal(relabelled, ["shuffle_no", "label"], F.lit(0), plan, max(samples.counts)))
+        by_sample = dealt.groupBy("row_id").agg(
+            ordered_list("fold_no", "shuffle_no").alias("folds"), ordered_list("label", "shuffle_no").alias("labels")
+        )
+        rows = materialize(attach_folds(samples, by_sample).rows)
 
-    by_sample = dealt.groupBy("row_id").agg(
-        ordered_list("fold_no", "shuffle_no").alias("folds"), ordered_list("label", "shuffle_no").alias("labels")
-    )
     # Every partition reports totals of the same size, however few rows it has.
-    partitions = math.ceil(samples.size * (samples.width + n_shuffles) / MAX_PARTITION_CELLS)
-    rows = materialize(attach_folds(samples, by_sample).rows).coalesce(partitions)
+    rows = rows.coalesce(math.ceil(samples.size * (samples.width + n_shuffles) / MAX_PARTITION_CELLS))
     per_pass = max(1, _TOTALS_PER_PASS // (2 * plan.n_folds * samples.width))
 
     def validate(first: int) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import array_literal
+from foldwise.workspace import settings
 
 # No group is worth splitting below this many rows. The setting overrides it for a session.
 GROUP_ROWS = 100_000
@@ -39,6 +41,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def room_to_sort(spark: SparkSession, n_rows: int) -> AbstractContextManager:
+    """Raise the number of shuffle partitions for the length of a block, if this many narrow rows need more."""
+    n_tasks = _sorting_tasks(spark, n_rows)
+    if not n_tasks or n_tasks <= shuffle_partitions(spark):
+        return nullcontext()
+    return settings(spark, {"spark.sql.shuffle.partitions": n_tasks})
+
+
 def join_side(narrow: DataFrame, n_rows: int) -> DataFrame:
     """Hint a narrow table of known size: broadcast it if it is small, else sort-merge.
 

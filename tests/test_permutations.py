@@ -6,8 +6,9 @@ from pyspark.ml.classification import NaiveBayes
 
 from foldwise import ModelSpec, UnusableData, Validator, typed_samples
 from foldwise.operators import permutations
+from foldwise.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
 from foldwise.sources.tables import SCHEMAS
-from foldwise.workspace import small_table
+from foldwise.workspace import materialize, settings, small_table
 from tests.support import bayes_scores, dealt_folds, mean_metrics, sample_arrays, two_classes
 
 
@@ -57,3 +58,19 @@ def test_scrambled_features_equal_brute_force(spark, either_route):
 def test_too_few_samples_are_refused(spark):
     with pytest.raises(UnusableData):
         permutations.shuffled_label_accuracy(samples_of(spark, 12))
+
+
+def test_more_shuffled_labels_are_dealt_in_more_tasks(spark, monkeypatch):
+    samples, before, n_tasks = samples_of(spark, 60), shuffle_partitions(spark), []
+
+    def recording(rows):
+        stored = materialize(rows)
+        if "is_changed" in stored.columns:
+            n_tasks.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(permutations, "materialize", recording)
+    with settings(spark, {TASK_ROWS_SETTING: 20, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        fewer, more = (sorted(permutations.shuffled_label_accuracy(samples, n).collect()) for n in (3, 7))
+    assert n_tasks == [12, 24] and shuffle_partitions(spark) == before
+    assert [row.accuracy for row in fewer] == pytest.approx([row.accuracy for row in more[:4]])
